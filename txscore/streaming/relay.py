@@ -11,6 +11,8 @@ and every message lands once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,9 @@ from txscore.operators.feed import FORWARD, REJECT, classify_feed
 from txscore.sources.topic import FILE_TOPIC_DDL, topic_lines
 
 
-def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str) -> None:
+def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str,
+                listener: Callable[[str, int], None] | None = None) -> None:
+    """Classify one batch of feed lines; write its forwards and its rejects."""
     classified = classify_feed(batch).persist()
     try:
         forwards = topic_lines(
@@ -30,6 +34,8 @@ def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str
             forwards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").json(topic_path)
         )
+        if listener:
+            listener("topic", epoch)
         rejects = classified.where(F.col("status") == REJECT).select(
             "msg_seq", "reason", "line", F.lit(int(epoch)).alias("batch_id")
         )
@@ -37,16 +43,22 @@ def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str
             rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(rejects_path)
         )
+        if listener:
+            listener("rejects", epoch)
     finally:
         classified.unpersist()
 
 
 def start_relay(lines: DataFrame, topic_path: str, rejects_path: str, checkpoint: str, *,
-                trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start relaying a stream of feed lines (msg_seq, received_at, line)."""
+                trigger: dict | None = None, query_name: str | None = None,
+                listener: Callable[[str, int], None] | None = None) -> StreamingQuery:
+    """Start relaying a stream of feed lines (msg_seq, received_at, line).
+
+    ``listener(stage, epoch)`` is called after each write of a batch.
+    """
 
     def run(batch: DataFrame, epoch: int) -> None:
-        relay_batch(batch, epoch, topic_path, rejects_path)
+        relay_batch(batch, epoch, topic_path, rejects_path, listener)
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:
