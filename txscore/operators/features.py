@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.amounts import fee, history_total, live_total
+from txscore.operators.common import computed_once
 from txscore.operators.parse import (
     INVALID_FEATURES, NULL_HASH, decode_records, flatten,
 )
@@ -43,7 +44,7 @@ def _with_fee(df: DataFrame, keep: list[str]) -> DataFrame:
 
 def live_features(parsed: DataFrame, keep: tuple[str, ...] = LIVE_KEYS) -> DataFrame:
     """hash and six features of each parsed transaction (``keep`` columns first)."""
-    totals = parsed.select(*keep, *live_feature_columns())
+    totals = computed_once(parsed.select(*keep, *live_feature_columns()))
     return _with_fee(totals, list(keep))
 
 
@@ -74,7 +75,7 @@ def record_status(records: DataFrame, keep: tuple[str, ...] = LIVE_KEYS) -> Data
     scorable rows and the rejects.
     """
     decoded = decode_records(records)
-    totals = decoded.select(*keep, "parse_error", *live_feature_columns("tx."))
+    totals = computed_once(decoded.select(*keep, "parse_error", *live_feature_columns("tx.")))
     feats = totals.select(
         *keep, "parse_error", "hash", "size", "vin_sz", "vout_sz", "input_value", "output_value",
         fee(F.col("input_value"), F.col("output_value")).alias("fee"),
@@ -101,7 +102,7 @@ def history_features(history: DataFrame) -> DataFrame:
     """hash, size, six history features and block time of each history row."""
     input_value = history_total(F.col("inputs.value"))
     output_value = history_total(F.col("outputs.value"))
-    totals = history.select(
+    totals = computed_once(history.select(
         "hash",
         F.col("size").cast("bigint").alias("size"),
         F.array_size("inputs").cast("int").alias("vin_sz"),
@@ -109,7 +110,7 @@ def history_features(history: DataFrame) -> DataFrame:
         input_value.alias("input_value"),
         output_value.alias("output_value"),
         "block_timestamp",
-    )
+    ))
     return totals.select(
         "hash", "size", "vin_sz", "vout_sz", "input_value", "output_value",
         fee(F.col("input_value"), F.col("output_value")).alias("fee"),
@@ -126,13 +127,13 @@ def live_history_agreement(parsed: DataFrame, keep: tuple[str, ...] = LIVE_KEYS)
     """
     ins = F.col("inputs.prev_out.value")
     outs = F.col("out.value")
-    both = parsed.where(F.col("hash").isNotNull()).select(
+    both = computed_once(parsed.where(F.col("hash").isNotNull()).select(
         *keep, "hash",
         live_total(ins).alias("live_input_value"),
         history_total(ins).alias("history_input_value"),
         live_total(outs).alias("live_output_value"),
         history_total(outs).alias("history_output_value"),
-    )
+    ))
     differs = (
         ~F.col("live_input_value").eqNullSafe(F.col("history_input_value"))
         | ~F.col("live_output_value").eqNullSafe(F.col("history_output_value"))

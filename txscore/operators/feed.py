@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions import json as J
+from txscore.operators.common import computed_once
 
 FORWARD, IGNORE, REJECT = "forward", "ignore", "reject"
 TX_OP = "utx"
@@ -26,8 +27,9 @@ def classify_feed(lines: DataFrame, line: str = "line", op: str = TX_OP) -> Data
     invalid_json, not_object or missing_x; ``op`` is the envelope's op when it
     is a JSON string; ``payload`` (forwards only) is the JSON text of ``x``.
     """
-    text = J.trimmed(F.col(line))
-    parsed = J.strict_value(text)
+    staged = computed_once(lines.select("*", J.trimmed(F.col(line)).alias("_text")).select(
+        "*", J.strict_value(F.col("_text")).alias("_parsed")))
+    text, parsed = F.col("_text"), F.col("_parsed")
     is_object = J.is_object_text(text, parsed)
     envelope_op = J.string_member(parsed, "op")
     has_x = J.present_not_null(J.member(parsed, "x"))
@@ -42,8 +44,8 @@ def classify_feed(lines: DataFrame, line: str = "line", op: str = TX_OP) -> Data
         .when(is_tx, F.lit(FORWARD))
         .otherwise(F.lit(IGNORE))
     )
-    return lines.select(
-        "*",
+    return staged.select(
+        *[F.col(c) for c in lines.columns],
         F.when(is_object, envelope_op).alias("op"),
         is_object.alias("is_object"),
         reason.alias("reason"),

@@ -36,8 +36,12 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     so clean records are parsed once.
     """
     text = J.trimmed(F.col(value).cast("string"))
-    tx = F.from_json(text, f"{LIVE_TX_DDL}, {_CORRUPT} STRING", _PARSE_OPTIONS)
-    staged = records.select("*", text.alias("_text"), tx.alias("_tx"))
+    tx = F.from_json(F.col("_text"), f"{LIVE_TX_DDL}, {_CORRUPT} STRING", _PARSE_OPTIONS)
+    # The parse sits behind a generator so that it runs once per record:
+    # filters on parsed fields cannot be pushed below it and copy the parse.
+    staged = records.select("*", text.alias("_text")).select(
+        "*", F.inline(F.array(F.struct(tx.alias("_tx"))))
+    )
     strict = J.strict_value(F.col("_text"))
     error = (
         F.when(F.col(value).isNull(), F.lit(NO_VALUE))
