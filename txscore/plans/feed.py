@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from txscore.operators import feed as ops
 from txscore.plans.inputs import feed_lines
 from txscore.session import run_dir
+from txscore.plans.reference_sql import FEED, with_ctes
 from txscore.streaming.relay import read_relayed, relay_batch
 
+# Reference SQL: forwarded payloads, rejects with reasons, messages per op.
+FEED_RELAY_SQL = with_ctes(FEED) + "SELECT msg_seq, payload FROM feed WHERE payload IS NOT NULL"
+FEED_REJECTS_SQL = with_ctes(FEED) + "SELECT msg_seq, reason, line FROM feed WHERE reason IS NOT NULL"
+FEED_OP_COUNTS_SQL = with_ctes(FEED) + "SELECT op, count(*) AS messages FROM feed WHERE is_object GROUP BY op"
+
 
 def feed_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Relay the landed feed once: payloads to a file-backed topic, rejects beside it.

@@ -9,6 +9,7 @@ from txscore.operators import duplicates, extract, features, reports
 from txscore.plans.inputs import history
 from txscore.schemas import EXTRACT_COLUMNS, FEATURES
 from txscore.session import run_dir
+from txscore.plans.reference_sql import HISTORY, SAMPLE_BOUND, extract as extract_cte, with_ctes
 from txscore.sources.csv import read_csv, write_csv
 
 TRAINING_ROWS = 100_000_000
@@ -19,6 +20,32 @@ EXTRACT_TYPES = {
     "output_value": "bigint", "fee": "bigint", "block_timestamp": "timestamp",
 }
 
+# Reference SQL: history features, the sample, the extracts, duplicates and
+# the standardiser's statistics.
+_Q_EXTRACT = "hash, size, vin_sz, vout_sz, input_value, output_value, fee, block_timestamp"
+HISTORY_FEATURES_SQL = with_ctes(HISTORY) + f"SELECT {_Q_EXTRACT} FROM hist"
+HISTORY_SAMPLE_SQL = with_ctes(HISTORY) + f"SELECT {_Q_EXTRACT} FROM hist WHERE lower(substr(hash, 1, 4)) < {SAMPLE_BOUND}"
+TRAINING_EXTRACT_SQL = with_ctes(HISTORY, extract_cte(TRAINING_ROWS)) + f"SELECT rank, {_Q_EXTRACT} FROM extract"
+EXPLORATION_EXTRACT_SQL = with_ctes(HISTORY, extract_cte(EXPLORATION_ROWS)) + f"SELECT rank, {_Q_EXTRACT} FROM extract"
+EXTRACT_PREVIEW_SQL = with_ctes(HISTORY, extract_cte(EXPLORATION_ROWS)) + (
+    f"SELECT rank, {_Q_EXTRACT} FROM extract WHERE rank <= {PREVIEW_ROWS}"
+)
+CSV_FEATURES_SQL = with_ctes(HISTORY, extract_cte(TRAINING_ROWS)) + f"SELECT {_Q_EXTRACT} FROM extract"
+HISTORY_DUPLICATE_HASHES_SQL = """
+SELECT hash, count(*) AS rows, count(DISTINCT to_json(h)) AS distinct_rows
+FROM history_tx h GROUP BY hash HAVING count(*) >= 2
+"""
+FEATURE_STATS_SQL = with_ctes(HISTORY, extract_cte(TRAINING_ROWS), """
+complete AS (
+  SELECT * FROM extract
+  WHERE size IS NOT NULL AND vin_sz IS NOT NULL AND vout_sz IS NOT NULL
+    AND input_value IS NOT NULL AND output_value IS NOT NULL AND fee IS NOT NULL)
+""") + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, {i} AS position, count(*) AS rows, avg(CAST({f} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({f} AS DOUBLE)) AS stddev FROM complete"
+    for i, f in enumerate(FEATURES)
+)
+
 
 def history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six features and block time of every history row."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.operators import duplicates, features, parse
 from txscore.plans.inputs import topic_records
+from txscore.plans.reference_sql import LIVE, history_total, live_total, with_ctes
 
 TX_PARSE_COLUMNS = (
     "partition", "offset", "hash", "lock_time", "ver", "size", "vin_sz", "vout_sz", "time",
@@ -14,6 +15,39 @@ TX_PARSE_COLUMNS = (
 )
 FEATURE_COLUMNS = ("partition", "offset", "hash", "size", "vin_sz", "vout_sz", "input_value", "output_value", "fee")
 
+# Reference SQL: parsed records, features, scorable rows, rejects, and the
+# reports over them.
+_Q_FEATURES = '"partition", "offset", hash, size, vin_sz, vout_sz, input_value, output_value, fee'
+TX_PARSE_SQL = with_ctes(LIVE) + (
+    'SELECT "partition", "offset", hash, lock_time, ver, size, vin_sz, vout_sz, time, relayed_by, '
+    "n_inputs, n_outputs FROM live WHERE error IS NULL"
+)
+LIVE_FEATURES_SQL = with_ctes(LIVE) + f"SELECT {_Q_FEATURES} FROM live WHERE error IS NULL"
+VALID_FEATURES_SQL = with_ctes(LIVE) + f"SELECT {_Q_FEATURES} FROM live WHERE reason IS NULL"
+PARSE_REJECTS_SQL = with_ctes(LIVE) + 'SELECT "partition", "offset", reason FROM live WHERE reason IS NOT NULL'
+DECLARED_COUNT_MISMATCH_SQL = with_ctes(LIVE) + (
+    'SELECT "partition", "offset", hash, vin_sz, n_inputs, vout_sz, n_outputs FROM live '
+    "WHERE error IS NULL AND (vin_sz IS DISTINCT FROM n_inputs OR vout_sz IS DISTINCT FROM n_outputs)"
+)
+NEGATIVE_FEE_TRANSACTIONS_SQL = with_ctes(LIVE) + (
+    'SELECT "partition", "offset", hash, input_value, output_value, fee FROM live WHERE reason IS NULL AND fee < 0'
+)
+LIVE_HISTORY_AGREEMENT_SQL = with_ctes(LIVE) + f"""
+SELECT * FROM (
+  SELECT "partition", "offset", hash,
+         {live_total('in_values')} AS live_input_value, {history_total('in_values')} AS history_input_value,
+         {live_total('out_values')} AS live_output_value, {history_total('out_values')} AS history_output_value
+  FROM live WHERE error IS NULL AND hash IS NOT NULL)
+WHERE live_input_value IS DISTINCT FROM history_input_value
+   OR live_output_value IS DISTINCT FROM history_output_value
+"""
+TOPIC_DUPLICATE_HASHES_SQL = with_ctes(LIVE) + """
+SELECT hash, count(*) AS records, count(DISTINCT value) AS distinct_values,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM live WHERE error IS NULL AND hash IS NOT NULL
+GROUP BY hash HAVING count(*) >= 2
+"""
+
 
 def parsed(spark: SparkSession, tables_dir: str, keep=("partition", "offset")) -> DataFrame:
     return parse.parse_transactions(topic_records(spark, tables_dir), keep)

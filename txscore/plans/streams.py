@@ -18,9 +18,26 @@ from txscore.sources.tables import stream_table
 from txscore.sources.topic import read_file_topic
 from txscore.streaming.relay import read_relay_rejects, read_relayed, start_relay
 from txscore.streaming.scorer import ScoringTargets, read_quarantine, start_scoring
+from txscore.plans.feed import FEED_RELAY_SQL
+from txscore.plans.reference_sql import FEED, live, latest_per_key, nearest, with_ctes
+from txscore.plans.reference_sql import LIVE, SCORED_COLUMNS as _Q_SCORED, VALID
+from txscore.plans.tables import ALERTS_KEYED_WRITE_SQL, KEYED_WRITE_SQL
 
 RUN_ALL = {"availableNow": True}
 
+# Reference SQL: a stream that has consumed all input ends as the batch jobs.
+STREAM_SCORING_SQL = KEYED_WRITE_SQL
+STREAM_ALERTS_SQL = ALERTS_KEYED_WRITE_SQL
+STREAM_REJECTS_SQL = with_ctes(LIVE) + 'SELECT "partition", "offset", reason, value FROM live WHERE reason IS NOT NULL'
+STREAM_RELAY_SQL = FEED_RELAY_SQL
+FEED_TO_TABLES_SQL = with_ctes(
+    FEED,
+    """relayed AS (SELECT 0 AS "partition", msg_seq AS "offset", CAST(NULL AS TIMESTAMP) AS "timestamp",
+                         encode(payload) AS value FROM feed WHERE payload IS NOT NULL)""",
+    live("relayed"), VALID, nearest("valid", '"partition", "offset"', DEFAULT_MODEL),
+    latest_per_key("scored", '"offset" DESC'),
+) + f"SELECT {_Q_SCORED} FROM latest"
+
 
 def run_scorer(spark: SparkSession, tables_dir: str, out: str, model_id: int = DEFAULT_MODEL,
                database: str = "default") -> ScoringTargets:

@@ -10,6 +10,9 @@ from txscore.plans.inputs import DEFAULT_MODEL, RETRAINED_MODEL, history, load_m
 from txscore.plans.live import scorable
 from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_TABLE
 from txscore.session import run_dir
+from txscore.plans.reference_sql import (
+    HISTORY, LIVE, SCORED_COLUMNS as _Q_SCORED, VALID, latest_per_key, nearest, with_ctes,
+)
 
 RECORD_VERSION = ("timestamp", "partition", "offset")
 # A backfilled key keeps its newest row (NULL block time oldest), then the
@@ -20,6 +23,52 @@ SCORED_TYPES = {
     "output_value": "bigint", "fee": "bigint", "cluster": "int", "anomaly_score": "double",
 }
 
+# Reference SQL: the final keyed tables and what is read from them.
+_KEY = '"partition", "offset"'
+_RECORD_ORDER = '"timestamp" DESC, "partition" DESC, "offset" DESC'
+
+
+def _final_tables(model_id: int = DEFAULT_MODEL) -> str:
+    return with_ctes(
+        LIVE, VALID, nearest("valid", _KEY, model_id), latest_per_key("scored", _RECORD_ORDER),
+        "scored_table AS (SELECT * FROM latest)",
+        "alerts_table AS (SELECT * FROM latest WHERE anomaly_score > threshold)",
+    )
+
+
+KEYED_WRITE_SQL = _final_tables() + f"SELECT {_Q_SCORED} FROM scored_table"
+ALERTS_KEYED_WRITE_SQL = _final_tables() + f"SELECT {_Q_SCORED} FROM alerts_table"
+REGISTER_TABLES_SQL = _final_tables() + """
+SELECT 'block_tx_stream' AS table_name, cluster, count(*) AS rows FROM scored_table GROUP BY cluster
+UNION ALL
+SELECT 'tx_anomalies' AS table_name, cluster, count(*) AS rows FROM alerts_table GROUP BY cluster
+"""
+CATALOG_TABLES_SQL = """
+SELECT * FROM (VALUES ('default', 'block_tx_stream', 'cluster'), ('default', 'tx_anomalies', 'cluster'))
+  t(database, table_name, partition_column)
+"""
+TABLE_SQL_SQL = _final_tables() + """
+SELECT s.cluster, count(*) AS rows,
+       coalesce((SELECT count(*) FROM alerts_table a WHERE a.cluster = s.cluster), 0) AS alerts,
+       min(anomaly_score) AS min_score, max(anomaly_score) AS max_score, avg(anomaly_score) AS avg_score
+FROM scored_table s GROUP BY s.cluster
+"""
+CLUSTER_PARTITION_READ_SQL = _final_tables() + f"SELECT {_Q_SCORED} FROM scored_table WHERE cluster = 4"
+LIVE_TOP_ANOMALIES_SQL = _final_tables() + """
+SELECT CAST(row_number() OVER (ORDER BY anomaly_score DESC, hash, cluster) AS INTEGER) AS place,
+       hash, fee, cluster, anomaly_score
+FROM scored_table ORDER BY anomaly_score DESC, hash, cluster LIMIT 20
+"""
+HISTORY_BACKFILL_SQL = with_ctes(HISTORY, """
+backfill_rows AS (
+  SELECT row_number() OVER () AS rid, * FROM hist
+  WHERE hash IS NOT NULL AND size IS NOT NULL AND vin_sz IS NOT NULL AND vout_sz IS NOT NULL
+    AND input_value IS NOT NULL AND output_value IS NOT NULL AND fee IS NOT NULL)
+""", nearest("backfill_rows", "rid", DEFAULT_MODEL), latest_per_key(
+    "scored", "block_timestamp DESC NULLS LAST, fee DESC, input_value DESC, output_value DESC, size DESC, "
+    "vin_sz DESC, vout_sz DESC")) + f"SELECT {_Q_SCORED} FROM latest"
+RESCORE_NEW_MODEL_SQL = _final_tables(RETRAINED_MODEL) + f"SELECT model_id, {_Q_SCORED} FROM scored_table"
+
 
 def scored_records(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """Scorable topic records with their record time, scored by a stored model."""

@@ -13,9 +13,15 @@ from txscore.plans.live import valid_features
 from txscore.schemas import FEATURES
 from txscore.session import run_dir
 from txscore.sources.csv import read_csv, write_csv
+from txscore.plans.reference_sql import LIVE, VALID, nearest, with_ctes
 
 K, SEED, MAX_ITER, TOL = 5, 42, 20, 1e-4
 
+# Reference SQL: a saved and reloaded model scores exactly as the stored one.
+MODEL_ROUNDTRIP_SQL = with_ctes(LIVE, VALID, nearest("valid", '"partition", "offset"', DEFAULT_MODEL)) + (
+    'SELECT "partition", "offset", hash, cluster, anomaly_score FROM scored'
+)
+
 
 def _complete(df: DataFrame) -> DataFrame:
     for f in FEATURES:
