@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from txscore.schemas import EXTRACT_COLUMNS
+from txscore.session import run_dir
 
 # Keep a row when the first four characters of its hash, in lower case, sort
 # below this bound: about 1% of uniformly random hex hashes.
@@ -42,13 +43,16 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", limit
     """``df`` with a 1-based ``rank_col`` over ``order``, optionally cut at ``limit``.
 
     The order must break every tie that matters (rows that tie on all of it
-    may take their ranks in any order). The sorted, tagged rows are written to
-    the checkpoint folder so that counting and numbering see the same layout.
+    may take their ranks in any order). The sorted rows, tagged with their
+    partition and position, are written once to the shared folder, so that
+    counting and numbering read the same layout and the sort runs once.
     """
     spark = df.sparkSession
-    tagged = df.orderBy(*order).select(
+    staged = run_dir(spark, "ranked")
+    df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row")
-    ).checkpoint(eager=True)
+    ).write.parquet(staged)
+    tagged = spark.read.parquet(staged)
     # One row per non-empty partition: bounded by the number of partitions.
     parts = sorted(
         (r["_part"], r["_first"], r["_n"])

@@ -14,8 +14,8 @@ A batch is written in three steps:
 3. Append rows whose key is new. Rows whose version is not newer than the
    stored one change nothing; this is the usual case for a replay. Only when
    a stored row must be replaced (or removed, for rows the batch marks as not
-   kept) are its partitions rewritten, from a checkpointed copy, with dynamic
-   partition overwrite.
+   kept) are its partitions rewritten, from a copy staged in the shared
+   folder, with dynamic partition overwrite.
 
 Limits: one writer per table; a crash in the middle of a partition rewrite can
 lose that partition; every batch scans the keys of the partitions it touches.
@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from txscore.session import run_dir
+
 VERSION = "_version"
 _KEEP = "_keep"
 _STORED = "_stored_version"
@@ -100,7 +102,11 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
             kept = stored.where(in_rewrite).join(changed.select(*key), key, "left_anti").select(*columns, VERSION)
             new_rows = changed.where(F.col(_KEEP)).select(*columns, VERSION)
             new_keys = inserts.where(in_rewrite).select(*columns, VERSION)
-            content = kept.unionByName(new_rows).unionByName(new_keys).checkpoint(eager=True)
+            # The new partitions are written aside first: the overwrite must not
+            # read the files it replaces.
+            staged = run_dir(spark, "upsert-staging")
+            kept.unionByName(new_rows).unionByName(new_keys).write.parquet(staged)
+            content = spark.read.parquet(staged)
             (
                 content.hint("rebalance", partition_by)
                 .write.mode("overwrite")
