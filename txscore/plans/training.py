@@ -29,12 +29,15 @@ def _complete(df: DataFrame) -> DataFrame:
     return df
 
 
-def fit_and_save(training: DataFrame, model_path: str, *, k: int = K, seed: int = SEED) -> ScoringModel:
+def fit_and_save(training: DataFrame, model_path: str, *, k: int = K, seed: int = SEED) -> ScoringModel | None:
     """Fit standardiser + k-means on ``training``; save pipeline and scoring model.
 
     Both are written under ``model_path`` (``pipeline`` and ``scoring``),
-    overwriting an earlier model there.
+    overwriting an earlier model there. With no training rows nothing is
+    fitted or written and None is returned.
     """
+    if training.isEmpty():
+        return None
     pipeline = fit_pipeline(training, k=k, seed=seed, max_iter=MAX_ITER, tol=TOL)
     save_pipeline(pipeline, f"{model_path}/pipeline")
     model = ScoringModel.from_pipeline(pipeline, seed=seed)
@@ -42,6 +45,10 @@ def fit_and_save(training: DataFrame, model_path: str, *, k: int = K, seed: int
     return model
 
 
+_CLUSTER_ROWS_DDL = "cluster INT, rows BIGINT, " + ", ".join(f"c_{f} DOUBLE" for f in FEATURES)
+_REPORT_DDL = "place INT, hash STRING, fee BIGINT, cluster INT, anomaly_score DOUBLE"
+
+
 def cluster_rows(scored: DataFrame, model: ScoringModel) -> DataFrame:
     """Per cluster of ``model``: rows assigned to it, and its centre coordinates."""
     spark = scored.sparkSession
@@ -61,6 +68,8 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, model_path: str | None = No
     path = model_path or f"{run_dir(spark, 'kmeans_fit')}/model"
     training = _complete(training_extract(spark, tables_dir, limit))
     model = fit_and_save(training, path)
+    if model is None:
+        return spark.createDataFrame([], _CLUSTER_ROWS_DDL)
     return cluster_rows(scoring.score(training, model, keep=("rank",)), model)
 
 
@@ -87,7 +96,8 @@ def model_training(spark: SparkSession, tables_dir: str, model_path: str | None
     """The whole training job: extract, fit, save; returns the top-20 report."""
     path = model_path or f"{run_dir(spark, 'model_training')}/model"
     extract = training_extract(spark, tables_dir, limit)
-    model = fit_and_save(_complete(extract), path)
+    if fit_and_save(_complete(extract), path) is None:
+        return spark.createDataFrame([], _REPORT_DDL)
     return _report(extract, ScoringModel.load(spark, f"{path}/scoring"))
 
 
@@ -98,6 +108,8 @@ def csv_model_training(spark: SparkSession, tables_dir: str, work: str | None =
     write_csv(training_extract(spark, tables_dir, limit), f"{out}/extract.csv")
     extract = read_csv(spark, f"{out}/extract.csv")
     model = fit_and_save(_complete(extract), f"{out}/model")
+    if model is None:
+        return spark.createDataFrame([], _REPORT_DDL)
     return _report(extract, model)
 
 
