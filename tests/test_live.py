@@ -110,3 +110,52 @@ def test_approx_distinct_hashes(spark, case):
     assert row["records"] == len(hashes)
     exact = len(set(hashes))
     assert abs(row["distinct_hashes"] - exact) <= 0.05 * exact
+
+
+# Made-up topic values for the test, one per parsing rule.
+ODD_VALUES = [
+    None,
+    b"",
+    b"   ",
+    b"[]",
+    b'"ping"',
+    b"42",
+    b"null",
+    b"{}",
+    b'{"hash":"h1","size":"223","vin_sz":1,"vout_sz":1,"inputs":[{"prev_out":{"value":5}}],"out":[{"value":1}]}',
+    b'{"hash":"h2","size":4294967519,"vin_sz":1,"vout_sz":1,"inputs":[],"out":[{"value":1}]}',
+    b'{"hash":5,"size":100,"vin_sz":1,"vout_sz":1,"inputs":[{"prev_out":{"value":5}}],"out":[]}',
+    b'{"hash":"h3","size":100,"vin_sz":2,"vout_sz":1,"inputs":[{"prev_out":{"value":9223372036854775807}},{"prev_out":{"value":1}}],"out":[{"value":1}]}',
+    b'{"hash":"h4","size":100,"vin_sz":1,"vout_sz":1,"inputs":[{"sequence":1}],"out":[{"value":1}]}',
+    b'{"hash":"h5","size":100,"vin_sz":1,"vout_sz":1,"inputs":[null],"out":[{"value":1}]}',
+    b'{"hash":"h6","size":100,"vin_sz":1,"vout_sz":1,"inputs":null,"out":[{"value":1}]}',
+    b'  {"hash":"h7","size":12.0,"ver":true,"relayed_by":"0.0.0.0","vin_sz":1,"vout_sz":1,"inputs":[{"prev_out":{"value":"7"}}],"out":[{"value":1}],"extra":{"a":[1,2]}}\n',
+    b'{"hash":"h8","size":100,"vin_sz":1,"vout_sz":1,"inputs":[{"prev_out":{"value":3}}],"out":[{"value":9}]}',
+    b'{"hash":"h9","size":100,"vin_sz":1,"vout_sz":1,"inputs":{"prev_out":{"value":3}},"out":[{"value":9}]}',
+    b'{"hash":"h10","lock_time":-1,"time":1741449592,"relayed_by":"{x","size":100,"vin_sz":1,"vout_sz":1,"inputs":[{"prev_out":{"value":3}}],"out":[{"value":1}]}',
+    b'{"hash":"h11","size":1',
+    b"{'hash':'h12'}",
+    b'{"hash":"h13","size":NaN}',
+]
+
+
+def test_odd_values(spark):
+    import datetime as dt
+
+    from txscore.operators.features import record_status
+    from txscore.operators.parse import parse_transactions
+
+    rows = [(0, i, dt.datetime(2025, 1, 1), v) for i, v in enumerate(ODD_VALUES)]
+    df = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
+    expected = [oracle.live_record(dict(partition=p, offset=o, timestamp=t, value=v)) for p, o, t, v in rows]
+    got = {r["offset"]: r.asDict() for r in parse_transactions(df).collect()}
+    status = {r["offset"]: r.asDict() for r in record_status(df).collect()}
+    for e in expected:
+        assert status[e["offset"]]["reason"] == e["reason"], (e["offset"], status[e["offset"]], e)
+        if e["error"] is None:
+            for c in live.TX_PARSE_COLUMNS[2:]:
+                assert got[e["offset"]][c] == e[c], (e["offset"], c, got[e["offset"]][c], e[c])
+            for c in ("input_value", "output_value", "fee"):
+                assert status[e["offset"]][c] == e[c], (e["offset"], c)
+        else:
+            assert e["offset"] not in got

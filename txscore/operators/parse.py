@@ -50,13 +50,29 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
         .when(strict.isNull(), F.lit(INVALID_JSON))
         .when(~F.col("_text").startswith("{"), F.lit(NOT_OBJECT))
     )
+    tx_col = F.col("_tx").dropFields(_CORRUPT)
+    for name in _STRING_FIELDS:
+        tx_col = tx_col.withField(name, _json_string(F.col(f"_tx.{name}"), F.col("_text"), name))
     return staged.select(
         *[c for c in records.columns],
-        F.col("_tx").dropFields(_CORRUPT).alias("tx"),
+        tx_col.alias("tx"),
         error.alias("parse_error"),
     )
 
 
+# Spark's JSON reader hands a STRING field the text of any scalar, object or
+# array. A value that could be such text is checked against the strict
+# parse, so that only JSON strings are kept; real strings rarely look like
+# numbers, literals, objects or arrays, so the check rarely runs.
+_STRING_FIELDS = ("hash", "relayed_by")
+_NOT_A_STRING = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?|true|false|[\[{].*)$"
+
+
+def _json_string(value, text, name: str):
+    typed = F.schema_of_variant(J.member(J.strict_value(text), name))
+    return F.when(value.rlike(_NOT_A_STRING), F.when(typed == "STRING", value)).otherwise(value)
+
+
 def flatten(decoded: DataFrame, keep: list[str]) -> DataFrame:
     """Parsed records as ``keep`` columns plus the ten transaction fields."""
     return decoded.where(F.col("parse_error").isNull()).select(*keep, "tx.*")
