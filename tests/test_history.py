@@ -87,3 +87,37 @@ def test_feature_stats(spark, case):
             assert abs(got[f]["stddev"] - statistics.stdev(vals)) <= 1e-6 * max(1.0, statistics.stdev(vals))
         else:
             assert got[f]["stddev"] is None
+
+
+def test_cut_off_keeps_ties_at_the_boundary(spark):
+    """Made-up history where a tenth of the rows share one block time."""
+    import datetime as dt
+    import hashlib
+    import random
+
+    from txscore.operators.extract import training_extract
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(3000):
+        h = "0" + hashlib.sha256(str(i).encode()).hexdigest()[1:]
+        if i % 10 == 0:
+            t = dt.datetime(2025, 1, 1, 12)
+        else:
+            t = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=rnd.randrange(600000))
+        ins = [{"value": rnd.randrange(1, 10**6)} for _ in range(rnd.randrange(0, 3))]
+        outs = [{"value": rnd.randrange(1, 10**5)}]
+        rows.append((h, rnd.randrange(100, 900), t, ins, outs))
+    rows.append(rows[5])  # an exact repeat
+    df = spark.createDataFrame(rows, "hash STRING, size BIGINT, block_timestamp TIMESTAMP, "
+                                     "inputs ARRAY<STRUCT<value: BIGINT>>, outputs ARRAY<STRUCT<value: BIGINT>>")
+    hist = [oracle.history_record({"hash": h, "size": s, "block_timestamp": t, "inputs": i, "outputs": o})
+            for h, s, t, i, o in rows]
+    for limit in (1, 150, 320, 2999, 5000):
+        hs = [x for x in hist if oracle.sampled(x)]
+        hs.sort(key=lambda x: tuple(oracle._asc(x[c]) for c in ("size", "vin_sz", "vout_sz", "input_value", "output_value", "fee")))
+        hs.sort(key=lambda x: x["hash"])
+        hs.sort(key=lambda x: x["block_timestamp"], reverse=True)
+        want = [dict(x, rank=i + 1) for i, x in enumerate(hs[:limit])]
+        got = as_dicts(training_extract(df, limit))
+        assert_same_rows(got, want, ["rank", *EXTRACT_COLUMNS], ["rank"])

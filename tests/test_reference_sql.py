@@ -58,6 +58,7 @@ CASES = {
     "stream_alerts": (streams.stream_alerts, streams.STREAM_ALERTS_SQL),
     "stream_rejects": (streams.stream_rejects, streams.STREAM_REJECTS_SQL),
     "stream_relay": (streams.stream_relay, streams.STREAM_RELAY_SQL),
+    "stream_relay_rejects": (streams.stream_relay_rejects, streams.STREAM_RELAY_REJECTS_SQL),
     "feed_to_tables": (streams.feed_to_tables, streams.FEED_TO_TABLES_SQL),
 }
 

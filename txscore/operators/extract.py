@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from txscore.operators.features import history_features
 from txscore.schemas import EXTRACT_COLUMNS
 from txscore.session import run_dir
 
@@ -72,20 +73,62 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", limit
     return out
 
 
-def training_extract(features: DataFrame, limit: int | None = 100_000_000, bound: str = SAMPLE_BOUND) -> DataFrame:
-    """The newest ``limit`` sampled history rows that have a block time, ranked."""
-    sampled = history_sample(features, bound).where(F.col("block_timestamp").isNotNull())
-    out = ranked(sampled, extract_order(), "rank", limit)
+def newest_candidates(rows: DataFrame, limit: int, time_col: str = "block_timestamp",
+                      accuracy: int = 10_000) -> DataFrame:
+    """Rows at or after a cut-off time that surely keeps the newest ``limit`` rows.
+
+    Every row ranked above the ``limit``-th row is at least as new as it, so
+    when at least ``limit`` rows are at or after the cut-off, they hold the
+    whole top ``limit``. The cut-off is an approximate quantile of the time,
+    lowered by twice the sketch's rank error, and checked by a count; if the
+    check fails, all rows are kept. The three passes read only the time and
+    hash columns, and the final read skips row groups older than the cut-off.
+    """
+    n = rows.select(time_col).count()
+    if n <= limit:
+        return rows
+    slack = 2 * (n // accuracy + 1)
+    q = 1.0 - (limit + slack) / n
+    if q <= 0.0:
+        return rows
+    cut = rows.agg(F.percentile_approx(time_col, q, accuracy)).first()[0]
+    if cut is None:
+        return rows
+    kept = rows.where(F.col(time_col) >= F.lit(cut))
+    if kept.select(time_col).count() < limit:
+        return rows
+    return kept
+
+
+def sampled_history(history: DataFrame, bound: str = SAMPLE_BOUND) -> DataFrame:
+    """Raw history rows of the hash sample that have a block time.
+
+    Filtering the raw rows lets the block-time test reach the Parquet scan
+    and keeps the array folds to the sampled rows.
+    """
+    return history_sample(history, bound).where(F.col("block_timestamp").isNotNull())
+
+
+def training_extract(history: DataFrame, limit: int | None = 100_000_000, bound: str = SAMPLE_BOUND) -> DataFrame:
+    """The newest ``limit`` sampled history rows that have a block time, ranked.
+
+    ``history`` holds raw history rows (hash, size, block_timestamp, inputs,
+    outputs).
+    """
+    rows = sampled_history(history, bound)
+    if limit is not None:
+        rows = newest_candidates(rows, int(limit))
+    out = ranked(history_features(rows), extract_order(), "rank", limit)
     return out.select("rank", *EXTRACT_COLUMNS)
 
 
-def extract_preview(features: DataFrame, n: int = 5, bound: str = SAMPLE_BOUND) -> DataFrame:
+def extract_preview(history: DataFrame, n: int = 5, bound: str = SAMPLE_BOUND) -> DataFrame:
     """The first ``n`` rows of any extract of at least ``n`` rows, ranked.
 
     A top-n over the extract order: each partition keeps its own n best and
     only those meet in one task.
     """
-    sampled = history_sample(features, bound).where(F.col("block_timestamp").isNotNull())
+    sampled = history_features(sampled_history(history, bound))
     top = sampled.orderBy(*extract_order()).limit(int(n))
     window = Window.orderBy(*extract_order())
     return top.select(F.row_number().over(window).cast("bigint").alias("rank"), *EXTRACT_COLUMNS)

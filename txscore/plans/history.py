@@ -54,12 +54,12 @@ def history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repeatable ~1% hash-prefix sample of history features."""
-    return extract.history_sample(history_features(spark, tables_dir))
+    return features.history_features(extract.history_sample(history(spark, tables_dir)))
 
 
 def training_extract(spark: SparkSession, tables_dir: str, limit: int = TRAINING_ROWS) -> DataFrame:
     """The newest ``limit`` sampled rows with a block time, ranked 1..N."""
-    return extract.training_extract(history_features(spark, tables_dir), limit)
+    return extract.training_extract(history(spark, tables_dir), limit)
 
 
 def exploration_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def exploration_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five rows of the exploration extract."""
-    return extract.extract_preview(history_features(spark, tables_dir), PREVIEW_ROWS)
+    return extract.extract_preview(history(spark, tables_dir), PREVIEW_ROWS)
 
 
 def csv_features(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:

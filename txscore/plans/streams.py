@@ -18,7 +18,7 @@ from txscore.sources.tables import stream_table
 from txscore.sources.topic import read_file_topic
 from txscore.streaming.relay import read_relay_rejects, read_relayed, start_relay
 from txscore.streaming.scorer import ScoringTargets, read_quarantine, start_scoring
-from txscore.plans.feed import FEED_RELAY_SQL
+from txscore.plans.feed import FEED_REJECTS_SQL, FEED_RELAY_SQL
 from txscore.plans.reference_sql import FEED, live, latest_per_key, nearest, with_ctes
 from txscore.plans.reference_sql import LIVE, SCORED_COLUMNS as _Q_SCORED, VALID
 from txscore.plans.tables import ALERTS_KEYED_WRITE_SQL, KEYED_WRITE_SQL
@@ -30,6 +30,7 @@ STREAM_SCORING_SQL = KEYED_WRITE_SQL
 STREAM_ALERTS_SQL = ALERTS_KEYED_WRITE_SQL
 STREAM_REJECTS_SQL = with_ctes(LIVE) + 'SELECT "partition", "offset", reason, value FROM live WHERE reason IS NOT NULL'
 STREAM_RELAY_SQL = FEED_RELAY_SQL
+STREAM_RELAY_REJECTS_SQL = FEED_REJECTS_SQL
 FEED_TO_TABLES_SQL = with_ctes(
     FEED,
     """relayed AS (SELECT 0 AS "partition", msg_seq AS "offset", CAST(NULL AS TIMESTAMP) AS "timestamp",
