@@ -45,11 +45,17 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+# Parquet bloom filters on the record key let point lookups by hash skip
+# row groups that cannot hold it.
+_WRITE_OPTIONS = {"parquet.bloom.filter.enabled#hash": "true"}
+
+
 def _write_append(rows: DataFrame, path: str, columns: Sequence[str], partition_by: str) -> None:
     (
         rows.select(*columns, VERSION)
         .hint("rebalance", partition_by)
         .write.mode("append")
+        .options(**_WRITE_OPTIONS)
         .partitionBy(partition_by)
         .parquet(path)
     )
@@ -75,17 +81,25 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
     )
     others = [c for c in columns if c not in key]
     best = F.max(F.struct(F.col(VERSION), F.col(_KEEP), *[F.col(c) for c in others])).alias("_best")
-    latest = staged.groupBy(*key).agg(best).select(*key, "_best.*").persist()
+    if staged.isEmpty():
+        return
+    latest = staged.groupBy(*key).agg(best).select(*key, "_best.*")
+    stored = read_keyed(spark, path)
+    if stored is None:
+        _write_append(latest.where(F.col(_KEEP)), path, columns, partition_by)
+        return
+    latest = latest.persist()
     try:
-        if latest.isEmpty():
-            return
-        stored = read_keyed(spark, path)
-        if stored is None:
-            _write_append(latest.where(F.col(_KEEP)), path, columns, partition_by)
-            return
         # One value per partition the batch touches: bounded by the partition count.
         touched = [r[0] for r in latest.select(partition_by).distinct().collect()]
-        current = stored.where(F.col(partition_by).isin(touched)).select(*key, F.col(VERSION).alias(_STORED))
+        # Stored keys that the batch also holds: the stored side is scanned
+        # (keys and versions only, touched partitions only) and filtered by
+        # the batch's keys, which can be broadcast; it is never shuffled whole.
+        current = (
+            stored.where(F.col(partition_by).isin(touched))
+            .select(*key, F.col(VERSION).alias(_STORED))
+            .join(latest.select(*key), key, "left_semi")
+        )
         compared = latest.join(current, key, "left").persist()
         try:
             inserts = compared.where(F.col(_STORED).isNull() & F.col(_KEEP))
@@ -111,6 +125,7 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
                 content.hint("rebalance", partition_by)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
+                .options(**_WRITE_OPTIONS)
                 .partitionBy(partition_by)
                 .parquet(path)
             )
