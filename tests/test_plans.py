@@ -45,3 +45,14 @@ def test_reports_aggregate_partially(spark, data_root):
 
 def test_entry_style_query_runs(spark, data_root):
     assert len(as_dicts(scoring.anomaly_scores(spark, f"{data_root}/sf0.001"))) > 0
+
+
+def test_history_sample_filters_at_the_scan(spark, data_root):
+    plan = _plan(history.history_sample(spark, f"{data_root}/sf0.01"))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "028f" in scan
+
+
+def test_topic_duplicates_parse_once(spark, data_root):
+    df = live.topic_duplicate_hashes(spark, f"{data_root}/sf0.01")
+    assert _optimized(df).count("from_json") == 1

@@ -1,8 +1,9 @@
 """Repeated transactions in history and on the topic.
 
-Hashes that repeat are found first from the hash column alone (map-side
-counts). Only rows of those hashes are then compared whole, so full rows are
-never shuffled for the many hashes that occur once.
+In history, hashes that repeat are found first from the hash column alone
+(map-side counts), and only rows of those hashes are compared whole, so full
+rows are never shuffled for the many hashes that occur once. On the topic,
+values are compared by digest in one pass.
 """
 
 from __future__ import annotations
@@ -22,19 +23,23 @@ def history_duplicate_hashes(history: DataFrame) -> DataFrame:
 def topic_duplicate_hashes(parsed: DataFrame) -> DataFrame:
     """Hashes on two or more topic records: records, distinct values, first and last time.
 
-    ``parsed`` needs hash, value and timestamp columns.
+    ``parsed`` needs hash, value and timestamp columns. Values are compared by
+    their SHA-256 digest, so the topic is parsed once and only the hash, the
+    digest and the time are shuffled: first per (hash, digest), then per hash,
+    both partially aggregated on the map side.
     """
-    keyed = parsed.where(F.col("hash").isNotNull())
-    repeated = keyed.groupBy("hash").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
-    ).where(F.col("records") >= 2)
-    values = keyed.select("hash", "value").join(repeated.select("hash"), "hash", "left_semi")
-    distinct = values.distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("distinct_values"))
-    return repeated.join(distinct, "hash").select(
-        "hash", "records", "distinct_values", "first_timestamp", "last_timestamp"
+    keyed = parsed.where(F.col("hash").isNotNull()).select(
+        "hash", "timestamp", F.sha2(F.col("value"), 256).alias("_digest")
     )
+    per_value = keyed.groupBy("hash", "_digest").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last")
+    )
+    return per_value.groupBy("hash").agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("distinct_values"),
+        F.min("_first").alias("first_timestamp"),
+        F.max("_last").alias("last_timestamp"),
+    ).where(F.col("records") >= 2)
 
 
 def approx_distinct_hashes(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
