@@ -159,3 +159,17 @@ def test_odd_values(spark):
                 assert status[e["offset"]][c] == e[c], (e["offset"], c)
         else:
             assert e["offset"] not in got
+
+
+def test_text_after_the_value_is_invalid(spark):
+    from txscore.operators.features import record_status
+
+    # Made-up topic values for the test: a valid object, then the same with text after it.
+    vals = [b'{"hash":"a","size":1}', b'{"hash":"a","size":1}}', b'{"hash":"a"} x', b'{"hash":"a"}{"b":2}',
+            b'{"hash":"a"},{"b":2}', b'[1],[2]', b'1,2', b'{"hash":"a"}  \n']
+    df = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(vals)],
+                               "partition INT, offset BIGINT, timestamp TIMESTAMP, value BINARY")
+    got = {r["offset"]: r["reason"] for r in record_status(df).collect()}
+    want = {i: oracle.live_record(dict(partition=0, offset=i, timestamp=None, value=v))["reason"] for i, v in enumerate(vals)}
+    assert got == want
+    assert got[1] == got[2] == got[3] == got[4] == got[5] == got[6] == "invalid_json"

@@ -2,8 +2,9 @@
 
 A message is "one valid JSON value" when, trimmed of JSON white space, it
 parses strictly (double quotes only, no NaN, no leading zeros, no repeated
-keys). ``try_parse_json`` gives that check; an object is a valid value whose
-first character is ``{``.
+keys) and nothing follows the value. ``try_parse_json`` gives the first
+check, two element counts the second; an object is a valid value whose first
+character is ``{``.
 """
 
 from __future__ import annotations
@@ -20,9 +21,23 @@ def trimmed(text: Column) -> Column:
     return F.trim(text, F.lit(JSON_SPACE))
 
 
+def single_value(text: Column) -> Column:
+    """True when ``text`` holds no more than one JSON value and nothing after it.
+
+    Spark's parsers stop after the first complete value, so ``{"a":1}}``
+    would pass them. Counting the elements of ``[text]`` (one) and of
+    ``[text,0]`` (two) catches any text after the value: if the array closed
+    early inside ``text``, both counts would be equal. The counts are
+    streaming token scans; they build no values.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+
+
 def strict_value(text: Column) -> Column:
-    """The parsed VARIANT of ``text``, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The parsed VARIANT of ``text``, or NULL when it is not exactly one valid JSON value."""
+    return F.when(single_value(text), F.try_parse_json(text))
 
 
 def is_object_text(trimmed_text: Column, parsed: Column) -> Column:

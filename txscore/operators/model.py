@@ -80,9 +80,22 @@ class ScoringModel:
 
     @classmethod
     def all_from_tables(cls, models: DataFrame, centers: DataFrame) -> list["ScoringModel"]:
-        """Every stored model, in model_id order."""
-        ids = [int(r["model_id"]) for r in models.select("model_id").orderBy("model_id").collect()]
-        return [cls.from_tables(models, centers, i) for i in ids]
+        """Every stored model, in model_id order.
+
+        The models table is a small fixed table of fitted models (a few
+        numbers each), read in two passes: models, then all their centres.
+        """
+        model_rows = sorted(models.collect(), key=lambda r: int(r["model_id"]))
+        by_model: dict[int, list] = {}
+        for r in centers.dropDuplicates(["model_id", "cluster"]).collect():
+            by_model.setdefault(int(r["model_id"]), []).append(r)
+        out = []
+        for m in model_rows:
+            found = by_model.get(int(m["model_id"]), [])
+            if len(found) != int(m["k"]):
+                raise ValueError(f"model {m['model_id']}: expected {m['k']} centres, found {len(found)}")
+            out.append(cls.from_rows(m, found))
+        return out
 
     # ---- storage ------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:

@@ -32,8 +32,9 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Parse each record's value; add ``tx`` (struct) and ``parse_error``.
 
     ``parse_error`` is NULL for a JSON object, else no_value, invalid_json or
-    not_object. The strict check runs only on values the fast parser flagged,
-    so clean records are parsed once.
+    not_object. Values are parsed once into the schema; the strict parse runs
+    only on values the fast parser flagged, and a token count checks that
+    nothing follows the value.
     """
     text = J.trimmed(F.col(value).cast("string"))
     tx = F.from_json(F.col("_text"), f"{LIVE_TX_DDL}, {_CORRUPT} STRING", _PARSE_OPTIONS)
@@ -46,6 +47,7 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     error = (
         F.when(F.col(value).isNull(), F.lit(NO_VALUE))
         .when((F.col("_text") == "") | F.col("_tx").isNull(), F.lit(INVALID_JSON))
+        .when(~J.single_value(F.col("_text")), F.lit(INVALID_JSON))
         .when(F.col(f"_tx.{_CORRUPT}").isNull(), F.lit(None).cast("string"))
         .when(strict.isNull(), F.lit(INVALID_JSON))
         .when(~F.col("_text").startswith("{"), F.lit(NOT_OBJECT))

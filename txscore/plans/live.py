@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txscore.operators import duplicates, features, parse
 from txscore.plans.inputs import topic_records
