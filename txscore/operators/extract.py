@@ -122,6 +122,20 @@ def training_extract(history: DataFrame, limit: int | None = 100_000_000, bound:
     return out.select("rank", *EXTRACT_COLUMNS)
 
 
+def extract_rows(history: DataFrame, limit: int | None = 100_000_000, bound: str = SAMPLE_BOUND) -> DataFrame:
+    """The rows of the training extract, without ranks.
+
+    When the sample holds no more than ``limit`` rows the extract is the whole
+    sample and no sort is needed; otherwise the ranked extract is cut at
+    ``limit``. For jobs that use the extract as a set of rows (statistics,
+    fitting, exchange).
+    """
+    rows = sampled_history(history, bound)
+    if limit is None or rows.select("block_timestamp").count() <= int(limit):
+        return history_features(rows).select(*EXTRACT_COLUMNS)
+    return training_extract(history, limit, bound).select(*EXTRACT_COLUMNS)
+
+
 def extract_preview(history: DataFrame, n: int = 5, bound: str = SAMPLE_BOUND) -> DataFrame:
     """The first ``n`` rows of any extract of at least ``n`` rows, ranked.
 

@@ -62,6 +62,11 @@ def training_extract(spark: SparkSession, tables_dir: str, limit: int = TRAINING
     return extract.training_extract(history(spark, tables_dir), limit)
 
 
+def extract_rows(spark: SparkSession, tables_dir: str, limit: int = TRAINING_ROWS) -> DataFrame:
+    """The training extract's rows without ranks (no sort when the sample fits in ``limit``)."""
+    return extract.extract_rows(history(spark, tables_dir), limit)
+
+
 def exploration_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training extract capped at the newest 100,000 sampled rows."""
     return training_extract(spark, tables_dir, EXPLORATION_ROWS)
@@ -75,7 +80,7 @@ def extract_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_features(spark: SparkSession, tables_dir: str, csv_path: str | None = None) -> DataFrame:
     """The training extract written as headed CSV and read back with inferred types."""
     path = csv_path or f"{run_dir(spark, 'csv_features')}/extract.csv"
-    write_csv(training_extract(spark, tables_dir).select(*EXTRACT_COLUMNS), path)
+    write_csv(extract_rows(spark, tables_dir), path)
     back = read_csv(spark, path)
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in EXTRACT_TYPES.items()])
 
@@ -87,4 +92,4 @@ def history_duplicate_hashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_stats(spark: SparkSession, tables_dir: str, limit: int = TRAINING_ROWS) -> DataFrame:
     """Mean and sample deviation of each feature over the valid extract rows."""
-    return reports.feature_stats(training_extract(spark, tables_dir, limit).select(*FEATURES))
+    return reports.feature_stats(extract_rows(spark, tables_dir, limit).select(*FEATURES))

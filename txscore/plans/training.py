@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.operators import reports, scoring
 from txscore.operators.model import ScoringModel, fit_pipeline, load_pipeline, save_pipeline
-from txscore.plans.history import TRAINING_ROWS, training_extract
+from txscore.plans.history import TRAINING_ROWS, extract_rows
 from txscore.plans.inputs import DEFAULT_MODEL, load_model
 from txscore.plans.live import valid_features
 from txscore.schemas import FEATURES
@@ -66,11 +66,11 @@ def kmeans_fit(spark: SparkSession, tables_dir: str, model_path: str | None = No
                limit: int = TRAINING_ROWS) -> DataFrame:
     """Fit k = 5, seed 42 on the training extract; centres and rows per cluster."""
     path = model_path or f"{run_dir(spark, 'kmeans_fit')}/model"
-    training = _complete(training_extract(spark, tables_dir, limit))
+    training = _complete(extract_rows(spark, tables_dir, limit))
     model = fit_and_save(training, path)
     if model is None:
         return spark.createDataFrame([], _CLUSTER_ROWS_DDL)
-    return cluster_rows(scoring.score(training, model, keep=("rank",)), model)
+    return cluster_rows(scoring.score(training, model, keep=("hash",)), model)
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL,
@@ -85,8 +85,13 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, model_id: int = DEFAUL
 
 
 def _report(extract: DataFrame, model: ScoringModel) -> DataFrame:
-    scored = scoring.score(_complete(extract), model, keep=("rank", "hash", "fee"))
-    order = [F.col("anomaly_score").desc(), F.col("hash").asc(), F.col("rank").asc()]
+    """The 20 highest scores of the extract, highest first, then by hash.
+
+    Rows that tie on score, hash and fee are copies of one transaction and
+    give identical report lines, so no rank is needed to order them.
+    """
+    scored = scoring.score(_complete(extract), model, keep=("hash", "fee"))
+    order = [F.col("anomaly_score").desc(), F.col("hash").asc(), F.col("fee").asc(), F.col("cluster").asc()]
     top = reports.top_n(scored, order, 20, ("hash", "fee", "cluster", "anomaly_score"))
     return top.select("place", "hash", F.col("fee").cast("bigint").alias("fee"), "cluster", "anomaly_score")
 
@@ -95,7 +100,7 @@ def model_training(spark: SparkSession, tables_dir: str, model_path: str | None
                    limit: int = TRAINING_ROWS) -> DataFrame:
     """The whole training job: extract, fit, save; returns the top-20 report."""
     path = model_path or f"{run_dir(spark, 'model_training')}/model"
-    extract = training_extract(spark, tables_dir, limit)
+    extract = extract_rows(spark, tables_dir, limit)
     if fit_and_save(_complete(extract), path) is None:
         return spark.createDataFrame([], _REPORT_DDL)
     return _report(extract, ScoringModel.load(spark, f"{path}/scoring"))
@@ -105,7 +110,7 @@ def csv_model_training(spark: SparkSession, tables_dir: str, work: str | None =
                        limit: int = TRAINING_ROWS) -> DataFrame:
     """Training from a headed CSV extract read with inferred types; top-20 report."""
     out = work or run_dir(spark, "csv_model_training")
-    write_csv(training_extract(spark, tables_dir, limit), f"{out}/extract.csv")
+    write_csv(extract_rows(spark, tables_dir, limit), f"{out}/extract.csv")
     extract = read_csv(spark, f"{out}/extract.csv")
     model = fit_and_save(_complete(extract), f"{out}/model")
     if model is None:
