@@ -39,6 +39,7 @@ CASES = {
     "model_alert_counts": (scoring.model_alert_counts, scoring.MODEL_ALERT_COUNTS_SQL),
     "cluster_migration": (scoring.cluster_migration, scoring.CLUSTER_MIGRATION_SQL),
     "cluster_profile": (scoring.cluster_profile, scoring.CLUSTER_PROFILE_SQL),
+    "history_cluster_profile": (scoring.history_cluster_profile, scoring.HISTORY_CLUSTER_PROFILE_SQL),
     "top_anomalies_per_cluster": (scoring.top_anomalies_per_cluster, scoring.TOP_ANOMALIES_PER_CLUSTER_SQL),
     "kmeans_cost": (scoring.kmeans_cost, scoring.KMEANS_COST_SQL),
     "model_centers_flat": (scoring.model_centers_flat, scoring.MODEL_CENTERS_FLAT_SQL),

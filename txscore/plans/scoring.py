@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.operators import reports, scoring
-from txscore.plans.history import TRAINING_ROWS, training_extract
+from txscore.plans.history import TRAINING_ROWS, extract_rows, training_extract
 from txscore.plans.inputs import (
     CENTERS_TABLE, DEFAULT_MODEL, MODELS_TABLE, RETRAINED_MODEL, all_models, load_model,
 )
@@ -101,6 +101,14 @@ complete AS (
   WHERE size IS NOT NULL AND vin_sz IS NOT NULL AND vout_sz IS NOT NULL
     AND input_value IS NOT NULL AND output_value IS NOT NULL AND fee IS NOT NULL)
 """, nearest("complete", "rank", DEFAULT_MODEL))
+HISTORY_CLUSTER_PROFILE_SQL = _HISTORY_SCORED + """
+SELECT cluster, count(*) AS rows, avg(CAST(size AS DOUBLE)) AS avg_size, avg(CAST(vin_sz AS DOUBLE)) AS avg_vin_sz,
+       avg(CAST(vout_sz AS DOUBLE)) AS avg_vout_sz, avg(CAST(input_value AS DOUBLE)) AS avg_input_value,
+       avg(CAST(output_value AS DOUBLE)) AS avg_output_value, avg(CAST(fee AS DOUBLE)) AS avg_fee,
+       avg(anomaly_score) AS avg_score, max(anomaly_score) AS max_score,
+       count(*) FILTER (WHERE anomaly_score > threshold) AS alerts
+FROM scored GROUP BY cluster
+"""
 HISTORY_ANOMALY_SCORES_SQL = _HISTORY_SCORED + "SELECT rank, hash, fee, cluster, anomaly_score FROM scored"
 TOP_ANOMALIES_SQL = _HISTORY_SCORED + f"""
 SELECT CAST(row_number() OVER (ORDER BY anomaly_score DESC, hash, rank) AS INTEGER) AS place,
@@ -199,3 +207,17 @@ def top_anomalies(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_
     scored = history_anomaly_scores(spark, tables_dir, model_id, limit)
     order = [F.col("anomaly_score").desc(), F.col("hash").asc(), F.col("rank").asc()]
     return reports.top_n(scored, order, TOP_ROWS, ("hash", "fee", "cluster", "anomaly_score"))
+
+
+def history_cluster_profile(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL,
+                            limit: int = TRAINING_ROWS) -> DataFrame:
+    """Per cluster of a stored model over the training extract: size, mean features, scores, alerts.
+
+    The training job's view of its clusters, beside the live traffic's
+    (``cluster_profile``); the two side by side show drift.
+    """
+    model = load_model(spark, tables_dir, model_id)
+    rows = extract_rows(spark, tables_dir, limit)
+    for f in model.feature_names:
+        rows = rows.where(F.col(f).isNotNull())
+    return reports.cluster_profile(scoring.score(rows, model), model.threshold)
