@@ -14,14 +14,23 @@ from pyspark.sql import functions as F
 FILE_TOPIC_DDL = "partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING"
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str, *, streaming: bool = True, options: dict | None = None) -> DataFrame:
+def read_kafka(spark: SparkSession, servers: str, topic: str, *, streaming: bool = True,
+               min_partitions: int | None = None, max_offsets_per_trigger: int | None = None,
+               options: dict | None = None) -> DataFrame:
     """Records of a Kafka topic (key, value, topic, partition, offset, timestamp, ...).
 
-    Default offsets and no rate cap, as a long-running scorer wants. Needs the
-    Spark Kafka connector on the class path.
+    Default offsets and no rate cap, as a long-running scorer wants. Set
+    ``min_partitions`` above the topic's partition count so that a hot topic
+    partition is read by several tasks, and ``max_offsets_per_trigger`` to
+    bound a micro-batch after a backlog. Needs the Spark Kafka connector on
+    the class path.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    if min_partitions is not None:
+        reader = reader.option("minPartitions", int(min_partitions))
+    if streaming and max_offsets_per_trigger is not None:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
