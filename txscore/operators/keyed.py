@@ -118,9 +118,9 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
             new_keys = inserts.where(in_rewrite).select(*columns, VERSION)
             # The new partitions are written aside first: the overwrite must not
             # read the files it replaces.
-            staged = run_dir(spark, "upsert-staging")
-            kept.unionByName(new_rows).unionByName(new_keys).write.parquet(staged)
-            content = spark.read.parquet(staged)
+            staging = run_dir(spark, "upsert-staging")
+            kept.unionByName(new_rows).unionByName(new_keys).write.parquet(staging)
+            content = spark.read.parquet(staging)
             (
                 content.hint("rebalance", partition_by)
                 .write.mode("overwrite")
