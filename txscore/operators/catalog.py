@@ -12,22 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.operators.keyed import read_keyed
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def register_table(spark: SparkSession, name: str, path: str, partition_by: str = "cluster",
-                   database: str = "default") -> None:
+                   database: str = "default", columns_ddl: str | None = None) -> None:
     """Register the Parquet table at ``path`` as ``database.name`` and discover its partitions.
 
-    An existing external table of that name is re-pointed; a managed table of
-    that name is never replaced, since dropping it would delete its data.
+    ``columns_ddl`` declares the published columns (the partition column
+    included); stored columns not declared, such as a keyed table's version,
+    stay out of the catalog's view, and a table not yet written is registered
+    empty. Without it the columns are read from the files. An existing
+    external table of that name is re-pointed; a managed table of that name is
+    never replaced, since dropping it would delete its data.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(name)}"
-    schema = spark.read.parquet(path).schema
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    if columns_ddl is not None:
+        fields = [c.strip().split(" ", 1) for c in columns_ddl.split(",")]
+        columns = ", ".join(f"{_quote(n)} {t}" for n, t in fields)
+    else:
+        schema = spark.read.parquet(path).schema
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     if spark.catalog.tableExists(f"{database}.{name}"):
         table = spark.catalog.getTable(f"{database}.{name}")
         if (table.tableType or "").upper() != "EXTERNAL":
@@ -37,7 +47,8 @@ def register_table(spark: SparkSession, name: str, path: str, partition_by: str
     spark.sql(
         f"CREATE TABLE {full} ({columns}) USING parquet PARTITIONED BY ({_quote(partition_by)}) LOCATION '{location}'"
     )
-    discover_partitions(spark, name, database)
+    if read_keyed(spark, path) is not None:
+        discover_partitions(spark, name, database)
 
 
 def discover_partitions(spark: SparkSession, name: str, database: str = "default") -> None:

@@ -142,9 +142,15 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
         latest.unpersist()
 
 
-def final_rows(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The stored data columns of a keyed table, without its version column."""
+def final_rows(spark: SparkSession, path: str, columns: Sequence[str], empty_schema: str | None = None) -> DataFrame:
+    """The stored data columns of a keyed table, without its version column.
+
+    A table that was never written (every batch was empty) reads as no rows
+    of ``empty_schema`` when one is given.
+    """
     stored = read_keyed(spark, path)
     if stored is None:
-        raise FileNotFoundError(f"no table written at {path}")
+        if empty_schema is None:
+            raise FileNotFoundError(f"no table written at {path}")
+        return spark.createDataFrame([], empty_schema).select(*columns)
     return stored.select(*columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txscore.operators.keyed import final_rows
 from txscore.plans.inputs import DEFAULT_MODEL, FEED_TABLE, TOPIC_TABLE, load_model
-from txscore.schemas import SCORED_COLUMNS
+from txscore.schemas import SCORED_COLUMNS, SCORED_DDL
 from txscore.session import run_dir
 from txscore.sources.tables import stream_table
 from txscore.sources.topic import read_file_topic
@@ -53,13 +53,13 @@ def run_scorer(spark: SparkSession, tables_dir: str, out: str, model_id: int = D
 def stream_scoring(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The scored table left by the streaming scorer."""
     targets = run_scorer(spark, tables_dir, run_dir(spark, "stream_scoring"), model_id)
-    return final_rows(spark, targets.scored_path, SCORED_COLUMNS)
+    return final_rows(spark, targets.scored_path, SCORED_COLUMNS, SCORED_DDL)
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The alerts table left by the streaming scorer."""
     targets = run_scorer(spark, tables_dir, run_dir(spark, "stream_alerts"), model_id)
-    return final_rows(spark, targets.alerts_path, SCORED_COLUMNS)
+    return final_rows(spark, targets.alerts_path, SCORED_COLUMNS, SCORED_DDL)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
@@ -98,4 +98,4 @@ def feed_to_tables(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT
     records = read_file_topic(spark, topic, streaming=True)
     start_scoring(records, model, targets, f"{out}/score_checkpoint", trigger=RUN_ALL,
                   version_cols=("offset",)).awaitTermination()
-    return final_rows(spark, targets.scored_path, SCORED_COLUMNS)
+    return final_rows(spark, targets.scored_path, SCORED_COLUMNS, SCORED_DDL)

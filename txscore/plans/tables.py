@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txscore.operators import catalog, features, keyed, reports, scoring
 from txscore.plans.inputs import DEFAULT_MODEL, RETRAINED_MODEL, history, load_model
 from txscore.plans.live import scorable
-from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_TABLE
+from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_DDL, SCORED_TABLE
 from txscore.session import run_dir
 from txscore.plans.reference_sql import (
     HISTORY, LIVE, SCORED_COLUMNS as _Q_SCORED, VALID, latest_per_key, nearest, with_ctes,
@@ -104,7 +104,7 @@ def write_result_tables(spark: SparkSession, tables_dir: str, out_dir: str, mode
 
 
 def _read_scored(spark: SparkSession, path: str) -> DataFrame:
-    return keyed.final_rows(spark, path, SCORED_COLUMNS)
+    return keyed.final_rows(spark, path, SCORED_COLUMNS, SCORED_DDL)
 
 
 def keyed_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,8 +125,8 @@ def publish_result_tables(spark: SparkSession, tables_dir: str, out_dir: str | N
                           database: str = "default") -> None:
     out = out_dir or run_dir(spark, "result_tables")
     scored_path, alerts_path, _ = write_result_tables(spark, tables_dir, out)
-    catalog.register_table(spark, SCORED_TABLE, scored_path, "cluster", database)
-    catalog.register_table(spark, ALERTS_TABLE, alerts_path, "cluster", database)
+    catalog.register_table(spark, SCORED_TABLE, scored_path, "cluster", database, SCORED_DDL)
+    catalog.register_table(spark, ALERTS_TABLE, alerts_path, "cluster", database, SCORED_DDL)
 
 
 def register_tables(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
@@ -151,7 +151,7 @@ def cluster_partition_read(spark: SparkSession, tables_dir: str, cluster: int =
     """The scored table's rows of one cluster, read from that partition alone."""
     out = run_dir(spark, "cluster_partition_read")
     scored_path, _, _ = write_result_tables(spark, tables_dir, out, alerts=False)
-    return spark.read.parquet(scored_path).where(F.col("cluster") == F.lit(int(cluster))).select(*SCORED_COLUMNS)
+    return _read_scored(spark, scored_path).where(F.col("cluster") == F.lit(int(cluster)))
 
 
 def live_top_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def history_backfill(spark: SparkSession, tables_dir: str, model_id: int = DEFAU
     )
     path = f"{out}/{table_name}"
     keyed.upsert(scored, path, columns=SCORED_COLUMNS, version=_version(HISTORY_VERSION))
-    catalog.register_table(spark, table_name, path, "cluster", database)
+    catalog.register_table(spark, table_name, path, "cluster", database, SCORED_DDL)
     return _read_scored(spark, path)
 
 
@@ -188,7 +188,8 @@ def rescore_new_model(spark: SparkSession, tables_dir: str, model_id: int = RETR
     path = f"{out}/{name}"
     columns = ("model_id", *SCORED_COLUMNS)
     keyed.upsert(scored, path, columns=columns, version=_version(RECORD_VERSION))
-    catalog.register_table(spark, name, path, "cluster", database)
-    return keyed.final_rows(spark, path, columns)
+    ddl = f"model_id BIGINT, {SCORED_DDL}"
+    catalog.register_table(spark, name, path, "cluster", database, ddl)
+    return keyed.final_rows(spark, path, columns, ddl)
 
 

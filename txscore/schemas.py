@@ -30,6 +30,12 @@ SCORED_COLUMNS: tuple[str, ...] = (
     "cluster", "anomaly_score",
 )
 
+# The scored table as published: data columns with their types.
+SCORED_DDL = (
+    "hash STRING, size INT, vin_sz INT, vout_sz INT, input_value BIGINT, output_value BIGINT, fee BIGINT, "
+    "cluster INT, anomaly_score DOUBLE"
+)
+
 # Columns of the feature extract taken from history.
 EXTRACT_COLUMNS: tuple[str, ...] = (
     "hash", "size", "vin_sz", "vout_sz", "input_value", "output_value", "fee",

@@ -24,7 +24,7 @@ from txscore.operators.features import record_status
 from txscore.operators.keyed import read_keyed, upsert
 from txscore.operators.model import ScoringModel
 from txscore.operators.scoring import score
-from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_TABLE
+from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_DDL, SCORED_TABLE
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def publish(spark, name: str | None, path: str, database: str, registered: set)
     if path in registered:
         discover_partitions(spark, name, database)
         return
-    register_table(spark, name, path, "cluster", database)
+    register_table(spark, name, path, "cluster", database, SCORED_DDL)
     registered.add(path)
 
 
@@ -118,6 +118,12 @@ def start_scoring(records: DataFrame, model: ScoringModel, targets: ScoringTarge
     return writer.start()
 
 
-def read_quarantine(spark, path: str) -> DataFrame:
-    """Quarantined records (without the batch they came in)."""
-    return spark.read.parquet(path).drop("batch_id")
+QUARANTINE_DDL = "partition INT, offset BIGINT, reason STRING, value BINARY"
+
+
+def read_quarantine(spark, path: str, empty_schema: str = QUARANTINE_DDL) -> DataFrame:
+    """Quarantined records (without the batch they came in); none if nothing was quarantined."""
+    stored = read_keyed(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], empty_schema)
+    return stored.drop("batch_id")
