@@ -83,6 +83,7 @@ def test_feed_classification_matches_python(spark):
 def test_damaged_topic_values_match_python(spark, data_root):
     from txscore.operators.features import record_status
 
+    # Real topic values from the tables, damaged at random for the test.
     rnd = random.Random(17)
     base = [r["value"] for r in oracle.rows(f"{data_root}/sf0.01", "topic_records") if r["value"]]
     values = []

@@ -68,6 +68,7 @@ def test_batches_in_any_order_and_replays(spark, data_root):
 
 
 def _rows(spark, data):
+    """Scored rows made up for the test: (hash, cluster, score, seconds, offset)."""
     schema = ("hash STRING, size INT, vin_sz INT, vout_sz INT, input_value BIGINT, output_value BIGINT, fee BIGINT, "
               "cluster INT, anomaly_score DOUBLE, timestamp TIMESTAMP, partition INT, offset BIGINT")
     import datetime as dt
