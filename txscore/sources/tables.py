@@ -15,16 +15,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int = 1) -> DataFrame:
     """Table ``name`` of ``tables_dir`` read as a file stream.
 
-    New files matching the table's name are picked up as they land; each
-    micro-batch takes at most ``max_files_per_trigger`` of them.
+    The table may be one Parquet file or a folder of part files. New files
+    are picked up as they land; each micro-batch takes at most
+    ``max_files_per_trigger`` of them.
     """
-    schema = read_table(spark, tables_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(tables_dir)
-    )
+    batch = read_table(spark, tables_dir, name)
+    path = table_path(tables_dir, name)
+    files = batch.inputFiles()
+    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(not f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+        # The table is a folder of part files: stream the folder.
+        return reader.parquet(path)
+    # The table is one file: stream its folder, taking only that file's name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_folder(spark: SparkSession, folder: str, schema, *, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
