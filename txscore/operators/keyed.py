@@ -9,8 +9,8 @@ A batch is written in three steps:
 
 1. Reduce it to one row per key (map-side partial aggregation, so a hot key
    does not land whole in one task), dropping rows with a NULL key.
-2. Look up the stored versions of those keys, reading only the partitions the
-   batch touches.
+2. Look up the stored versions of those keys with a semi-join on the batch's
+   keys, reading only key and version columns.
 3. Append rows whose key is new. Rows whose version is not newer than the
    stored one change nothing; this is the usual case for a replay. Only when
    a stored row must be replaced (or removed, for rows the batch marks as not
@@ -90,14 +90,12 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
         return
     latest = latest.persist()
     try:
-        # One value per partition the batch touches: bounded by the partition count.
-        touched = [r[0] for r in latest.select(partition_by).distinct().collect()]
-        # Stored keys that the batch also holds: the stored side is scanned
-        # (keys and versions only, touched partitions only) and filtered by
-        # the batch's keys, which can be broadcast; it is never shuffled whole.
+        # Stored keys that the batch also holds: the stored side is scanned for
+        # keys and versions only and filtered by the batch's keys, which are
+        # broadcast when small (then dynamic partition pruning also skips the
+        # partitions the batch does not touch); it is never shuffled whole.
         current = (
-            stored.where(F.col(partition_by).isin(touched))
-            .select(*key, F.col(VERSION).alias(_STORED))
+            stored.select(*key, F.col(VERSION).alias(_STORED))
             .join(latest.select(*key), key, "left_semi")
         )
         compared = latest.join(current, key, "left").persist()
