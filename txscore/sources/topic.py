@@ -38,14 +38,17 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, *, streaming: bool
 
 def read_file_topic(spark: SparkSession, folder: str, *, streaming: bool = True, max_files_per_trigger: int = 1) -> DataFrame:
     """Records of a file-backed topic, with ``value`` as UTF-8 bytes."""
+    # Writers may split the folder into batch_id=N sub-folders; declaring
+    # the column keeps the stream's schema fixed whether or not they exist yet.
+    schema = f"{FILE_TOPIC_DDL}, batch_id BIGINT"
     if streaming:
         raw = (
-            spark.readStream.schema(FILE_TOPIC_DDL)
+            spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .json(folder)
         )
     else:
-        raw = spark.read.schema(FILE_TOPIC_DDL).json(folder)
+        raw = spark.read.schema(schema).json(folder)
     return raw.select(
         "partition", "offset", "timestamp",
         F.when(F.col("value").isNotNull(), F.encode(F.col("value"), "UTF-8")).alias("value"),
