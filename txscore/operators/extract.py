@@ -25,13 +25,14 @@ from txscore.session import run_dir
 SAMPLE_BOUND = "028f"
 
 
-def history_sample(features: DataFrame, bound: str = SAMPLE_BOUND) -> DataFrame:
+def history_sample(rows: DataFrame, bound: str = SAMPLE_BOUND) -> DataFrame:
     """Rows whose hash prefix sorts below ``bound``: the same rows on every engine.
 
-    The decision depends on the row's own hash only, so the sample of a union
-    is the union of the samples.
+    Works on raw history rows or on their features. The decision depends on
+    the row's own hash only, so the sample of a union is the union of the
+    samples.
     """
-    return features.where(F.lower(F.substring("hash", 1, 4)) < F.lit(bound))
+    return rows.where(F.lower(F.substring("hash", 1, 4)) < F.lit(bound))
 
 
 def extract_order() -> list[Column]:
