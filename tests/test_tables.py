@@ -174,3 +174,22 @@ def test_rescore_new_model_leaves_old_table(spark, data_root):
     assert {g["model_id"] for g in got} == {102}
     assert_same_rows(got, expected_table(folder, 102), SCORED_COLUMNS, ["cluster", "hash"])
     assert sorted(map(tuple, keyed.final_rows(spark, f"{old_out}/block_tx_stream", SCORED_COLUMNS).collect())) == before
+
+
+def test_register_never_replaces_a_managed_table(spark):
+    from txscore.operators.catalog import register_table
+
+    spark.sql("CREATE TABLE IF NOT EXISTS managed_scores (hash STRING, cluster INT) USING parquet")
+    path = f"{run_dir(spark, 'test_managed')}/t"
+    keyed.upsert(_rows(spark, [("a", 1, 1.0, 1, 1)]), path, columns=SCORED_COLUMNS, version=_version())
+    with pytest.raises(ValueError):
+        register_table(spark, "managed_scores", path)
+    assert spark.catalog.getTable("default.managed_scores").tableType == "MANAGED"
+
+
+def test_published_tables_show_declared_columns(spark, data_root):
+    tables.register_tables(spark, f"{data_root}/sf0.001")
+    for name in ("block_tx_stream", "tx_anomalies"):
+        columns = spark.table(name).columns
+        assert "_version" not in columns and sorted(columns) == sorted(SCORED_COLUMNS)
+        assert columns[-1] == "cluster"
