@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.functions.distance import nearest, squared_distance, z_score
+from txscore.operators.common import computed_once
 from txscore.operators.model import ScoringModel
 
 
@@ -47,13 +48,14 @@ def alerts(scored: DataFrame, threshold: float) -> DataFrame:
 def center_distances(df: DataFrame, model: ScoringModel, keep: Sequence[str]) -> DataFrame:
     """One row per input row and centre: ``distance`` and ``is_nearest``."""
     zs = z_columns(model)
+    # (d2, cluster) pairs order by distance, then by the lower cluster number,
+    # so the smallest pair is the nearest centre; each distance is computed once.
     per_center = F.array(*[
-        F.struct(F.lit(int(n)).alias("cluster"), squared_distance(zs, c).alias("d2"))
+        F.struct(squared_distance(zs, c).alias("d2"), F.lit(int(n)).alias("cluster"))
         for c, n in zip(model.centers, model.clusters, strict=True)
     ])
-    best = nearest(zs, model.centers, model.clusters)["cluster"]
-    staged = df.select(*keep, per_center.alias("_d"), best.alias("_best"))
-    return staged.select(*keep, F.inline("_d"), "_best").select(
+    staged = computed_once(df.select(*keep, per_center.alias("_d")))
+    return staged.select(*keep, F.array_min("_d")["cluster"].alias("_best"), F.inline("_d")).select(
         *keep,
         F.col("cluster").cast("int").alias("cluster"),
         F.sqrt("d2").alias("distance"),
