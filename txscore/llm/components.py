@@ -65,13 +65,20 @@ def _with_centres(stars: DataFrame) -> DataFrame:
     return stars.select("node", F.col("low").alias("component")).union(centres)
 
 
-def linked_components(members: DataFrame, near: Near) -> DataFrame:
+def meeting(members: DataFrame) -> DataFrame:
+    """The rows of ``members`` that share their ``bucket`` with another ``node``."""
+    shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
+    return members.join(shared, "bucket", "left_semi").checkpoint()
+
+
+def linked_components(members: DataFrame, near: Near, confirmed: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> DataFrame:
     """Components of the members that share a ``bucket`` and are ``near``.
 
     ``members`` has ``bucket``, ``node``, ``weight`` (a bucket's heaviest member
     is its first centre) and whatever columns ``near(a, b)`` compares, where
-    ``a`` and ``b`` are the aliases of the two sides. Returns ``(node,
-    component)`` for every node that has a link.
+    ``a`` and ``b`` are the aliases of the two sides. ``confirmed`` may drop
+    pairs (``a``, ``b``) by a check that needs more than these columns. Returns
+    ``(node, component)`` for every node that has a link.
 
     First every member is compared with its bucket's centre only, which joins
     a large group of similar members with as many rows as it has members. Then
@@ -80,17 +87,13 @@ def linked_components(members: DataFrame, near: Near) -> DataFrame:
     components has at least one member outside the bucket's largest component,
     and only such members are matched with the others.
     """
-    centre = members.groupBy("bucket").agg(
-        F.max_by(F.struct(*[c for c in members.columns if c != "bucket"]), F.struct("weight", "node")).alias("c"),
-        F.count("*").alias("n"),
-    )
-    shared = centre.where("n > 1").select("bucket", "c.*")
-    members = members.join(shared.select("bucket"), "bucket", "left_semi").checkpoint()
+    own = [c for c in members.columns if c != "bucket"]
+    centres = members.groupBy("bucket").agg(F.max_by(F.struct(*own), F.struct("weight", "node")).alias("c")).select("bucket", "c.*")
     to_centre = (
-        members.alias("x").join(shared.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") != F.col("y.node")) & near("x", "y"))
+        members.alias("x").join(centres.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") != F.col("y.node")) & near("x", "y"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
-    first = components(to_centre)
+    first = components(confirmed(to_centre))
     placed = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     largest = (
         placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -98,15 +101,14 @@ def linked_components(members: DataFrame, near: Near) -> DataFrame:
         .where("parts > 1").select("bucket", "largest")
     )
     open_members = placed.join(largest, "bucket").checkpoint()
-    outside = open_members.where("component <> largest")
     across = (
-        outside.alias("x").join(
+        open_members.where("component <> largest").alias("x").join(
             open_members.alias("y"),
             (F.col("x.bucket") == F.col("y.bucket"))
             & (F.col("x.component") != F.col("y.component"))
             & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
             & near("x", "y"),
         )
-        .select(F.col("x.component").alias("a"), F.col("y.component").alias("b"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     )
-    return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(across))
+    return components(first.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed(across)))

@@ -13,29 +13,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.llm.components import linked_components
+from txscore.llm.components import linked_components, meeting
 
 SIMILARITY = 0.8
-SHINGLE_CHARS = 8
 # Orders of the hashes: each ranks them by their distance (exclusive or) to one number.
-ORDERS = 5
+ORDERS = (0x2545F491, 0x1B873593, 0x4CC9E2D5, 0x7FEB352D)
 
 
-def shingle_hashes(line: Column, chars: int = SHINGLE_CHARS) -> Column:
-    """Hashes of the shingles of ``line``: from each word's start, up to ``chars`` characters of the line."""
-    shingles = F.regexp_extract_all(line, F.lit(rf"(?<![^ ])(?=([^ ].{{0,{chars - 1}}}))"), F.lit(1))
-    return F.transform(shingles, lambda s: F.xxhash64(s))
+def normalised_lines(text: Column) -> Column:
+    """The lines of ``text`` in lower case, without spaces at their ends."""
+    return F.transform(F.split(F.lower(text), "\n"), lambda line: F.trim(line))
 
 
-def normalised(line: Column) -> Column:
-    """``line`` in lower case, with single spaces and none at its ends."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+def shingle_hashes(line: Column) -> Column:
+    """Hashes of the shingles of ``line``: up to 8 characters from each word's start, and up to 4 of the next word."""
 
+    def shingles(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.hash(F.substring(word, 1, 8), F.substring(F.get(words, i + 1), 1, 4)))
 
-def _buckets(hashes: Column) -> Column:
-    """A number for every pair of smallest hashes; any two equal smallest hashes make two lines meet."""
-    lowest = [F.array_min(F.transform(hashes, lambda h, i=i: h.bitwiseXOR(F.xxhash64(F.lit(i))))) for i in range(ORDERS)]
-    return F.array(*[F.xxhash64(F.lit(i), lowest[i], F.lit(j), lowest[j]) for i in range(ORDERS) for j in range(i)])
+    return F.transform(F.array(F.split(line, " ")), shingles)[0]
+
+
+def _signature(hashes: Column) -> Column:
+    """``size``, the number of different hashes, and ``lowest``, the smallest under each order."""
+
+    def signed(all_: Column) -> Column:
+        lowest = [F.array_min(F.transform(all_, lambda h, n=n: h.bitwiseXOR(F.lit(n)))) for n in ORDERS]
+        return F.struct(F.size(F.array_distinct(all_)).alias("size"), F.array(*lowest).alias("lowest"))
+
+    return F.transform(F.array(hashes), signed)[0]
+
+
+def _buckets(lowest: str) -> Column:
+    """A number for every pair of smallest hashes: two lines meet if they share two of them."""
+    pairs = [(i, j) for i in range(len(ORDERS)) for j in range(i)]
+    return F.array(*[F.xxhash64(F.lit(i), F.col(lowest)[i], F.lit(j), F.col(lowest)[j]) for i, j in pairs])
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -46,28 +58,31 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     a word are never repeated ones. Rows with a NULL id or text have no lines.
     """
     lines = (
-        docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", normalised(F.col("line"))).where("line <> ''")
+        docs.where("doc_id is not null").select("doc_id", F.posexplode(normalised_lines(F.col("text"))).alias("line_no", "line"))
+        .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
     )
-    places = lines.select("doc_id", "line_no", F.xxhash64("line").alias("node"), _buckets(shingle_hashes(F.col("line"))).alias("buckets")).checkpoint()
-    texts = places.groupBy("node").agg(F.count("*").alias("weight"), F.first("buckets").alias("buckets"))
-    meeting = texts.select("node", "weight", F.explode("buckets").alias("bucket")).distinct()
-    shared = meeting.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    candidates = meeting.join(shared, "bucket", "left_semi").checkpoint()
-    wanted = candidates.select("node").distinct()
+    places = lines.select("doc_id", "line_no", "node", _signature(shingle_hashes(F.col("line"))).alias("signature")).checkpoint()
+    texts = places.groupBy("node").agg(F.count("*").alias("weight"), F.first("signature").alias("signature")).select("node", "weight", "signature.*")
+    candidates = meeting(texts.select("node", "weight", "size", F.explode(F.array_distinct(_buckets("lowest"))).alias("bucket")))
     hashes = (
-        lines.select(F.xxhash64("line").alias("node"), "line").join(wanted, "node", "left_semi")
+        lines.select("node", "line").join(candidates.select("node").distinct(), "node", "left_semi")
         .groupBy("node").agg(F.first("line").alias("line"))
-        .select("node", F.array_distinct(shingle_hashes(F.col("line"))).alias("hashes"))
+        .select("node", F.array_distinct(shingle_hashes(F.col("line"))).alias("hashes")).checkpoint()
     )
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        x, y = (hashes.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in "ab")
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        # |a and b| / |a or b| >= similarity, with |a or b| = |a| + |b| - |a and b|
+        alike = (1 + similarity) * both >= similarity * (F.size("of_a") + F.size("of_b"))
+        return pairs.distinct().join(x, "a").join(y, "b").where(alike).select("a", "b")
+
     def near(a: str, b: str) -> Column:
-        x, y = F.col(f"{a}.hashes"), F.col(f"{b}.hashes")
-        alike = (F.size(x) >= similarity * F.size(y)) & (F.size(y) >= similarity * F.size(x))
-        # |x and y| / |x or y| >= s, with |x or y| = |x| + |y| - |x and y|
-        return alike & ((1 + similarity) * F.size(F.array_intersect(x, y)) >= similarity * (F.size(x) + F.size(y)))
+        # Sets of more different sizes can't be alike.
+        x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
+        return (x >= similarity * y) & (y >= similarity * x)
 
-    linked = linked_components(candidates.join(hashes, "node"), near)
+    linked = linked_components(candidates, near, confirmed)
     placed = places.select("doc_id", "line_no", "node").join(linked, "node", "left")
     grouped = placed.select("doc_id", "line_no", F.coalesce("component", "node").alias("component"))
     firsts = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), F.count("*").alias("n")).where("n > 1")

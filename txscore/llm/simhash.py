@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txscore.llm.components import linked_components
+from txscore.llm.components import linked_components, meeting
 
 SEED = 42
 PIVOTS = 16
@@ -82,7 +82,7 @@ def near_duplicate_groups(
     """
     marked = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
     texts = marked.groupBy("bits").agg(F.min("doc_id").alias("node"), F.count("*").alias("weight")).where("node is not null")
-    linked = linked_components(_in_buckets(texts, max_bits), _within(max_bits))
+    linked = linked_components(meeting(_in_buckets(texts, max_bits)), _within(max_bits))
     groups = texts.join(linked, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return marked.join(groups, "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
