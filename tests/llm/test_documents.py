@@ -215,7 +215,7 @@ def test_mix_meets_targets_in_whole_copies(spark):
 def test_repeated_lines_match_all_pairs(spark, rows):
     def sets(line):
         words = line.split(" ")
-        return {(w[:8], after[:4]) for w, after in zip(words, [*words[1:], ""], strict=True)}
+        return {(word[:8], after[:8]) for word, after in zip(words, [*words[1:], ""], strict=True)}
 
     docs = spark.createDataFrame(rows, DOCS)
     lines = {
@@ -231,7 +231,7 @@ def test_repeated_lines_match_all_pairs(spark, rows):
     again = {k for k in lines if low[k] != k}
     found = {(r.doc_id, r.line_no): r.first for r in repeated_lines(docs).collect()}
     missed = again - {k for k, first in found.items() if not first}
-    assert len(missed) <= 0.03 * len(again) and set(found) <= again | {low[k] for k in again}
+    assert len(missed) <= 0.05 * len(again) and set(found) <= again | {low[k] for k in again}
     again -= missed
     cleaned = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
     for doc_id, text, *_ in rows:

@@ -67,6 +67,7 @@ def _with_centres(stars: DataFrame) -> DataFrame:
 
 def meeting(members: DataFrame) -> DataFrame:
     """The rows of ``members`` that share their ``bucket`` with another ``node``."""
+    members = members.repartition("bucket")  # one shuffle serves both uses
     shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
     return members.join(shared, "bucket", "left_semi").checkpoint()
 

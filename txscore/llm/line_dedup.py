@@ -26,10 +26,10 @@ def normalised_lines(text: Column) -> Column:
 
 
 def shingle_hashes(line: Column) -> Column:
-    """Hashes of the shingles of ``line``: up to 8 characters from each word's start, and up to 4 of the next word."""
+    """Hashes of the shingles of ``line``: from each word's start, up to 8 characters of it and 8 of the next word."""
 
     def shingles(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.hash(F.substring(word, 1, 8), F.substring(F.get(words, i + 1), 1, 4)))
+        return F.transform(words, lambda word, i: F.hash(F.substring(word, 1, 8), F.substring(F.get(words, i + 1), 1, 8)))
 
     return F.transform(F.array(F.split(line, " ")), shingles)[0]
 
@@ -37,9 +37,11 @@ def shingle_hashes(line: Column) -> Column:
 def _signature(hashes: Column) -> Column:
     """``size``, the number of different hashes, and ``lowest``, the smallest under each order."""
 
+    def lowest(all_: Column, order: int) -> Column:
+        return F.array_min(F.transform(all_, lambda h: h.bitwiseXOR(F.lit(order))))
+
     def signed(all_: Column) -> Column:
-        lowest = [F.array_min(F.transform(all_, lambda h, n=n: h.bitwiseXOR(F.lit(n)))) for n in ORDERS]
-        return F.struct(F.size(F.array_distinct(all_)).alias("size"), F.array(*lowest).alias("lowest"))
+        return F.struct(F.size(F.array_distinct(all_)).alias("size"), F.array(*[lowest(all_, n) for n in ORDERS]).alias("lowest"))
 
     return F.transform(F.array(hashes), signed)[0]
 
