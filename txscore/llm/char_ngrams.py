@@ -24,7 +24,7 @@ ORDER = 4
 START, OTHER, FIRST = 0, 1, 2
 # Leaves some probability to unseen n-grams where the counts of small texts suggest none.
 LEAST_CUT = 0.05
-_CHARS_AT_ONCE = 1 << 22
+_CHARS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from txscore.llm.components import linked_components, meeting
 
 SIMILARITY = 0.8
+FILTER_BITS = 1 << 24
 # Orders of the hashes: each ranks them by their distance (exclusive or) to one number.
 ORDERS = (0x2545F491, 0x1B873593, 0x4CC9E2D5, 0x7FEB352D)
 
@@ -35,21 +36,35 @@ def shingle_hashes(line: Column) -> Column:
 
 
 def _signature(hashes: Column) -> Column:
-    """``size``, the number of different hashes, and ``lowest``, the smallest under each order."""
+    """``size``, the number of different hashes, and the smallest under each order."""
 
     def lowest(all_: Column, order: int) -> Column:
         return F.array_min(F.transform(all_, lambda h: h.bitwiseXOR(F.lit(order))))
 
     def signed(all_: Column) -> Column:
-        return F.struct(F.size(F.array_distinct(all_)).alias("size"), F.array(*[lowest(all_, n) for n in ORDERS]).alias("lowest"))
+        return F.struct(F.size(F.array_distinct(all_)).alias("size"), *[lowest(all_, n).alias(f"low_{i}") for i, n in enumerate(ORDERS)])
 
     return F.transform(F.array(hashes), signed)[0]
 
 
-def _buckets(lowest: str) -> Column:
+def _buckets() -> Column:
     """A number for every pair of smallest hashes: two lines meet if they share two of them."""
     pairs = [(i, j) for i in range(len(ORDERS)) for j in range(i)]
-    return F.array(*[F.xxhash64(F.lit(i), F.col(lowest)[i], F.lit(j), F.col(lowest)[j]) for i, j in pairs])
+    return F.array(*[F.xxhash64(F.lit(i), f"low_{i}", F.lit(j), f"low_{j}") for i, j in pairs])
+
+
+def _among(nodes: DataFrame) -> Column:
+    """True for each ``node`` of ``nodes`` and few others: a bitmap of ``FILTER_BITS``, whatever their number.
+
+    It spares most other rows a shuffle while the nodes are few, and passes all
+    of them once it is full.
+    """
+    at = F.pmod("node", F.lit(FILTER_BITS))
+    words = nodes.groupBy(F.floor(at / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {FILTER_BITS}) % 64 as int))")).alias("bits"))
+    dense = nodes.sparkSession.range(FILTER_BITS // 64).withColumnRenamed("id", "word").join(words, "word", "left")
+    ordered = dense.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("w"))
+    bitmap = ordered.select(F.transform("w", lambda w: w["bits"])).scalar()
+    return F.getbit(F.get(bitmap, F.floor(at / 64).cast("int")), (at % 64).cast("int")) == 1
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -63,11 +78,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         docs.where("doc_id is not null").select("doc_id", F.posexplode(normalised_lines(F.col("text"))).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
     )
-    places = lines.select("doc_id", "line_no", "node", _signature(shingle_hashes(F.col("line"))).alias("signature")).checkpoint()
-    texts = places.groupBy("node").agg(F.count("*").alias("weight"), F.first("signature").alias("signature")).select("node", "weight", "signature.*")
-    candidates = meeting(texts.select("node", "weight", "size", F.explode(F.array_distinct(_buckets("lowest"))).alias("bucket")))
+    places = lines.select("doc_id", "line_no", "node", _signature(shingle_hashes(F.col("line"))).alias("s")).select("doc_id", "line_no", "node", "s.*").checkpoint()
+    texts = places.groupBy("node").agg(F.count("*").alias("weight"), *[F.first(c).alias(c) for c in places.columns[3:]])
+    candidates = meeting(texts.select("node", "weight", "size", F.explode(F.array_distinct(_buckets())).alias("bucket")))
+    wanted = candidates.select("node").distinct()
     hashes = (
-        lines.select("node", "line").join(candidates.select("node").distinct(), "node", "left_semi")
+        lines.select("node", "line").where(_among(wanted)).join(wanted, "node", "left_semi")
         .groupBy("node").agg(F.first("line").alias("line"))
         .select("node", F.array_distinct(shingle_hashes(F.col("line"))).alias("hashes")).checkpoint()
     )
@@ -85,9 +101,12 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         return (x >= similarity * y) & (y >= similarity * x)
 
     linked = linked_components(candidates, near, confirmed)
-    placed = places.select("doc_id", "line_no", "node").join(linked, "node", "left")
-    grouped = placed.select("doc_id", "line_no", F.coalesce("component", "node").alias("component"))
-    firsts = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), F.count("*").alias("n")).where("n > 1")
+    repeated = texts.select("node", "weight").join(linked, "node", "left").where("weight > 1 or component is not null")
+    grouped = (
+        places.select("doc_id", "line_no", "node").join(repeated.select("node", F.coalesce("component", "node").alias("component")), "node")
+        .drop("node").checkpoint()
+    )
+    firsts = grouped.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("keep"), F.count("*").alias("n"))
     return grouped.join(firsts, "component").select(
         "doc_id", "line_no", "component", (F.struct("doc_id", "line_no") == F.col("keep")).alias("first")
     )
@@ -101,9 +120,11 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     Rows with the same id are taken as one document: they lose the same lines.
     """
     gone = repeated_lines(docs, similarity).where("not first").groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(gone, "doc_id", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
-    cleaned = rows.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+    rows = docs.select(F.struct("*").alias("row")).alias("d").join(gone, F.col("row.doc_id") == gone["doc_id"], "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    cleaned = rows.select("row", "gone", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text"))
     left = cleaned.where(F.col("gone").isNull() | F.col("text").rlike(r"\S"))
-    new = {"text": F.col("text"), "n_chars": F.when(F.col("gone").isNull(), F.col("row")["n_chars"]).otherwise(F.char_length("text")) if "n_chars" in docs.columns else None}
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(F.col("gone").isNull(), F.col("row.n_chars")).otherwise(F.char_length("text"))
     return left.select(*[(new[c] if c in new else F.col("row")[c]).alias(c) for c in docs.columns])

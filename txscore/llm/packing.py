@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 500_000
 # Byte-level vocabularies write a printable Latin-1 byte as itself and the others, in order, as U+0100 onwards.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_START = "▁"
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 500_000
 _counters: dict[str, UnigramCounter] = {}
 
 
