@@ -215,7 +215,7 @@ def test_mix_meets_targets_in_whole_copies(spark):
 def test_repeated_lines_match_all_pairs(spark, rows):
     def sets(line):
         words = line.split(" ")
-        return {(word[:8], after[:8]) for word, after in zip(words, [*words[1:], ""], strict=True)}
+        return {(w[:8], x[:8], y[:4]) for w, x, y in zip(words, [*words[1:], ""], [*words[2:], "", ""], strict=False)}
 
     docs = spark.createDataFrame(rows, DOCS)
     lines = {

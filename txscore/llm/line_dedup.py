@@ -27,10 +27,13 @@ def normalised_lines(text: Column) -> Column:
 
 
 def shingle_hashes(line: Column) -> Column:
-    """Hashes of the shingles of ``line``: from each word's start, up to 8 characters of it and 8 of the next word."""
+    """Hashes of the shingles of ``line``: from each word's start, up to 8 characters of it and the next word, and 4 of the third.
+
+    Shorter ones are so common that unrelated lines of a large corpus would meet.
+    """
 
     def shingles(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.hash(F.substring(word, 1, 8), F.substring(F.get(words, i + 1), 1, 8)))
+        return F.transform(words, lambda word, i: F.hash(F.substring(word, 1, 8), F.substring(F.get(words, i + 1), 1, 8), F.substring(F.get(words, i + 2), 1, 4)))
 
     return F.transform(F.array(F.split(line, " ")), shingles)[0]
 
