@@ -86,7 +86,10 @@ def parse_value(value: bytes | None):
     """(error, tx): tx is the parsed transaction dict when error is None."""
     if value is None:
         return "no_value", None
-    ok, v = strict_json(value.decode("utf-8", errors="replace"))
+    try:
+        ok, v = strict_json(value.decode("utf-8"))
+    except UnicodeDecodeError:
+        return "invalid_json", None
     if not ok:
         return "invalid_json", None
     if not isinstance(v, dict):

@@ -84,15 +84,17 @@ def test_later_record_wins_and_alerts_follow_it(spark):
 
     def write(batch):
         keyed.upsert(batch, scored_path, columns=SCORED_COLUMNS, version=_version())
-        keyed.upsert(batch, alerts_path, columns=SCORED_COLUMNS, version=_version(),
-                     keep=F.col("anomaly_score") > 50.0)
+        keyed.upsert_current(batch, scored_path, alerts_path, columns=SCORED_COLUMNS, keep=F.col("anomaly_score") > 50.0)
 
     write(_rows(spark, [("a", 1, 60.0, 1, 1), ("b", 1, 70.0, 1, 2), ("c", 2, 80.0, 1, 3)]))
     write(_rows(spark, [("a", 1, 40.0, 2, 4), ("b", 1, 10.0, 0, 5), ("c", 2, 20.0, 5, 6), ("a", 1, 45.0, 3, 7)]))
     write(_rows(spark, [("a", 1, 40.0, 2, 4)]))
+    # An alert that arrives after a newer low score, and one that is replayed.
+    write(_rows(spark, [("d", 1, 10.0, 9, 9)]))
+    write(_rows(spark, [("d", 1, 60.0, 1, 8), ("c", 2, 80.0, 1, 3)]))
     scored = {(r["cluster"], r["hash"]): r["anomaly_score"] for r in keyed.final_rows(spark, scored_path, SCORED_COLUMNS).collect()}
     alerts = {(r["cluster"], r["hash"]): r["anomaly_score"] for r in keyed.final_rows(spark, alerts_path, SCORED_COLUMNS).collect()}
-    assert scored == {(1, "a"): 45.0, (1, "b"): 70.0, (2, "c"): 20.0}
+    assert scored == {(1, "a"): 45.0, (1, "b"): 70.0, (2, "c"): 20.0, (1, "d"): 10.0}
     assert alerts == {k: v for k, v in scored.items() if v > 50.0}
 
 

@@ -41,8 +41,10 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 # Parquet bloom filters on the record key let point lookups by hash skip
@@ -91,9 +93,9 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
     latest = latest.persist()
     try:
         # Stored keys that the batch also holds: the stored side is scanned for
-        # keys and versions only and filtered by the batch's keys, which are
+        # keys and versions only and filtered by the batch's keys. These are
         # broadcast when small (then dynamic partition pruning also skips the
-        # partitions the batch does not touch); it is never shuffled whole.
+        # partitions the batch does not touch); otherwise both sides are shuffled.
         current = (
             stored.select(*key, F.col(VERSION).alias(_STORED))
             .join(latest.select(*key), key, "left_semi")
@@ -140,6 +142,20 @@ def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Colu
         latest.unpersist()
 
 
+def upsert_current(batch: DataFrame, source_path: str, path: str, *, columns: Sequence[str], keep: Column,
+                   key: Sequence[str] = ("cluster", "hash")) -> None:
+    """Bring the table at ``path`` up to date with the table at ``source_path``, for the keys of ``batch``.
+
+    Rows are taken from the source table after ``batch`` was upserted into it,
+    so a late or replayed record never brings back a row that a newer one has
+    replaced, whichever of the two meets ``keep``.
+    """
+    stored = read_keyed(batch.sparkSession, source_path)
+    if stored is not None:
+        current = stored.join(batch.select(*key).distinct(), list(key), "left_semi")
+        upsert(current, path, columns=columns, version=F.col(VERSION), key=key, keep=keep)
+
+
 def final_rows(spark: SparkSession, path: str, columns: Sequence[str], empty_schema: str | None = None) -> DataFrame:
     """The stored data columns of a keyed table, without its version column.
 

@@ -46,6 +46,7 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     strict = J.strict_value(F.col("_text"))
     error = (
         F.when(F.col(value).isNull(), F.lit(NO_VALUE))
+        .when(~F.is_valid_utf8(F.col(value).cast("string")), F.lit(INVALID_JSON))
         .when((F.col("_text") == "") | F.col("_tx").isNull(), F.lit(INVALID_JSON))
         .when(~J.single_value(F.col("_text")), F.lit(INVALID_JSON))
         .when(F.col(f"_tx.{_CORRUPT}").isNull(), F.lit(None).cast("string"))

@@ -96,9 +96,10 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float]) -> DataFrame
     """Alerts and distinct alerting hashes at each threshold.
 
     Rows are first reduced per hash to one count per threshold (partially, on
-    the map side), then summed, so no distinct set is ever held in memory.
+    the map side), then summed; rows below every threshold are dropped first, so no distinct set is ever held in memory.
     """
-    per_hash = scored.groupBy("hash").agg(*[
+    alerting = scored.where(F.col("anomaly_score") > F.lit(float(min(thresholds))))
+    per_hash = alerting.groupBy("hash").agg(*[
         F.count(F.when(F.col("anomaly_score") > F.lit(float(t)), 1)).alias(f"_n{i}")
         for i, t in enumerate(thresholds)
     ])

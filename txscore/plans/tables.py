@@ -81,23 +81,22 @@ def _version(cols) -> F.Column:
 
 
 def write_result_tables(spark: SparkSession, tables_dir: str, out_dir: str, model_id: int = DEFAULT_MODEL,
-                        alerts: bool = True, scored_table: bool = True) -> tuple[str, str, float]:
-    """Upsert the scored rows and/or the alerts of the topic into tables under ``out_dir``.
+                        alerts: bool = True) -> tuple[str, str, float]:
+    """Upsert the scored rows of the topic, and the alerts among them, into tables under ``out_dir``.
 
-    Both tables come from one scoring of the records, kept for the length of
-    the two writes.
+    The alerts are taken from the scored table's current rows. Both tables come
+    from one scoring of the records, kept for the length of the two writes.
     """
     model = load_model(spark, tables_dir, model_id)
     scored = scoring.score(scorable(spark, tables_dir, ("timestamp",)), model)
-    if alerts and scored_table:
+    if alerts:
         scored = scored.persist()
     scored_path, alerts_path = f"{out_dir}/{SCORED_TABLE}", f"{out_dir}/{ALERTS_TABLE}"
     try:
-        if scored_table:
-            keyed.upsert(scored, scored_path, columns=SCORED_COLUMNS, version=_version(RECORD_VERSION))
+        keyed.upsert(scored, scored_path, columns=SCORED_COLUMNS, version=_version(RECORD_VERSION))
         if alerts:
-            keyed.upsert(scored, alerts_path, columns=SCORED_COLUMNS, version=_version(RECORD_VERSION),
-                         keep=F.col("anomaly_score") > F.lit(model.threshold))
+            keyed.upsert_current(scored, scored_path, alerts_path, columns=SCORED_COLUMNS,
+                                 keep=F.col("anomaly_score") > F.lit(model.threshold))
     finally:
         scored.unpersist()
     return scored_path, alerts_path, model.threshold
@@ -117,7 +116,7 @@ def keyed_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 def alerts_keyed_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alerts table after upserting every scored topic record above the threshold."""
     out = out_dir or run_dir(spark, "alerts_keyed_write")
-    _, alerts_path, _ = write_result_tables(spark, tables_dir, out, scored_table=False)
+    _, alerts_path, _ = write_result_tables(spark, tables_dir, out)
     return _read_scored(spark, alerts_path)
 
 

@@ -32,6 +32,7 @@ def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str
         ).withColumn("batch_id", F.lit(int(epoch)))
         (
             forwards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .partitionBy("batch_id").json(topic_path)
         )
         if listener:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txscore.operators.catalog import discover_partitions, register_table
 from txscore.operators.features import record_status
-from txscore.operators.keyed import read_keyed, upsert
+from txscore.operators.keyed import read_keyed, upsert, upsert_current
 from txscore.operators.model import ScoringModel
 from txscore.operators.scoring import score
 from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_DDL, SCORED_TABLE
@@ -60,15 +60,18 @@ def score_batch(batch: DataFrame, epoch: int, model: ScoringModel, targets: Scor
     """Score one batch of topic records and write both tables and the quarantine."""
     spark = batch.sparkSession
     keep = list(dict.fromkeys([*keys, *version_cols]))
-    status = record_status(batch, tuple(keep + ["value"])).persist()
+    # Raw text is kept for the records to quarantine only.
+    status = record_status(batch, tuple(keep + ["value"])).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+    scored = None
     try:
-        scored = score(status.where(F.col("reason").isNull()), model, keep=[*keep, *SCORED_COLUMNS[:-2]])
+        scored = score(status.where(F.col("reason").isNull()), model, keep=[*keep, *SCORED_COLUMNS[:-2]]).persist()
         version = F.struct(*[F.col(c) for c in version_cols])
         upsert(scored, targets.scored_path, columns=SCORED_COLUMNS, version=version)
         if listener:
             listener("scored", epoch)
-        upsert(scored, targets.alerts_path, columns=SCORED_COLUMNS, version=version,
-               keep=F.col("anomaly_score") > F.lit(float(threshold)))
+        upsert_current(scored, targets.scored_path, targets.alerts_path, columns=SCORED_COLUMNS,
+                       keep=F.col("anomaly_score") > F.lit(float(threshold)))
         if listener:
             listener("alerts", epoch)
         if targets.quarantine_path is not None:
@@ -86,6 +89,8 @@ def score_batch(batch: DataFrame, epoch: int, model: ScoringModel, targets: Scor
         publish(spark, targets.scored_table, targets.scored_path, targets.database, registered)
         publish(spark, targets.alerts_table, targets.alerts_path, targets.database, registered)
     finally:
+        if scored is not None:
+            scored.unpersist()
         status.unpersist()
 
 
