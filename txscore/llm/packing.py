@@ -24,12 +24,11 @@ _MEMO_WORDS = 500_000
 # Byte-level vocabularies write a printable Latin-1 byte as itself and the others, in order, as U+0100 onwards.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
-_memos: dict[str, dict[bytes, bytes]] = {}
 ROWS_PER_SHARD = 1_000_000
 
 
 class _WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) by word, kept while a Python worker lives.
+    """Token ids (little-endian unsigned 32-bit) by word, for the length of a task.
 
     The tokenizer's rules never reach across ASCII white space, so a text's ids
     are those of its words in order. They also ignore case and split letters
@@ -54,17 +53,12 @@ class _WordIds(dict):
             ids = np.array([t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))], dtype="<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(self) >= _MEMO_WORDS:
+            self.clear()
         self[word] = ids
         return ids
 
 
-def _word_ids(tokenizer_path: str) -> _WordIds:
-    found = _memos.get(tokenizer_path)
-    if found is None or len(found) > _MEMO_WORDS:
-        found = _memos[tokenizer_path] = _WordIds(tokenizer_path)
-    return found
-
-
 def token_pieces(
     docs: DataFrame, tokenizer_path: str, sequence_length: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -79,8 +73,8 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _WordIds(tokenizer_path)
         for batch in batches:
-            words = _word_ids(tokenizer_path)
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = b"".join(map(words.__getitem__, (text.as_py() or b"").split())) + end

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 WORD_START = "▁"
 _MEMO_WORDS = 500_000
-_counters: dict[str, UnigramCounter] = {}
 
 
 class UnigramCounter:
@@ -81,13 +80,13 @@ def token_counts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = UnigramCounter.from_file(model_path)
         for batch in batches:
-            counter = _counters.get(model_path)
-            if counter is None or len(counter.counts) > _MEMO_WORDS:
-                counter = _counters[model_path] = UnigramCounter.from_file(model_path)
             n_words, n_tokens = [], []
             for text in batch.column(1):
                 words = (text.as_py() or b"").decode("utf-8", "replace").split()
+                if len(counter.counts) > _MEMO_WORDS:
+                    counter.counts.clear()
                 counter.learn(words)
                 n_words.append(len(words))
                 n_tokens.append(counter.total(words))
