@@ -1,13 +1,15 @@
 """Keyed upserts, catalog registration and SQL over the result tables."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import oracle
 from tests.compare import as_dicts, assert_same_rows
-from txscore.operators import keyed
+from txscore.operators import keyed, result_tables
+from txscore.operators.result_tables import ResultTables
 from txscore.plans import tables
 from txscore.schemas import SCORED_COLUMNS
 from txscore.session import run_dir
@@ -54,15 +56,18 @@ def _version():
 def test_batches_in_any_order_and_replays(spark, data_root):
     folder = f"{data_root}/odd"
     scored = tables.scored_records(spark, folder).persist()
-    path = f"{run_dir(spark, 'test_batches')}/t"
+    results = ResultTables(spark, run_dir(spark, "test_batches"))
     batches = [scored.where(F.col("offset") % 4 == i) for i in range(4)]
     order = [3, 0, 2, 1, 0, 3]
     random.Random(7).shuffle(order)
-    for i in order:
-        keyed.upsert(batches[i], path, columns=SCORED_COLUMNS, version=_version())
-    keyed.upsert(scored.limit(0), path, columns=SCORED_COLUMNS, version=_version())
-    keyed.upsert(scored.withColumn("hash", F.lit(None).cast("string")), path, columns=SCORED_COLUMNS, version=_version())
-    got = as_dicts(keyed.final_rows(spark, path, SCORED_COLUMNS))
+    for number, i in enumerate(order):
+        results.append(batches[i], _version(), number)
+        if number % 2:
+            results.merge(through=number)
+    results.append(scored.limit(0), _version(), 6)
+    results.append(scored.withColumn("hash", F.lit(None).cast("string")), _version(), 7)
+    results.merge(through=7)
+    got = as_dicts(keyed.final_rows(spark, results.scored, SCORED_COLUMNS))
     assert_same_rows(got, expected_table(folder), SCORED_COLUMNS, ["cluster", "hash"])
     scored.unpersist()
 
@@ -79,12 +84,14 @@ def _rows(spark, data):
 
 
 def test_later_record_wins_and_alerts_follow_it(spark):
-    out = run_dir(spark, "test_tombstone")
-    scored_path, alerts_path = f"{out}/s", f"{out}/a"
+    out = run_dir(spark, "test_alerts")
+    results = ResultTables(spark, f"{out}/s", f"{out}/a", threshold=50.0)
+    numbers = iter(range(10))
 
     def write(batch):
-        keyed.upsert(batch, scored_path, columns=SCORED_COLUMNS, version=_version())
-        keyed.upsert_current(batch, scored_path, alerts_path, columns=SCORED_COLUMNS, keep=F.col("anomaly_score") > 50.0)
+        number = next(numbers)
+        results.append(batch, _version(), number)
+        results.merge(through=number)
 
     write(_rows(spark, [("a", 1, 60.0, 1, 1), ("b", 1, 70.0, 1, 2), ("c", 2, 80.0, 1, 3)]))
     write(_rows(spark, [("a", 1, 40.0, 2, 4), ("b", 1, 10.0, 0, 5), ("c", 2, 20.0, 5, 6), ("a", 1, 45.0, 3, 7)]))
@@ -92,12 +99,48 @@ def test_later_record_wins_and_alerts_follow_it(spark):
     # An alert that arrives after a newer low score, and one that is replayed.
     write(_rows(spark, [("d", 1, 10.0, 9, 9)]))
     write(_rows(spark, [("d", 1, 60.0, 1, 8), ("c", 2, 80.0, 1, 3)]))
-    scored = {(r["cluster"], r["hash"]): r["anomaly_score"] for r in keyed.final_rows(spark, scored_path, SCORED_COLUMNS).collect()}
-    alerts = {(r["cluster"], r["hash"]): r["anomaly_score"] for r in keyed.final_rows(spark, alerts_path, SCORED_COLUMNS).collect()}
+    scored = {(r["cluster"], r["hash"]): r["anomaly_score"] for r in keyed.final_rows(spark, results.scored, SCORED_COLUMNS).collect()}
+    alerts = {(r["cluster"], r["hash"]): r["anomaly_score"] for r in keyed.final_rows(spark, results.alerts, SCORED_COLUMNS).collect()}
     assert scored == {(1, "a"): 45.0, (1, "b"): 70.0, (2, "c"): 20.0, (1, "d"): 10.0}
     assert alerts == {k: v for k, v in scored.items() if v > 50.0}
 
 
+def test_a_batch_touches_nothing_stored(spark):
+    out = run_dir(spark, "test_append")
+    results = ResultTables(spark, out)
+
+    def files():
+        return {p: p.stat().st_mtime_ns for p in Path(out).rglob("*.parquet")}
+
+    results.append(_rows(spark, [("a", 1, 1.0, 1, 1), ("b", 1, 2.0, 1, 2)]), _version(), 0)
+    results.merge(through=0)
+    before = files()
+    results.append(_rows(spark, [("a", 1, 1.0, 1, 1), ("b", 1, 3.0, 2, 3)]), _version(), 1)
+    assert before.items() <= files().items()
+
+
+def test_a_stopped_merge_loses_nothing(spark, monkeypatch):
+    out = run_dir(spark, "test_stopped_merge")
+    results = ResultTables(spark, f"{out}/s", f"{out}/a", threshold=50.0)
+    results.append(_rows(spark, [("a", 1, 60.0, 1, 1)]), _version(), 0)
+    results.merge(through=0)
+    results.append(_rows(spark, [("b", 1, 70.0, 1, 2)]), _version(), 1)
+
+    def stop(*_):
+        raise RuntimeError("stopped between the two tables")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(result_tables, "write_partitioned", stop)
+        with pytest.raises(RuntimeError):
+            results.merge(through=1)
+    assert keyed.final_rows(spark, results.scored, ["hash"]).collect() == [("a",)]
+    resumed = ResultTables(spark, f"{out}/s", f"{out}/a", threshold=50.0)
+    for tables_ in (results, resumed):
+        tables_.merge(through=1)
+        for folder in (tables_.scored, tables_.alerts):
+            assert sorted(r[0] for r in keyed.final_rows(spark, folder, ["hash"]).collect()) == ["a", "b"]
+
+
 def test_register_and_discover_partitions(spark, data_root):
     folder = f"{data_root}/sf0.01"
     got = {(r["table_name"], r["cluster"]): r["rows"] for r in tables.register_tables(spark, folder).collect()}
@@ -113,9 +156,9 @@ def test_register_and_discover_partitions(spark, data_root):
 def test_partition_written_after_registration_appears(spark):
     from txscore.operators.catalog import discover_partitions, register_table
     path = f"{run_dir(spark, 'test_register')}/t"
-    keyed.upsert(_rows(spark, [("a", 1, 1.0, 1, 1)]), path, columns=SCORED_COLUMNS, version=_version())
+    _rows(spark, [("a", 1, 1.0, 1, 1)]).write.partitionBy("cluster").parquet(path)
     register_table(spark, "late_partitions", path)
-    keyed.upsert(_rows(spark, [("b", 3, 1.0, 1, 2)]), path, columns=SCORED_COLUMNS, version=_version())
+    _rows(spark, [("b", 3, 1.0, 1, 2)]).write.mode("append").partitionBy("cluster").parquet(path)
     discover_partitions(spark, "late_partitions")
     assert sorted(r[0] for r in spark.sql("SELECT DISTINCT cluster FROM late_partitions").collect()) == [1, 3]
 
@@ -169,13 +212,13 @@ def test_history_backfill(spark, data_root, name):
 
 def test_rescore_new_model_leaves_old_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    old_out = run_dir(spark, "test_old")
-    old = tables.keyed_write(spark, folder, out_dir=old_out)
-    before = sorted(map(tuple, old.collect()))
-    got = as_dicts(tables.rescore_new_model(spark, folder))
+    out = run_dir(spark, "test_old")
+    old = tables.write_result_tables(spark, folder, out).scored
+    before = sorted(map(tuple, keyed.final_rows(spark, old, SCORED_COLUMNS).collect()))
+    got = as_dicts(tables.rescore_new_model(spark, folder, out_dir=out))
     assert {g["model_id"] for g in got} == {102}
     assert_same_rows(got, expected_table(folder, 102), SCORED_COLUMNS, ["cluster", "hash"])
-    assert sorted(map(tuple, keyed.final_rows(spark, f"{old_out}/block_tx_stream", SCORED_COLUMNS).collect())) == before
+    assert sorted(map(tuple, keyed.final_rows(spark, old, SCORED_COLUMNS).collect())) == before
 
 
 def test_register_never_replaces_a_managed_table(spark):
@@ -183,7 +226,7 @@ def test_register_never_replaces_a_managed_table(spark):
 
     spark.sql("CREATE TABLE IF NOT EXISTS managed_scores (hash STRING, cluster INT) USING parquet")
     path = f"{run_dir(spark, 'test_managed')}/t"
-    keyed.upsert(_rows(spark, [("a", 1, 1.0, 1, 1)]), path, columns=SCORED_COLUMNS, version=_version())
+    _rows(spark, [("a", 1, 1.0, 1, 1)]).write.partitionBy("cluster").parquet(path)
     with pytest.raises(ValueError):
         register_table(spark, "managed_scores", path)
     assert spark.catalog.getTable("default.managed_scores").tableType == "MANAGED"

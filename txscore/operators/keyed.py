@@ -1,44 +1,36 @@
-"""Idempotent keyed upserts into a Parquet table partitioned by cluster.
-
-Each stored row carries ``_version``, the ordering value of the record it came
-from (for topic records: timestamp, partition, offset). For every key the row
-with the greatest version wins, whichever batch carried it, so batches may
-arrive in any order and any batch may be replayed.
-
-A batch is written in three steps:
-
-1. Reduce it to one row per key (map-side partial aggregation, so a hot key
-   does not land whole in one task), dropping rows with a NULL key.
-2. Look up the stored versions of those keys with a semi-join on the batch's
-   keys, reading only key and version columns.
-3. Append rows whose key is new. Rows whose version is not newer than the
-   stored one change nothing; this is the usual case for a replay. Only when
-   a stored row must be replaced (or removed, for rows the batch marks as not
-   kept) are its partitions rewritten, from a copy staged in the shared
-   folder, with dynamic partition overwrite.
-
-Limits: one writer per table; a crash in the middle of a partition rewrite can
-lose that partition; every batch scans the keys of the partitions it touches.
-Deployments that need more should write to a transactional table format.
+"""Tables with one row per key, kept from batches that may come late, twice or in any order.
+
+Each batch is appended to a log, every row with ``_version``, the ordering value
+of the record it came from (for topic records: timestamp, partition, offset).
+That neither reads nor changes what is stored, so a batch costs its own size and
+a stop at any point loses nothing; a batch that is written again adds rows that
+the next merge drops.
+
+A merge reduces the log to the row with the greatest version of each key and
+writes it to a new folder, partitioned by cluster. Readers move to that folder
+when it is complete; a merge that stopped half way leaves an unused folder.
+Later merges read the last merged folder and the batches since then.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
-
-from txscore.session import run_dir
 
 VERSION = "_version"
-_KEEP = "_keep"
-_STORED = "_stored_version"
+BATCH = "batch_id"
+KEY = ("cluster", "hash")
+
+# Parquet bloom filters on the record key let point lookups by hash skip
+# row groups that cannot hold it.
+_WRITE_OPTIONS = {"parquet.bloom.filter.enabled#hash": "true"}
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or None when nothing was written yet."""
+    """The stored rows at ``path``, or None when nothing was written yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -47,117 +39,46 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-# Parquet bloom filters on the record key let point lookups by hash skip
-# row groups that cannot hold it.
-_WRITE_OPTIONS = {"parquet.bloom.filter.enabled#hash": "true"}
+def append_batch(batch: DataFrame, log_path: str, *, columns: Sequence[str], version: Column,
+                 key: Sequence[str] = KEY, batch_id: int = 0) -> None:
+    """Append the rows of ``batch`` to the log at ``log_path``, without those that have a NULL in their key.
+
+    ``columns`` are the stored data columns (they include ``key``); ``version``
+    orders the rows of one key, greatest winning. ``batch_id`` never falls from
+    one batch to the next.
+    """
+    rows = batch.dropna(subset=list(key)).select(*columns, version.alias(VERSION))
+    rows.write.mode("append").parquet(f"{log_path}/{BATCH}={int(batch_id)}")
 
 
-def _write_append(rows: DataFrame, path: str, columns: Sequence[str], partition_by: str) -> None:
-    (
-        rows.select(*columns, VERSION)
-        .hint("rebalance", partition_by)
-        .write.mode("append")
-        .options(**_WRITE_OPTIONS)
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+def write_partitioned(rows: DataFrame, folder: str, partition_by: str = "cluster") -> None:
+    """Write ``rows`` to a new folder, in files of even size whatever a partition holds."""
+    rows.hint("rebalance", partition_by).write.options(**_WRITE_OPTIONS).partitionBy(partition_by).parquet(folder)
 
 
-def upsert(batch: DataFrame, path: str, *, columns: Sequence[str], version: Column,
-           key: Sequence[str] = ("cluster", "hash"), partition_by: str = "cluster",
-           keep: Column | None = None) -> None:
-    """Upsert ``batch`` into the table at ``path``.
+def merge(spark: SparkSession, log_path: str, folder: str, *, columns: Sequence[str], key: Sequence[str] = KEY,
+          merged: str | None = None, through: int | None = None) -> None:
+    """Write the newest row of each key to ``folder``, a new one.
 
-    ``columns`` are the stored data columns (they include ``key``);
-    ``version`` orders records of one key, greatest winning; rows where
-    ``keep`` is false still take part in that order but are not stored, and
-    remove an older stored row of their key. An empty batch changes nothing.
+    With ``merged``, the folder of an earlier merge that took the batches up to
+    ``through``, only later batches are read from the log. Nothing is written
+    while the log is empty.
     """
-    spark = batch.sparkSession
-    key = list(key)
-    not_null = F.lit(True)
-    for k in key:
-        not_null = not_null & F.col(k).isNotNull()
-    staged = batch.where(not_null).select(
-        *columns, version.alias(VERSION), (F.lit(True) if keep is None else F.coalesce(keep, F.lit(False))).alias(_KEEP)
-    )
-    others = [c for c in columns if c not in key]
-    best = F.max(F.struct(F.col(VERSION), F.col(_KEEP), *[F.col(c) for c in others])).alias("_best")
-    if staged.isEmpty():
+    log = read_keyed(spark, log_path)
+    if log is None:
         return
-    latest = staged.groupBy(*key).agg(best).select(*key, "_best.*")
-    stored = read_keyed(spark, path)
-    if stored is None:
-        _write_append(latest.where(F.col(_KEEP)), path, columns, partition_by)
-        return
-    latest = latest.persist()
-    try:
-        # Stored keys that the batch also holds: the stored side is scanned for
-        # keys and versions only and filtered by the batch's keys. These are
-        # broadcast when small (then dynamic partition pruning also skips the
-        # partitions the batch does not touch); otherwise both sides are shuffled.
-        current = (
-            stored.select(*key, F.col(VERSION).alias(_STORED))
-            .join(latest.select(*key), key, "left_semi")
-        )
-        compared = latest.join(current, key, "left").persist()
-        try:
-            inserts = compared.where(F.col(_STORED).isNull() & F.col(_KEEP))
-            changed = compared.where(F.col(_STORED).isNotNull() & (F.col(VERSION) > F.col(_STORED)))
-            rewrite = [r[0] for r in changed.select(partition_by).distinct().collect()]
-            if not rewrite:
-                if not inserts.isEmpty():
-                    _write_append(inserts, path, columns, partition_by)
-                return
-            in_rewrite = F.col(partition_by).isin(rewrite)
-            appended = inserts.where(~in_rewrite)
-            if not appended.isEmpty():
-                _write_append(appended, path, columns, partition_by)
-            kept = stored.where(in_rewrite).join(changed.select(*key), key, "left_anti").select(*columns, VERSION)
-            new_rows = changed.where(F.col(_KEEP)).select(*columns, VERSION)
-            new_keys = inserts.where(in_rewrite).select(*columns, VERSION)
-            # The new partitions are written aside first: the overwrite must not
-            # read the files it replaces.
-            staging = run_dir(spark, "upsert-staging")
-            kept.unionByName(new_rows).unionByName(new_keys).write.parquet(staging)
-            content = spark.read.parquet(staging)
-            (
-                content.hint("rebalance", partition_by)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .options(**_WRITE_OPTIONS)
-                .partitionBy(partition_by)
-                .parquet(path)
-            )
-            # A partition whose every row was removed is not in ``content``;
-            # overwrite it with an empty partition.
-            present = {r[0] for r in content.select(partition_by).distinct().collect()}
-            empty = content.limit(0).drop(partition_by)
-            for value in rewrite:
-                if value not in present:
-                    empty.write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
-        finally:
-            compared.unpersist()
-    finally:
-        latest.unpersist()
-
-
-def upsert_current(batch: DataFrame, source_path: str, path: str, *, columns: Sequence[str], keep: Column,
-                   key: Sequence[str] = ("cluster", "hash")) -> None:
-    """Bring the table at ``path`` up to date with the table at ``source_path``, for the keys of ``batch``.
-
-    Rows are taken from the source table after ``batch`` was upserted into it,
-    so a late or replayed record never brings back a row that a newer one has
-    replaced, whichever of the two meets ``keep``.
-    """
-    stored = read_keyed(batch.sparkSession, source_path)
-    if stored is not None:
-        current = stored.join(batch.select(*key).distinct(), list(key), "left_semi")
-        upsert(current, path, columns=columns, version=F.col(VERSION), key=key, keep=keep)
+    rows = log if through is None else log.where(F.col(BATCH) > F.lit(int(through)))
+    rows = rows.select(*columns, VERSION)
+    before = None if merged is None else read_keyed(spark, merged)
+    if before is not None:
+        rows = rows.unionByName(before.select(*columns, VERSION))
+    others = [c for c in columns if c not in key]
+    newest = rows.groupBy(*key).agg(F.max(F.struct(VERSION, *others)).alias("_newest")).select(*key, "_newest.*")
+    write_partitioned(newest.select(*columns, VERSION), folder)
 
 
 def final_rows(spark: SparkSession, path: str, columns: Sequence[str], empty_schema: str | None = None) -> DataFrame:
-    """The stored data columns of a keyed table, without its version column.
+    """The data columns of a merged table, without its version column.
 
     A table that was never written (every batch was empty) reads as no rows
     of ``empty_schema`` when one is given.

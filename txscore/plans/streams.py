@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore.operators.keyed import final_rows
+from txscore.operators.result_tables import ResultTables
 from txscore.plans.inputs import DEFAULT_MODEL, FEED_TABLE, TOPIC_TABLE, load_model
 from txscore.schemas import SCORED_COLUMNS, SCORED_DDL
 from txscore.session import run_dir
 from txscore.sources.tables import stream_table
 from txscore.sources.topic import read_file_topic
 from txscore.streaming.relay import read_relay_rejects, read_relayed, start_relay
-from txscore.streaming.scorer import ScoringTargets, read_quarantine, start_scoring
+from txscore.streaming.scorer import ScoringTargets, merge_tables, read_quarantine, start_scoring
 from txscore.plans.feed import FEED_REJECTS_SQL, FEED_RELAY_SQL
 from txscore.plans.reference_sql import FEED, live, latest_per_key, nearest, with_ctes
 from txscore.plans.reference_sql import LIVE, SCORED_COLUMNS as _Q_SCORED, VALID
@@ -41,31 +42,32 @@ FEED_TO_TABLES_SQL = with_ctes(
 
 
 def run_scorer(spark: SparkSession, tables_dir: str, out: str, model_id: int = DEFAULT_MODEL,
-               database: str = "default") -> ScoringTargets:
+               database: str = "default") -> ResultTables:
     """Score the topic table as a stream into tables under ``out``; wait for the end."""
     model = load_model(spark, tables_dir, model_id)
     targets = ScoringTargets(f"{out}/block_tx_stream", f"{out}/tx_anomalies", f"{out}/quarantine", database=database)
     records = stream_table(spark, tables_dir, TOPIC_TABLE)
     start_scoring(records, model, targets, f"{out}/checkpoint", trigger=RUN_ALL).awaitTermination()
-    return targets
+    return merge_tables(spark, targets, model.threshold)
 
 
 def stream_scoring(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The scored table left by the streaming scorer."""
-    targets = run_scorer(spark, tables_dir, run_dir(spark, "stream_scoring"), model_id)
-    return final_rows(spark, targets.scored_path, SCORED_COLUMNS, SCORED_DDL)
+    results = run_scorer(spark, tables_dir, run_dir(spark, "stream_scoring"), model_id)
+    return final_rows(spark, results.scored, SCORED_COLUMNS, SCORED_DDL)
 
 
 def stream_alerts(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The alerts table left by the streaming scorer."""
-    targets = run_scorer(spark, tables_dir, run_dir(spark, "stream_alerts"), model_id)
-    return final_rows(spark, targets.alerts_path, SCORED_COLUMNS, SCORED_DDL)
+    results = run_scorer(spark, tables_dir, run_dir(spark, "stream_alerts"), model_id)
+    return final_rows(spark, results.alerts, SCORED_COLUMNS, SCORED_DDL)
 
 
 def stream_rejects(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
     """The quarantine left by the streaming scorer: (partition, offset, reason, value)."""
-    targets = run_scorer(spark, tables_dir, run_dir(spark, "stream_rejects"), model_id)
-    return read_quarantine(spark, targets.quarantine_path).select("partition", "offset", "reason", "value")
+    out = run_dir(spark, "stream_rejects")
+    run_scorer(spark, tables_dir, out, model_id)
+    return read_quarantine(spark, f"{out}/quarantine").select("partition", "offset", "reason", "value")
 
 
 def run_relay(spark: SparkSession, tables_dir: str, out: str) -> tuple[str, str]:
@@ -98,4 +100,4 @@ def feed_to_tables(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT
     records = read_file_topic(spark, topic, streaming=True)
     start_scoring(records, model, targets, f"{out}/score_checkpoint", trigger=RUN_ALL,
                   version_cols=("offset",)).awaitTermination()
-    return final_rows(spark, targets.scored_path, SCORED_COLUMNS, SCORED_DDL)
+    return final_rows(spark, merge_tables(spark, targets, model.threshold).scored, SCORED_COLUMNS, SCORED_DDL)

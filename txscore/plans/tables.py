@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txscore.operators import catalog, features, keyed, reports, scoring
 from txscore.plans.inputs import DEFAULT_MODEL, RETRAINED_MODEL, history, load_model
+from txscore.operators.result_tables import ResultTables
 from txscore.plans.live import scorable
 from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_DDL, SCORED_TABLE
 from txscore.session import run_dir
@@ -81,25 +82,14 @@ def _version(cols) -> F.Column:
 
 
 def write_result_tables(spark: SparkSession, tables_dir: str, out_dir: str, model_id: int = DEFAULT_MODEL,
-                        alerts: bool = True) -> tuple[str, str, float]:
-    """Upsert the scored rows of the topic, and the alerts among them, into tables under ``out_dir``.
-
-    The alerts are taken from the scored table's current rows. Both tables come
-    from one scoring of the records, kept for the length of the two writes.
-    """
+                        alerts: bool = True) -> ResultTables:
+    """The scored rows of the topic, and the alerts among them if wanted, in tables under ``out_dir``."""
     model = load_model(spark, tables_dir, model_id)
     scored = scoring.score(scorable(spark, tables_dir, ("timestamp",)), model)
-    if alerts:
-        scored = scored.persist()
-    scored_path, alerts_path = f"{out_dir}/{SCORED_TABLE}", f"{out_dir}/{ALERTS_TABLE}"
-    try:
-        keyed.upsert(scored, scored_path, columns=SCORED_COLUMNS, version=_version(RECORD_VERSION))
-        if alerts:
-            keyed.upsert_current(scored, scored_path, alerts_path, columns=SCORED_COLUMNS,
-                                 keep=F.col("anomaly_score") > F.lit(model.threshold))
-    finally:
-        scored.unpersist()
-    return scored_path, alerts_path, model.threshold
+    results = ResultTables(spark, f"{out_dir}/{SCORED_TABLE}", f"{out_dir}/{ALERTS_TABLE}" if alerts else None, model.threshold)
+    results.append(scored, _version(RECORD_VERSION))
+    results.merge()
+    return results
 
 
 def _read_scored(spark: SparkSession, path: str) -> DataFrame:
@@ -109,23 +99,20 @@ def _read_scored(spark: SparkSession, path: str) -> DataFrame:
 def keyed_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scored table after upserting every scored topic record (model 101)."""
     out = out_dir or run_dir(spark, "keyed_write")
-    scored_path, _, _ = write_result_tables(spark, tables_dir, out, alerts=False)
-    return _read_scored(spark, scored_path)
+    results = write_result_tables(spark, tables_dir, out, alerts=False)
+    return _read_scored(spark, results.scored)
 
 
 def alerts_keyed_write(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alerts table after upserting every scored topic record above the threshold."""
     out = out_dir or run_dir(spark, "alerts_keyed_write")
-    _, alerts_path, _ = write_result_tables(spark, tables_dir, out)
-    return _read_scored(spark, alerts_path)
+    return _read_scored(spark, write_result_tables(spark, tables_dir, out).alerts)
 
 
 def publish_result_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           database: str = "default") -> None:
     out = out_dir or run_dir(spark, "result_tables")
-    scored_path, alerts_path, _ = write_result_tables(spark, tables_dir, out)
-    catalog.register_table(spark, SCORED_TABLE, scored_path, "cluster", database, SCORED_DDL)
-    catalog.register_table(spark, ALERTS_TABLE, alerts_path, "cluster", database, SCORED_DDL)
+    write_result_tables(spark, tables_dir, out).publish(SCORED_TABLE, ALERTS_TABLE, database)
 
 
 def register_tables(spark: SparkSession, tables_dir: str, database: str = "default") -> DataFrame:
@@ -149,16 +136,16 @@ def table_sql(spark: SparkSession, tables_dir: str, database: str = "default") -
 def cluster_partition_read(spark: SparkSession, tables_dir: str, cluster: int = 4) -> DataFrame:
     """The scored table's rows of one cluster, read from that partition alone."""
     out = run_dir(spark, "cluster_partition_read")
-    scored_path, _, _ = write_result_tables(spark, tables_dir, out, alerts=False)
-    return _read_scored(spark, scored_path).where(F.col("cluster") == F.lit(int(cluster)))
+    results = write_result_tables(spark, tables_dir, out, alerts=False)
+    return _read_scored(spark, results.scored).where(F.col("cluster") == F.lit(int(cluster)))
 
 
 def live_top_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest scores of the scored table."""
     out = run_dir(spark, "live_top_anomalies")
-    scored_path, _, _ = write_result_tables(spark, tables_dir, out, alerts=False)
+    results = write_result_tables(spark, tables_dir, out, alerts=False)
     order = [F.col("anomaly_score").desc(), F.col("hash").asc(), F.col("cluster").asc()]
-    return reports.top_n(_read_scored(spark, scored_path), order, 20, ("hash", "fee", "cluster", "anomaly_score"))
+    return reports.top_n(_read_scored(spark, results.scored), order, 20, ("hash", "fee", "cluster", "anomaly_score"))
 
 
 def history_backfill(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL,
@@ -172,10 +159,11 @@ def history_backfill(spark: SparkSession, tables_dir: str, model_id: int = DEFAU
     scored = scoring.score(valid, model).select(
         *[F.col(c).try_cast(t).alias(c) for c, t in SCORED_TYPES.items()], "block_timestamp",
     )
-    path = f"{out}/{table_name}"
-    keyed.upsert(scored, path, columns=SCORED_COLUMNS, version=_version(HISTORY_VERSION))
-    catalog.register_table(spark, table_name, path, "cluster", database, SCORED_DDL)
-    return _read_scored(spark, path)
+    results = ResultTables(spark, f"{out}/{table_name}")
+    results.append(scored, _version(HISTORY_VERSION))
+    results.merge()
+    results.publish(table_name, database=database)
+    return _read_scored(spark, results.scored)
 
 
 def rescore_new_model(spark: SparkSession, tables_dir: str, model_id: int = RETRAINED_MODEL,
@@ -184,11 +172,9 @@ def rescore_new_model(spark: SparkSession, tables_dir: str, model_id: int = RETR
     out = out_dir or run_dir(spark, "rescore_new_model")
     scored = scored_records(spark, tables_dir, model_id).withColumn("model_id", F.lit(int(model_id)).cast("bigint"))
     name = f"{SCORED_TABLE}_model_{int(model_id)}"
-    path = f"{out}/{name}"
-    columns = ("model_id", *SCORED_COLUMNS)
-    keyed.upsert(scored, path, columns=columns, version=_version(RECORD_VERSION))
-    ddl = f"model_id BIGINT, {SCORED_DDL}"
-    catalog.register_table(spark, name, path, "cluster", database, ddl)
-    return keyed.final_rows(spark, path, columns, ddl)
-
-
+    columns, ddl = ("model_id", *SCORED_COLUMNS), f"model_id BIGINT, {SCORED_DDL}"
+    results = ResultTables(spark, f"{out}/{name}", columns=columns)
+    results.append(scored, _version(RECORD_VERSION))
+    results.merge()
+    results.publish(name, database=database, columns_ddl=ddl)
+    return keyed.final_rows(spark, results.scored, columns, ddl)

@@ -33,3 +33,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<name>.parquet`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def _located(spark: SparkSession, path: str):
+    """``path`` and the file system that holds it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    located, files = _located(spark, path)
+    return files.getFileStatus(located).isDirectory()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling job has written itself."""
+    located, files = _located(spark, folder)
+    files.delete(located, True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txscore.session import table_path
+from txscore.session import is_folder, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,29 +12,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of ``tables_dir`` read as a file stream.
 
     The table may be one Parquet file or a folder of part files. New files
-    are picked up as they land; each micro-batch takes at most
-    ``max_files_per_trigger`` of them.
+    are picked up as they land; a micro-batch takes all of them, or at most
+    ``max_files_per_trigger``.
     """
-    batch = read_table(spark, tables_dir, name)
+    schema = read_table(spark, tables_dir, name).schema
     path = table_path(tables_dir, name)
-    files = batch.inputFiles()
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if any(not f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
-        # The table is a folder of part files: stream the folder.
-        return reader.parquet(path)
+    if is_folder(spark, path):
+        return stream_folder(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     # The table is one file: stream its folder, taking only that file's name.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return stream_folder(spark, tables_dir, schema, max_files_per_trigger=max_files_per_trigger, pathGlobFilter=f"{name}.parquet")
 
 
-def stream_folder(spark: SparkSession, folder: str, schema, *, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, schema, *, fmt: str = "parquet",
+                  max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """Every file of ``folder`` read as a file stream of ``fmt``."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .format(fmt)
-        .load(folder)
-    )
+    if max_files_per_trigger is not None:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return spark.readStream.schema(schema).options(**options).format(fmt).load(folder)

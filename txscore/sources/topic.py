@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.sources.tables import stream_folder
+
 # Layout of one record in a file-backed topic: one JSON object per line.
 FILE_TOPIC_DDL = "partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING"
 
@@ -36,17 +38,13 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, *, streaming: bool
     return reader.load()
 
 
-def read_file_topic(spark: SparkSession, folder: str, *, streaming: bool = True, max_files_per_trigger: int = 1) -> DataFrame:
+def read_file_topic(spark: SparkSession, folder: str, *, streaming: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records of a file-backed topic, with ``value`` as UTF-8 bytes."""
     # Writers may split the folder into batch_id=N sub-folders; declaring
     # the column keeps the stream's schema fixed whether or not they exist yet.
     schema = f"{FILE_TOPIC_DDL}, batch_id BIGINT"
     if streaming:
-        raw = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .json(folder)
-        )
+        raw = stream_folder(spark, folder, schema, fmt="json", max_files_per_trigger=max_files_per_trigger)
     else:
         raw = spark.read.schema(schema).json(folder)
     return raw.select(

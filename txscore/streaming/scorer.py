@@ -1,13 +1,11 @@
 """The streaming scorer: topic records in, scored and alert tables out.
 
-Each micro-batch is parsed and scored once, kept in memory for the length of
-the batch, and written twice from that one scoring: every scorable row is
-upserted into the scored table, and the same rows, marked as kept only when
-their score is above the threshold, into the alerts table. Records that cannot
-be scored go to a quarantine folder with their reason and raw value. The
-offsets of each batch are in the query's checkpoint, and every write is
-idempotent, so a batch that is redone after a stop -- even one that stopped
-between the two table writes -- leaves the tables as one clean run would.
+Each micro-batch is parsed and scored once and appended to the log of scored
+rows; records that cannot be scored go to a quarantine folder with their reason
+and raw value. Every so many batches, and when the caller asks at the end of a
+run, both tables are merged from the log and the catalog is pointed at them.
+The offsets of each batch are in the query's checkpoint, and a batch that is
+redone after a stop leaves the tables as one clean run would.
 """
 
 from __future__ import annotations
@@ -15,14 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txscore.operators.catalog import discover_partitions, register_table
 from txscore.operators.features import record_status
-from txscore.operators.keyed import read_keyed, upsert, upsert_current
+from txscore.operators.keyed import read_keyed
 from txscore.operators.model import ScoringModel
+from txscore.operators.result_tables import ResultTables
 from txscore.operators.scoring import score
 from txscore.schemas import ALERTS_TABLE, SCORED_COLUMNS, SCORED_DDL, SCORED_TABLE
 
@@ -39,81 +37,69 @@ class ScoringTargets:
     database: str = "default"
 
 
-def publish(spark, name: str | None, path: str, database: str, registered: set) -> None:
-    """Register ``path`` as ``name`` on first sight, then rediscover its partitions.
-
-    ``registered`` holds the paths this run has already registered.
-    """
-    if name is None or read_keyed(spark, path) is None:
-        return
-    if path in registered:
-        discover_partitions(spark, name, database)
-        return
-    register_table(spark, name, path, "cluster", database, SCORED_DDL)
-    registered.add(path)
-
-
-def score_batch(batch: DataFrame, epoch: int, model: ScoringModel, targets: ScoringTargets, *,
-                threshold: float, version_cols: Sequence[str], keys: Sequence[str],
-                listener: Callable[[str, int], None] | None = None,
-                registered: set | None = None) -> None:
-    """Score one batch of topic records and write both tables and the quarantine."""
-    spark = batch.sparkSession
+def score_batch(batch: DataFrame, epoch: int, model: ScoringModel, results: ResultTables, quarantine_path: str | None, *,
+                version_cols: Sequence[str], keys: Sequence[str],
+                listener: Callable[[str, int], None] | None = None) -> None:
+    """Score one batch of topic records; write its scored rows and its quarantine."""
     keep = list(dict.fromkeys([*keys, *version_cols]))
     # Raw text is kept for the records to quarantine only.
     status = record_status(batch, tuple(keep + ["value"])).withColumn(
         "value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
-    scored = None
     try:
-        scored = score(status.where(F.col("reason").isNull()), model, keep=[*keep, *SCORED_COLUMNS[:-2]]).persist()
-        version = F.struct(*[F.col(c) for c in version_cols])
-        upsert(scored, targets.scored_path, columns=SCORED_COLUMNS, version=version)
+        scored = score(status.where(F.col("reason").isNull()), model, keep=[*keep, *SCORED_COLUMNS[:-2]])
+        results.append(scored, F.struct(*version_cols), epoch)
         if listener:
             listener("scored", epoch)
-        upsert_current(scored, targets.scored_path, targets.alerts_path, columns=SCORED_COLUMNS,
-                       keep=F.col("anomaly_score") > F.lit(float(threshold)))
-        if listener:
-            listener("alerts", epoch)
-        if targets.quarantine_path is not None:
+        if quarantine_path is not None:
             (
                 status.where(F.col("reason").isNotNull())
                 .select(*keys, "reason", "value", F.lit(int(epoch)).alias("batch_id"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id")
-                .parquet(targets.quarantine_path)
+                .parquet(quarantine_path)
             )
             if listener:
                 listener("quarantine", epoch)
-        registered = set() if registered is None else registered
-        publish(spark, targets.scored_table, targets.scored_path, targets.database, registered)
-        publish(spark, targets.alerts_table, targets.alerts_path, targets.database, registered)
     finally:
-        if scored is not None:
-            scored.unpersist()
         status.unpersist()
 
 
+def merge_tables(spark: SparkSession, targets: ScoringTargets, threshold: float) -> ResultTables:
+    """Merge both tables from all that was scored so far and publish them. No scorer may be running on them."""
+    results = ResultTables(spark, targets.scored_path, targets.alerts_path, threshold)
+    results.merge()
+    results.publish(targets.scored_table, targets.alerts_table, targets.database)
+    return results
+
+
 def start_scoring(records: DataFrame, model: ScoringModel, targets: ScoringTargets, checkpoint: str, *,
                   threshold: float | None = None,
                   version_cols: Sequence[str] = ("timestamp", "partition", "offset"),
                   keys: Sequence[str] = ("partition", "offset"),
+                  merge_every: int = 100,
                   trigger: dict | None = None,
                   listener: Callable[[str, int], None] | None = None,
                   query_name: str | None = None) -> StreamingQuery:
     """Start scoring a stream of topic records; returns the running query.
 
-    ``model`` is loaded once by the caller, before the stream starts.
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: next
-    batch as soon as the last one ends). ``listener(stage, epoch)`` is called
-    after each write of a batch.
+    ``model`` is loaded once by the caller, before the stream starts. The
+    tables are merged and published after every ``merge_every`` batches; after
+    a run that ends, ``merge_tables`` adds the last ones. ``trigger`` is passed
+    to ``DataStreamWriter.trigger`` (default: next batch as soon as the last
+    one ends). ``listener(stage, epoch)`` is called after each write of a batch.
     """
     limit = model.threshold if threshold is None else threshold
-    registered: set = set()
+    results = ResultTables(records.sparkSession, targets.scored_path, targets.alerts_path, limit)
 
     def run(batch: DataFrame, epoch: int) -> None:
-        score_batch(batch, epoch, model, targets, threshold=limit, version_cols=version_cols,
-                    keys=keys, listener=listener, registered=registered)
+        score_batch(batch, epoch, model, results, targets.quarantine_path, version_cols=version_cols,
+                    keys=keys, listener=listener)
+        if (epoch + 1) % merge_every == 0:
+            results.merge(through=epoch)
+            results.publish(targets.scored_table, targets.alerts_table, targets.database)
+            if listener:
+                listener("merged", epoch)
 
     writer = records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("append")
     if query_name:
