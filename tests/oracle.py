@@ -26,13 +26,6 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)
-
-
 def strict_json(text: str | None):
     """(ok, value): ok is False when ``text`` is not exactly one JSON value."""
     if text is None:
@@ -41,7 +34,7 @@ def strict_json(text: str | None):
     if not t:
         return False, None
     try:
-        return True, json.loads(t, parse_constant=_reject_constant, object_pairs_hook=_no_duplicates)
+        return True, json.loads(t, parse_constant=_reject_constant)
     except ValueError:
         return False, None
 

@@ -89,6 +89,8 @@ ODD_LINES = [
     (16, '{"op":"block","x":{"height":1}}', "ignore"),
     (17, '{"op":"utx","x":{"a":NaN}}', "reject"),
     (18, '{"op":"utx","x":{}, "extra": true}', "forward"),
+    (19, '{"op":"utx","x":{"a":1,"a":2}}', "forward"),
+    (20, '{"op":"block","op":"utx","x":1,"x":{"a":"b"}}', "forward"),
 ]
 
 

@@ -173,3 +173,13 @@ def test_text_after_the_value_is_invalid(spark):
     want = {i: oracle.live_record(dict(partition=0, offset=i, timestamp=None, value=v))["reason"] for i, v in enumerate(vals)}
     assert got == want
     assert got[1] == got[2] == got[3] == got[4] == got[5] == got[6] == "invalid_json"
+
+
+def test_repeated_names_and_hashes_like_numbers(spark):
+    from txscore.operators.parse import parse_transactions
+
+    # Made-up records: the last member of a name counts, and only a JSON string is a hash.
+    values = [b'{"hash":"12","size":1,"size":2}', b'{"hash":12,"size":1,"size":2}', b'{"hash":5,"hash":"6"}', b'{"hash":"a\xff"}']
+    records = spark.createDataFrame([(0, i, bytearray(v)) for i, v in enumerate(values)], "partition INT, offset BIGINT, value BINARY")
+    parsed = {r["offset"]: (r["hash"], r["size"]) for r in parse_transactions(records).collect()}
+    assert parsed == {0: ("12", 2), 1: (None, 2), 2: ("6", None)}

@@ -1,21 +1,26 @@
 """JSON checks on text columns.
 
 A message is "one valid JSON value" when, trimmed of JSON white space, it
-parses strictly (double quotes only, no NaN, no leading zeros, no repeated
-keys) and nothing follows the value. ``try_parse_json`` gives the first
+parses strictly (double quotes only, no NaN, no leading zeros) and nothing
+follows the value. Of members with the same name the last one counts. ``try_parse_json`` gives the first
 check, two element counts the second; an object is a valid value whose first
 character is ``{``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The four JSON white-space characters: space, tab, line feed, carriage return.
 JSON_SPACE = " \t\n\r"
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let ``strict_value`` accept objects that name a member twice, as JSON does; Spark offers this as a session setting only."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def trimmed(text: Column) -> Column:
     """``text`` without leading and trailing JSON white space."""
     return F.trim(text, F.lit(JSON_SPACE))
@@ -70,4 +75,4 @@ def member_json(text: Column, parsed: Column, name: str) -> Column:
     """
     as_json = F.to_json(member(parsed, name))
     first = F.substring(as_json, 1, 1)
-    return F.when(first.isin("{", "["), F.get_json_object(text, f"$.{name}")).otherwise(as_json)
+    return F.when(first.isin("{", "["), F.from_json(text, f"`{name}` STRING")[name]).otherwise(as_json)

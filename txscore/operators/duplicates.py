@@ -1,9 +1,7 @@
 """Repeated transactions in history and on the topic.
 
-In history, hashes that repeat are found first from the hash column alone
-(map-side counts), and only rows of those hashes are compared whole, so full
-rows are never shuffled for the many hashes that occur once. On the topic,
-values are compared by digest in one pass.
+Rows and values are compared by digest, in one pass: only a hash and a digest
+per row are shuffled, counted on the map side first.
 """
 
 from __future__ import annotations
@@ -14,10 +12,13 @@ from pyspark.sql import functions as F
 
 def history_duplicate_hashes(history: DataFrame) -> DataFrame:
     """Hashes on two or more history rows: rows, and distinct rows over all columns."""
-    repeated = history.groupBy("hash").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
-    rows = history.join(repeated.select("hash"), "hash", "left_semi")
-    distinct = rows.distinct().groupBy("hash").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return repeated.join(distinct, "hash").select("hash", "rows", "distinct_rows")
+    # Written as JSON with its nulls and whole microseconds, a row has the text of its equals only.
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    digest = F.sha2(F.to_json(F.struct("*"), exact), 256)
+    per_row = history.select("hash", digest.alias("_digest")).groupBy("hash", "_digest").agg(F.count(F.lit(1)).alias("_n"))
+    return per_row.where(F.col("hash").isNotNull()).groupBy("hash").agg(
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+    ).where(F.col("rows") >= 2)
 
 
 def topic_duplicate_hashes(parsed: DataFrame) -> DataFrame:

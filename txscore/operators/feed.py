@@ -27,6 +27,7 @@ def classify_feed(lines: DataFrame, line: str = "line", op: str = TX_OP) -> Data
     invalid_json, not_object or missing_x; ``op`` is the envelope's op when it
     is a JSON string; ``payload`` (forwards only) is the JSON text of ``x``.
     """
+    J.accept_repeated_names(lines.sparkSession)
     staged = computed_once(lines.select("*", J.trimmed(F.col(line)).alias("_text")).select(
         "*", J.strict_value(F.col("_text")).alias("_parsed")))
     text, parsed = F.col("_text"), F.col("_parsed")

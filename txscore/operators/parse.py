@@ -36,6 +36,7 @@ def decode_records(records: DataFrame, value: str = "value") -> DataFrame:
     only on values the fast parser flagged, and a token count checks that
     nothing follows the value.
     """
+    J.accept_repeated_names(records.sparkSession)
     text = J.trimmed(F.col(value).cast("string"))
     tx = F.from_json(F.col("_text"), f"{LIVE_TX_DDL}, {_CORRUPT} STRING", _PARSE_OPTIONS)
     # The parse sits behind a generator so that it runs once per record:

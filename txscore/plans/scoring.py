@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.operators import reports, scoring
+from txscore.operators.extract import extract_order
 from txscore.plans.history import TRAINING_ROWS, extract_rows, training_extract
 from txscore.plans.inputs import (
     CENTERS_TABLE, DEFAULT_MODEL, MODELS_TABLE, RETRAINED_MODEL, all_models, load_model,
@@ -204,8 +205,10 @@ def history_anomaly_scores(spark: SparkSession, tables_dir: str, model_id: int =
 def top_anomalies(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL,
                   limit: int = TRAINING_ROWS) -> DataFrame:
     """The 20 most anomalous extract rows, highest score first."""
-    scored = history_anomaly_scores(spark, tables_dir, model_id, limit)
-    order = [F.col("anomaly_score").desc(), F.col("hash").asc(), F.col("rank").asc()]
+    model = load_model(spark, tables_dir, model_id)
+    scored = scoring.score(extract_rows(spark, tables_dir, limit).dropna(subset=list(model.feature_names)), model)
+    # Ties go to the row that comes first in the extract.
+    order = [F.col("anomaly_score").desc(), F.col("hash").asc(), *extract_order()]
     return reports.top_n(scored, order, TOP_ROWS, ("hash", "fee", "cluster", "anomaly_score"))
 
 
