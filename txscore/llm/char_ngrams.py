@@ -24,6 +24,7 @@ ORDER = 4
 START, OTHER, FIRST = 0, 1, 2
 # Leaves some probability to unseen n-grams where the counts of small texts suggest none.
 LEAST_CUT = 0.05
+TASKS_PER_CORE = 4
 _CHARS_AT_ONCE = 1 << 20
 
 
@@ -83,7 +84,11 @@ def _code_points(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def gram_counts(texts: DataFrame, alphabet: Alphabet, text_col: str = "text") -> DataFrame:
-    """``(gram, n)``: how often each n-gram occurs in ``texts``, summed in each task before the shuffle."""
+    """``(gram, n)``: how often each n-gram occurs in ``texts``, summed in each task before the shuffle.
+
+    Every task sends most n-grams of the language once, however little text it
+    reads, so few tasks read much: at most ``TASKS_PER_CORE`` for each core.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << (BITS * ORDER), dtype=np.int32)
@@ -93,7 +98,8 @@ def gram_counts(texts: DataFrame, alphabet: Alphabet, text_col: str = "text") ->
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen].astype(np.int64))], names=["gram", "n"])
 
-    counts = texts.select(F.col(text_col).cast("binary")).mapInArrow(run, "gram long, n long")
+    tasks = TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism
+    counts = texts.select(F.col(text_col).cast("binary")).coalesce(tasks).mapInArrow(run, "gram long, n long")
     return counts.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
