@@ -12,7 +12,7 @@ Subpackages:
   CSV extracts, stored models and the keyed result tables.
 * ``functions`` -- column expressions: JSON checks, array totals, distances.
 * ``operators`` -- DataFrame -> DataFrame steps (parse, features, scoring,
-  reports, extracts, keyed upserts, catalog registration).
+  reports, extracts, keyed tables, catalog registration).
 * ``plans``     -- whole jobs over a folder of tables, one function per job.
 * ``streaming`` -- Structured Streaming relay and scorer.
 """
