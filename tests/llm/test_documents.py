@@ -214,8 +214,7 @@ def test_mix_meets_targets_in_whole_copies(spark):
 
 def test_repeated_lines_match_all_pairs(spark, rows):
     def sets(line):
-        words = line.split(" ")
-        return {(w[:8], x[:8], y[:4]) for w, x, y in zip(words, [*words[1:], ""], [*words[2:], "", ""], strict=False)}
+        return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
 
     docs = spark.createDataFrame(rows, DOCS)
     lines = {
@@ -245,6 +244,22 @@ def test_repeated_lines_match_all_pairs(spark, rows):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_are_compared_over_their_whole_text(spark):
+    """Made-up addresses and unspaced lines that only begin alike, and near copies of all lengths with a change in the middle."""
+    rng = random.Random(8)
+    apart = ["https://one.example/river", "https://two.example/mountain", "今日は天気がいいですね、散歩に行きましょう", "今日は天気がいいですが仕事があります"]
+    lines = [" ".join(words_of(rng, 6 + i // 4)) for i in range(200)]
+    changed = [line[: len(line) // 2] + "#" + line[len(line) // 2 + 1 :] for line in lines]
+
+    def sets(line):
+        return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
+
+    near = {1000 + i for i, (a, b) in enumerate(zip(lines, changed, strict=True)) if len(sets(a) & sets(b)) >= 0.8 * len(sets(a) | sets(b))}
+    docs = spark.createDataFrame([*enumerate(apart), *enumerate(lines, 100), *enumerate(changed, 1000)], "doc_id long, text string")
+    gone = {r.doc_id for r in repeated_lines(docs).where("not first").collect()}
+    assert len(near) > 100 and gone <= near and len(gone) >= 0.95 * len(near)
+
+
 def test_rules_match_their_statement(spark, rows):
     menu = "Menu 12 | home about contact us today please"
     more = [(1000 + i, f"{menu}\n{menu.upper()}\n" + " ".join(words_of(random.Random(i), 8 + 3 * i)), "en", "shop", 0) for i in range(6)]

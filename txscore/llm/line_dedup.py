@@ -1,11 +1,11 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-A line is the set of its character shingles, one starting at each word. Lines
-are near copies if these sets have a Jaccard similarity of at least 0.8.
-MinHash finds candidates: the smallest shingle hashes under several orders are
-combined in pairs, and near copies share a pair with a probability of over 99%.
-Candidates are compared exactly, linked lines form components, and of each
-component the first line of the first document stays.
+A line is the set of its overlapping shingles of ``SHINGLE_CHARS`` characters.
+Lines are near copies if these sets have a Jaccard similarity of at least 0.8.
+MinHash finds candidates: from each of several points on, the next few shingle
+hashes in order form a bucket, and near copies share a bucket with a probability
+of about 99%. Candidates are compared exactly, linked lines form components, and
+of each component the first line of the first document stays.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from txscore.llm.components import linked_components, meeting
 
 SIMILARITY = 0.8
 FILTER_BITS = 1 << 24
-# Orders of the hashes: each ranks them by their distance (exclusive or) to one number.
-ORDERS = (0x2545F491, 0x1B873593, 0x4CC9E2D5, 0x7FEB352D)
+SHINGLE_CHARS = 5
+# Where buckets start, evenly spread over the hashes.
+POINTS = [round((i + 0.5) * 2**32 / 12) - 2**31 for i in range(12)]
+# Hashes in a bucket. Short lines have too few for long runs without a difference.
+RUN, SHORT_RUN, SHORT_LINE = 5, 3, 32
 
 
 def normalised_lines(text: Column) -> Column:
@@ -27,33 +30,36 @@ def normalised_lines(text: Column) -> Column:
 
 
 def shingle_hashes(line: Column) -> Column:
-    """Hashes of the shingles of ``line``: from each word's start, up to 8 characters of it and the next word, and 4 of the third.
+    """The different hashes of the shingles of ``line``, in order; a shorter line is one shingle."""
 
-    Shorter ones are so common that unrelated lines of a large corpus would meet.
-    """
-
-    def shingles(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.hash(F.substring(word, 1, 8), F.substring(F.get(words, i + 1), 1, 8), F.substring(F.get(words, i + 2), 1, 4)))
+    def shingles(chars: Column) -> Column:
+        hashes = F.transform(chars, lambda c, i: F.hash(c, *[F.get(chars, i + n) for n in range(1, SHINGLE_CHARS)]))
+        return F.slice(hashes, 1, F.greatest(F.size(chars) - (SHINGLE_CHARS - 1), F.lit(1)))
 
-    return F.transform(F.array(F.split(line, " ")), shingles)[0]
+    return F.sort_array(F.array_distinct(F.transform(F.array(F.split(line, "")), shingles)[0]))
 
 
-def _signature(hashes: Column) -> Column:
-    """``size``, the number of different hashes, and the smallest under each order."""
+def _buckets(hashes: Column, similarity: float) -> Column:
+    """A number for the run of hashes from each point on, the first hash following the last.
 
-    def lowest(all_: Column, order: int) -> Column:
-        return F.array_min(F.transform(all_, lambda h: h.bitwiseXOR(F.lit(order))))
+    Lines that are alike differ in size by the factor ``similarity`` at most, so
+    two of them always have runs of the same length.
+    """
 
-    def signed(all_: Column) -> Column:
-        return F.struct(F.size(F.array_distinct(all_)).alias("size"), *[lowest(all_, n).alias(f"low_{i}") for i, n in enumerate(ORDERS)])
+    def runs(own: Column) -> Column:
+        # A point's place among the hashes, less the points before it, is the number of smaller hashes.
+        merged = F.sort_array(F.concat(own, F.array(*[F.lit(p) for p in POINTS])))
+        starts = F.transform(F.array(merged), lambda m: F.array(*[F.array_position(m, F.lit(p)) - i for i, p in enumerate(POINTS)]))[0]
+        ring = F.concat(own, F.slice(own, 1, RUN))
 
-    return F.transform(F.array(hashes), signed)[0]
+        def of_length(n: int) -> Column:
+            return F.transform(starts, lambda start, i: F.xxhash64(F.lit(n), i, F.slice(ring, start.cast("int"), n)))
 
+        none = F.array().cast("array<bigint>")
+        long_runs = F.when(F.size(own) > SHORT_LINE, of_length(RUN)).otherwise(none)
+        return F.concat(long_runs, F.when(F.size(own) * similarity <= SHORT_LINE, of_length(SHORT_RUN)).otherwise(none))
 
-def _buckets() -> Column:
-    """A number for every pair of smallest hashes: two lines meet if they share two of them."""
-    pairs = [(i, j) for i in range(len(ORDERS)) for j in range(i)]
-    return F.array(*[F.xxhash64(F.lit(i), f"low_{i}", F.lit(j), f"low_{j}") for i, j in pairs])
+    return F.transform(F.array(hashes), runs)[0]
 
 
 def _among(nodes: DataFrame) -> Column:
@@ -81,14 +87,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         docs.where("doc_id is not null").select("doc_id", F.posexplode(normalised_lines(F.col("text"))).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
     )
-    places = lines.select("doc_id", "line_no", "node", _signature(shingle_hashes(F.col("line"))).alias("s")).select("doc_id", "line_no", "node", "s.*").checkpoint()
+    signed = F.transform(F.array(shingle_hashes(F.col("line"))), lambda own: F.struct(F.size(own).alias("size"), _buckets(own, similarity).alias("buckets")))[0]
+    places = lines.select("doc_id", "line_no", "node", signed.alias("s")).select("doc_id", "line_no", "node", "s.*").checkpoint()
     texts = places.groupBy("node").agg(F.count("*").alias("weight"), *[F.first(c).alias(c) for c in places.columns[3:]])
-    candidates = meeting(texts.select("node", "weight", "size", F.explode(F.array_distinct(_buckets())).alias("bucket")))
+    candidates = meeting(texts.select("node", "weight", "size", F.explode(F.array_distinct("buckets")).alias("bucket")))
     wanted = candidates.select("node").distinct()
     hashes = (
         lines.select("node", "line").where(_among(wanted)).join(wanted, "node", "left_semi")
         .groupBy("node").agg(F.first("line").alias("line"))
-        .select("node", F.array_distinct(shingle_hashes(F.col("line"))).alias("hashes")).checkpoint()
+        .select("node", shingle_hashes(F.col("line")).alias("hashes")).checkpoint()
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
