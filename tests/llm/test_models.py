@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from txscore.llm import neighbours
 from txscore.llm.char_ngrams import BITS, ORDER, Alphabet, gram_counts, kneser_ney, losses
 from txscore.llm.chat import PART, format_conversations, read_turns, text_part, trained_text
 from txscore.llm.lm_scoring import cross_entropy_difference
@@ -145,3 +146,23 @@ def test_nearest_match_exact_search(spark):
     few = nearest(df.limit(3), df.where("vec_id = 0"), k=10).collect()
     assert [r.rank for r in few] == [1, 2]
     assert nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_tasks_compare_bounded_blocks(spark, monkeypatch):
+    """However large a leaf is, a task gets a part of its vectors and queries, and the result stays the same."""
+    rng = np.random.default_rng(9)
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(rng.normal(size=(3000, 8)).round(3).tolist())], "vec_id long, embedding array<double>")
+    queries = df.where("vec_id % 5 = 0")
+    whole, best = nearest(df, queries).collect(), neighbours._best
+
+    def bounded(asking, held, n):
+        assert len(held) <= 40 and len(asking) <= 300, (len(held), len(asking))
+        return best(asking, held, n)
+
+    monkeypatch.setattr(neighbours, "_best", bounded)
+    parts = nearest(df, queries, max_block=20, max_queries=200).collect()
+
+    def found(rows):
+        return sorted((r.query_id, r["rank"], r.vec_id, round(r.score, 9)) for r in rows)
+
+    assert found(parts) == found(whole)

@@ -4,7 +4,8 @@ A forest of random-projection trees divides the vectors into leaves. A search
 descends all trees at once through one priority queue, nearest branches first,
 until it has enough candidates, which are then ranked exactly. Equal vectors
 are one entry of the index, so a vector that is very common costs no more than
-a rare one.
+a rare one. A leaf's vectors are dealt into blocks of bounded size, each of which
+is ranked by itself, so a task's memory doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ TREES = 8
 LEAVES = 64
 MIN_LEAF = 64
 TESTS = 200
+# What one task compares: about so many vectors of a leaf with so many queries, and so many queries at once.
+MAX_BLOCK = 4096
+MAX_QUERIES = 32_768
+QUERIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -115,7 +120,7 @@ class Forest:
 
 def nearest(
     vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-    recall: float = 0.95, max_sample: int = MAX_SAMPLE,
+    recall: float = 0.95, max_sample: int = MAX_SAMPLE, max_block: int = MAX_BLOCK, max_queries: int = MAX_QUERIES,
 ) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries`` (rows of ``vectors``), itself excluded.
 
@@ -126,7 +131,8 @@ def nearest(
     non-finite component, take no part. Rows with the same id are each a
     candidate. The forest is fitted on about ``max_sample`` vectors at most; all
     vectors are indexed. How many leaves a search visits is set by ``recall``,
-    measured against exact results within the sample.
+    measured against exact results within the sample. A task compares about
+    ``max_block`` vectors with ``max_queries`` queries at most.
     """
     rows, asked = (_usable(df, id_col, vector_col) for df in (vectors, queries))
     by_id = Window.partitionBy("vector").orderBy("id")
@@ -148,35 +154,35 @@ def nearest(
     wanted = fitted.enough(sample, k, recall)
     forest = vectors.sparkSession.sparkContext.broadcast(fitted)
 
+    asked = asked.join(entries.select("vector", "entry"), "vector").select("id", "entry").checkpoint()
+    batches = max(1, -(-asked.select("entry").distinct().count() // max_queries))
+    blocks = np.maximum(1, np.ceil(fitted.sizes * (total / len(sample) / max_block))).astype(np.int64)
+
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             leaves = forest.value.leaves(_matrix(frame, longest))
-            at = np.repeat(np.arange(len(frame)), leaves.shape[1])
-            yield pd.DataFrame({"leaf": leaves.ravel(), "entry": frame["entry"].to_numpy()[at], "vector": frame["vector"].to_numpy()[at]})
+            at = np.repeat(np.arange(len(frame)), leaves.shape[1] * batches)
+            leaf, entry = np.repeat(leaves.ravel(), batches), frame["entry"].to_numpy()[at]
+            batch = np.tile(np.arange(batches), leaves.size)
+            yield pd.DataFrame({"leaf": leaf, "block": _dealt(entry, blocks[leaf]), "batch": batch, "entry": entry, "vector": frame["vector"].to_numpy()[at]})
 
     def probe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for entry, vector in zip(frame["entry"], frame["vector"], strict=True):
+            batch = _dealt(frame["entry"].to_numpy(), batches)
+            for entry, vector, own in zip(frame["entry"], frame["vector"], batch, strict=True):
                 # The added coordinate of a query is 0: the nearest point then has the largest inner product.
-                found = forest.value.search(np.append(vector, 0.0), wanted)
-                yield pd.DataFrame({"leaf": found, "entry": entry, "vector": [vector] * len(found)})
+                found = np.array(forest.value.search(np.append(vector, 0.0), wanted))
+                block = np.concatenate([np.arange(n) for n in blocks[found]])
+                yield pd.DataFrame({"leaf": np.repeat(found, blocks[found]), "block": block, "batch": own, "entry": entry, "vector": [vector] * len(block)})
 
     def rank(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or held.empty:
-            return pd.DataFrame({"asking": [], "entry": [], "score": []})
-        scores = np.stack(asking["vector"]) @ np.stack(held["vector"]).T
-        best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-        return pd.DataFrame({
-            "asking": np.repeat(asking["entry"].to_numpy(), best.shape[1]),
-            "entry": held["entry"].to_numpy()[best].ravel(),
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
-        })
+        return _best(asking, held, k + 1)
 
-    asked = asked.join(entries.select("vector", "entry"), "vector").select("id", "entry").checkpoint()
-    kind = "leaf long, entry long, vector array<double>"
+    kind = "leaf long, block long, batch long, entry long, vector array<double>"
+    task = ["leaf", "block", "batch"]
     probes = entries.join(asked.select("entry").distinct(), "entry", "left_semi").select("entry", "vector").mapInPandas(probe, kind)
     indexed = entries.select("entry", "vector", "norm").mapInPandas(index, kind)
-    met = probes.groupBy("leaf").cogroup(indexed.groupBy("leaf")).applyInPandas(rank, "asking long, entry long, score double")
+    met = probes.groupBy(*task).cogroup(indexed.groupBy(*task)).applyInPandas(rank, "asking long, entry long, score double")
     best = Window.partitionBy("asking").orderBy(F.desc("score"), "entry")
     found = (
         met.groupBy("asking", "entry").agg(F.max("score").alias("score"))
@@ -193,6 +199,30 @@ def nearest(
     )
 
 
+def _dealt(entries: np.ndarray, parts: np.ndarray | int) -> np.ndarray:
+    """One of ``parts`` for each entry, by a hash of it."""
+    mixed = entries.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(33)).astype(np.int64) % parts
+
+
+def _best(asking: pd.DataFrame, held: pd.DataFrame, n: int) -> pd.DataFrame:
+    """The ``n`` best of ``held`` for each of ``asking``; ties go to the smaller entry."""
+    if asking.empty or held.empty:
+        return pd.DataFrame({"asking": [], "entry": [], "score": []})
+    held = held.sort_values("entry")
+    vectors, entries, parts = np.stack(held["vector"]).T, held["entry"].to_numpy(), []
+    for at in range(0, len(asking), QUERIES_AT_ONCE):
+        some = asking.iloc[at : at + QUERIES_AT_ONCE]
+        scores = np.stack(some["vector"]) @ vectors
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        parts.append(pd.DataFrame({
+            "asking": np.repeat(some["entry"].to_numpy(), best.shape[1]),
+            "entry": entries[best].ravel(),
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }))
+    return pd.concat(parts)
+
+
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = df.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
