@@ -158,6 +158,17 @@ def test_packed_pieces_hold_the_tokenizers_ids(spark, rows, tokenizer_dir):
     assert {(r.length, r.offset) for r in pack(odd, 256).collect()} == {(None, None), (0, None), (300, None), (5, 0)}
 
 
+def test_capitals_keep_the_tokenizers_ids(spark, tokenizer_dir):
+    """Made-up words whose small letters form a control token, or compose with a mark, and whose capitals don't."""
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    texts = ["<|ENDOFTEXT|> end", "J\u030c H\u0331x", "The END. Don't \u0130x", "<|EndOfText|>."]
+    pieces = token_pieces(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), path).collect()
+    want = {i: [*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pieces} == want
+
+
 def test_token_counts_are_the_best_segmentations(spark, rows, tokenizer_dir):
     scores = {WORD_START: -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, "aba": -4.0, f"{WORD_START}a": -3.3, "ba": -3.9}
 

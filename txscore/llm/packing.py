@@ -32,7 +32,9 @@ class _WordIds(dict):
 
     The tokenizer's rules never reach across ASCII white space, so a text's ids
     are those of its words in order. They also ignore case and split letters
-    from marks, so most new words are made of known ones.
+    from marks, so most new words are made of known ones. Only words of composed
+    letters are lower-cased first: in others, small letters may form a control
+    token or compose with a mark where capitals don't.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -44,12 +46,12 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
-        lower = word.lower() if word.isascii() or "\u03a3" in text else text.lower().encode()
-        if lower != word:
-            ids = self[lower]
+        letters = text.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)
+        if letters and text.lower() != text:
+            ids = self[text.lower().encode()]
         elif word[-1:] in (b",", b".") and text[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
-        elif text.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text):
+        elif letters:
             ids = np.array([t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))], dtype="<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
