@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txscore.llm import neighbours
+from txscore.llm import jobs, neighbours
 from txscore.llm.char_ngrams import BITS, ORDER, Alphabet, gram_counts, kneser_ney, losses
 from txscore.llm.chat import PART, format_conversations, read_turns, text_part, trained_text
 from txscore.llm.lm_scoring import cross_entropy_difference
@@ -95,6 +95,14 @@ def test_documents_like_the_target_score_lowest(spark, corpus):
     assert by_id[900] is None and by_id[901] is None and len(scored) == corpus.count()
 
 
+def test_all_trusted_documents_are_the_target(spark, tmp_path, monkeypatch):
+    """Also when there are more than the quality classifier learns from."""
+    spark.range(30_000).selectExpr("id as doc_id", "concat('text ', id) as text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(25_000).selectExpr("id as doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(jobs, "cross_entropy_difference", lambda docs, target: target)
+    assert jobs.documents_like_trusted_text(spark, str(tmp_path)).count() == 25_000
+
+
 def test_conversations_read_back(spark):
     # Made-up turns whose texts hold the template's own marks.
     control = "\\### Assistant: </turn> ok"

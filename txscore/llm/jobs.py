@@ -14,7 +14,7 @@ from txscore.llm.lm_scoring import cross_entropy_difference
 from txscore.llm.mixing import mix, source_targets, word_count
 from txscore.llm.neighbours import nearest
 from txscore.llm.packing import pack, token_pieces
-from txscore.llm.quality import MAX_TRUSTED, fit_quality, judge_quality
+from txscore.llm.quality import fit_quality, judge_quality
 from txscore.llm.simhash import near_duplicate_groups
 from txscore.llm.token_counts import token_counts
 from txscore.session import table_path
@@ -96,11 +96,8 @@ def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_like_trusted_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles trusted text than the corpus at large."""
     docs = _read(spark, tables_dir, "documents")
-    labels = _read(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    share = min(1.0, MAX_TRUSTED / max(1, labels.count()))
-    # The ids are few: their number is bounded by MAX_TRUSTED.
-    chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)))
-    return cross_entropy_difference(docs, docs.join(chosen, "doc_id", "left_semi"))
+    trusted = _read(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    return cross_entropy_difference(docs, docs.join(trusted, "doc_id", "left_semi"))
 
 
 def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
