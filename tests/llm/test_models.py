@@ -8,18 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from txscore.llm import jobs, neighbours
-from txscore.llm.char_ngrams import BITS, ORDER, Alphabet, gram_counts, kneser_ney, losses
+from txscore.llm.char_ngrams import BITS, CHARACTERS, ORDER, Alphabet, gram_counts, kneser_ney, losses
 from txscore.llm.chat import PART, format_conversations, read_turns, text_part, trained_text
 from txscore.llm.lm_scoring import cross_entropy_difference
 from txscore.llm.neighbours import nearest
 from txscore.llm.quality import fit_quality, judge_quality, keep_quality
 
 
-def kneser_ney_of(texts, symbols):
-    """Interpolated modified Kneser-Ney by definition: a function of (context, symbol)."""
+def kneser_ney_of(texts):
+    """Interpolated modified Kneser-Ney over all characters by definition: a function of (context, character)."""
     grams = {}
     for text in texts:
-        padded = [symbols["start"]] * (ORDER - 1) + [symbols.get(c, symbols["other"]) for c in text]
+        padded = ["start"] * (ORDER - 1) + list(text)
         for i in range(ORDER - 1, len(padded)):
             gram = tuple(padded[i - ORDER + 1 : i + 1])
             grams[gram] = grams.get(gram, 0) + 1
@@ -36,7 +36,7 @@ def kneser_ney_of(texts, symbols):
 
     def probability(context, symbol):
         n = len(context) + 1
-        below = probability(context[1:], symbol) if context else 1 / (1 << BITS)
+        below = probability(context[1:], symbol) if context else 1 / CHARACTERS
         after = {g: c for g, c in levels[n].items() if g[:-1] == context}
         if not after:
             return below
@@ -48,19 +48,34 @@ def kneser_ney_of(texts, symbols):
     return probability
 
 
-def test_model_is_kneser_ney(spark):
-    texts = ["abracadabra", "a cab, a bar", "", None, "ABBA ab", "abracadabra"]
+def check_losses(spark, texts, asked):
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     alphabet = Alphabet.of(df)
-    model = kneser_ney(gram_counts(df, alphabet))
-    assert np.exp(model.astype(float)).reshape(-1, 1 << BITS).sum(axis=1) == pytest.approx(1.0, abs=1e-4)
-    symbols = {chr(i): int(s) for i, s in enumerate(alphabet.symbols) if s > 1} | {"start": 0, "other": 1}
-    probability = kneser_ney_of([t or "" for t in texts], symbols)
-    for text in ("abracadabra", "ab\U0001f600c", "z"):
-        padded = [0] * (ORDER - 1) + [symbols.get(c, 1) for c in text]
+    model = kneser_ney(gram_counts(df, alphabet), alphabet)
+    probability = kneser_ney_of([t or "" for t in texts])
+    got = losses(spark.createDataFrame([(i, t, 1) for i, t in enumerate(asked)], "i int, text string, loss int"), {"loss": model}).collect()
+    for r in got:
+        padded = ["start"] * (ORDER - 1) + list(asked[r.i])
         want = -np.mean([np.log(probability(tuple(padded[i - ORDER + 1 : i]), padded[i])) for i in range(ORDER - 1, len(padded))])
-        got = losses(spark.createDataFrame([(text, 1)], "text string, loss int"), alphabet, {"loss": model}).first()
-        assert got.loss == pytest.approx(want, rel=1e-4) and got.n_symbols == len(text)
+        assert r.loss == pytest.approx(want, rel=1e-4) and r.n_symbols == len(asked[r.i])
+    assert len(got) == len(asked)
+    return model, {asked[r.i]: r.loss for r in got}
+
+
+def test_model_is_kneser_ney(spark):
+    texts = ["abracadabra", "a cab, a bar", "", None, "ABBA ab", "abracadabra"]
+    model, _ = check_losses(spark, texts, ["abracadabra", "ab\U0001f600c", "z"])
+    known = np.exp(model.frequent.astype(float)).reshape(-1, 1 << BITS)
+    # All characters that aren't in the texts are as likely as the first symbol, which is none of them.
+    assert known.sum(axis=1) + (CHARACTERS - (1 << BITS)) * known[:, 0] == pytest.approx(1.0, abs=1e-4)
+
+
+def test_model_knows_characters_beyond_the_most_frequent(spark):
+    """Made-up sentences in Latin and Chinese letters, and the latter garbled."""
+    latin = "".join(map(chr, range(33, 127)))
+    chinese = "今日は天気がいいので散歩に行きましょう"
+    _, found = check_losses(spark, [latin] * 5 + [chinese, chinese + "か", "a " + chinese], [chinese, chinese[::-1], "a b" + chinese, latin[::-1]])
+    assert found[chinese] < 0.5 * found[chinese[::-1]]
 
 
 @pytest.fixture(scope="module")

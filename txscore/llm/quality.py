@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txscore.llm.char_ngrams import Alphabet, gram_counts, kneser_ney, losses
+from txscore.llm.char_ngrams import Alphabet, CharModel, gram_counts, kneser_ney, losses
 
 MAX_TRUSTED = 20_000
 STEADY_CHARS = 50
@@ -25,8 +25,7 @@ MIN_DOCUMENTS = 20
 class QualityModel:
     """A language model of trusted text and, by language, the range of losses that is accepted."""
 
-    alphabet: Alphabet
-    model: np.ndarray
+    model: CharModel
     ranges: DataFrame
 
 
@@ -47,13 +46,13 @@ def fit_quality(
     # The ids are few: their number is bounded by max_trusted.
     sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang").checkpoint()
     alphabet = Alphabet.of(sample)
-    model = kneser_ney(gram_counts(sample, alphabet))
-    scored = losses(sample, alphabet, {"loss": model}).select("lang", "n_symbols", "loss").where("loss is not null").checkpoint()
+    model = kneser_ney(gram_counts(sample, alphabet), alphabet)
+    scored = losses(sample, {"loss": model}).select("lang", "n_symbols", "loss").where("loss is not null").checkpoint()
     middle = _by_language(scored, F.percentile_approx("loss", 0.5, 10_000).alias("typical"))
     steadied = _with_ranges(scored, middle).select("lang", _steadied().alias("loss"))
     low, high = (F.percentile_approx("loss", q, 10_000) for q in (1 - quantile, quantile))
     ranges = _by_language(steadied, (low - float(np.log(slack))).alias("low"), (high + float(np.log(slack))).alias("high"))
-    return QualityModel(alphabet, model, middle.join(ranges, F.equal_null(middle.lang, ranges.lang)).select(middle.lang, "typical", "low", "high").checkpoint())
+    return QualityModel(model, middle.join(ranges, F.equal_null(middle.lang, ranges.lang)).select(middle.lang, "typical", "low", "high").checkpoint())
 
 
 def _by_language(scored: DataFrame, *figures: Column) -> DataFrame:
@@ -87,20 +86,19 @@ def judge_quality(docs: DataFrame, fitted: QualityModel) -> DataFrame:
     """``doc_id``, ``lang``, ``n_chars``, ``perplexity`` (per character) and ``accepted`` of each document.
 
     A NULL or empty text has no perplexity and is accepted, as nothing speaks
-    against it. Rows are judged one by one, without a shuffle: repeated rows get
-    the same verdict.
+    against it. Rows are judged one by one: repeated rows get the same verdict.
     """
-    judged = _judged(docs, fitted)
+    judged = _judged(docs.select("doc_id", "text", "lang"), F.struct("doc_id"), fitted)
     return judged.select("row.doc_id", "lang", F.col("n_symbols").alias("n_chars"), F.exp("loss").alias("perplexity"), "accepted")
 
 
 def keep_quality(docs: DataFrame, fitted: QualityModel) -> DataFrame:
     """The documents that are accepted, with all their columns."""
-    return _judged(docs, fitted).where("accepted").select("row.*")
+    return _judged(docs, F.struct("*"), fitted).where("accepted").select("row.*")
 
 
-def _judged(docs: DataFrame, fitted: QualityModel) -> DataFrame:
-    rows = docs.select(F.struct("*").alias("row"), "text", "lang")
-    scored = _with_ranges(losses(rows, fitted.alphabet, {"loss": fitted.model}), fitted.ranges)
+def _judged(docs: DataFrame, row: Column, fitted: QualityModel) -> DataFrame:
+    rows = docs.select(row.alias("row"), "text", "lang")
+    scored = _with_ranges(losses(rows, {"loss": fitted.model}), fitted.ranges)
     inside = _steadied().between(F.col("range.low"), F.col("range.high"))
     return scored.withColumn("accepted", F.coalesce(inside, F.lit(True)))
