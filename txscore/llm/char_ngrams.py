@@ -259,7 +259,7 @@ def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text"
     others = scored.select("row_no", F.inline("scores.others"))
     values = others.select("context", "char").distinct()
     for m, model in models.items():
-        values = model.log_probabilities(values, m)
+        values = model.log_probabilities(values, m).checkpoint()
     more = others.join(values, ["context", "char"]).groupBy("row_no").agg(*[F.sum(F.col("n") * F.col(m)).alias(m) for m in models])
     n = F.col("scores.n_symbols")
     means = [F.when(n > 0, -(F.col("scores")[m] + F.coalesce(F.col(f"more.{m}"), F.lit(0.0))) / n).alias(m) for m in models]
