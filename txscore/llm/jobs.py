@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txscore.llm.chat import format_conversations, read_turns, text_part, trained_text
+from txscore.llm.languages import identify_languages, learn_languages
+from txscore.llm.lexical_search import search
 from txscore.llm.line_dedup import repeated_lines
 from txscore.llm.line_rules import apply_rules
 from txscore.llm.lm_scoring import cross_entropy_difference
@@ -21,6 +23,32 @@ from txscore.session import table_path
 
 SEQUENCE_TOKENS = 4096
 
+# Reference SQL: the documents that rank highest for each benchmark item.
+BENCHMARK_SEARCH_SQL = r"""
+WITH words AS (
+  SELECT 'doc' AS kind, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark),
+terms AS (
+  SELECT kind, id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM words),
+counted AS (SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE kind = 'doc' GROUP BY id, term),
+lengths AS (SELECT doc_id, CAST(sum(tf) AS BIGINT) AS n FROM counted GROUP BY doc_id),
+totals AS (SELECT count(*) AS docs, CAST(sum(n) AS BIGINT) AS terms FROM lengths),
+weights AS (
+  SELECT term, CAST(floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1))) AS BIGINT) AS w
+  FROM counted, totals GROUP BY term, docs),
+scores AS (
+  SELECT i.id AS item_id, doc_id,
+         CAST(sum(w * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * n * docs) // terms)))) AS BIGINT) AS score
+  FROM (SELECT DISTINCT id, term FROM terms WHERE kind = 'item') i
+  JOIN counted USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals
+  GROUP BY i.id, doc_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) <= 50
+"""
+
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -103,3 +131,20 @@ def documents_like_trusted_text(spark: SparkSession, tables_dir: str) -> DataFra
 def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's figures and whether the quality rules keep it."""
     return apply_rules(_read(spark, tables_dir, "documents")).drop("text")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for each benchmark item."""
+    return search(_read(spark, tables_dir, "benchmark"), _read(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of those that name theirs.
+
+    The last quarter is held out, to measure how often the prediction is right.
+    """
+    docs = _read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    quarter = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    docs = docs.withColumn("held_out", F.coalesce(quarter == 2, F.lit(False)))
+    model = learn_languages(docs.where("not held_out"))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "shares")
