@@ -45,7 +45,7 @@ class UnigramCounter:
         """Store the number of tokens of each new word, scoring every prefix of the words once."""
         path = ""
         scores, tokens = [0.0], [0]
-        for word in sorted(set(words) - self.counts.keys()):
+        for word in sorted({w for w in words if w not in self.counts}):
             text = WORD_START + word
             shared = 0
             for a, b in zip(path, text, strict=False):
