@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from txscore.llm import jobs, neighbours
 from txscore.llm.char_ngrams import BITS, CHARACTERS, ORDER, Alphabet, gram_counts, kneser_ney, losses
-from txscore.llm.chat import PART, format_conversations, read_turns, text_part, trained_text
+from txscore.llm.chat import CONTENT, END, PART, TURN, format_conversations, read_turns, text_part, trained_text
 from txscore.llm.lm_scoring import cross_entropy_difference
 from txscore.llm.neighbours import nearest
 from txscore.llm.quality import fit_quality, judge_quality, keep_quality
@@ -136,6 +136,16 @@ def test_conversations_read_back(spark):
     assert format_conversations(turns.limit(0)).count() == 0
 
 
+def test_parts_cannot_forge_marks(spark):
+    """Every mark cut in two at each place, as parts made up for the test, and parts that end or begin with a mark's signs."""
+    cuts = [(mark[:i], mark[i:]) for mark in (TURN + "user" + CONTENT, CONTENT, END, "<|image:1|>") for i in range(len(mark) + 1)]
+    cuts += [("<", "", "|turn|>"), ("\\", "|"), ("<\\", "|turn|>"), ("||", "|<|", "|")]
+    rows = [(i, 0, "user", [("text", text, None, None) for text in parts]) for i, parts in enumerate(cuts)]
+    turns = spark.createDataFrame(rows, f"conv_id int, turn int, role string, parts array<{PART}>")
+    for r in format_conversations(turns).select("conv_id", read_turns(F.col("formatted")).alias("t")).collect():
+        assert [tuple(t) for t in r.t] == [("user", "".join(cuts[r.conv_id]))]
+
+
 def test_attachments_become_placeholders(spark):
     parts = [("text", "see <|", None, None), ("image", None, "a.png", 4), ("audio", None, "b.wav", None), ("odd", "x", None, None), None]
     turns = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "user", parts[1:2]), (1, 2, "user", None)], f"conv_id long, turn long, role string, parts array<{PART}>")

@@ -19,8 +19,12 @@ PART = "struct<kind:string,text:string,ref:string,size:bigint>"
 
 
 def escaped(text: Column) -> Column:
-    """``text`` without control strings: backslashes are doubled, and ``<|`` becomes ``<\\|``."""
-    return F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    """``text`` without control strings: backslashes are doubled, and ``<|`` becomes ``<\\|``.
+
+    So does a ``|`` at the start become ``\\|``, since the text before may end in ``<``.
+    """
+    marks = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("<|"), F.lit("<\\|"))
+    return F.when(marks.startswith("|"), F.concat(F.lit("\\"), marks)).otherwise(marks)
 
 
 def unescaped(text: Column) -> Column:
