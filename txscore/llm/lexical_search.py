@@ -24,7 +24,8 @@ TILE_TERMS = 1024
 TILE_DOCS = 1024
 # Reads a text's impacts per thousand: a term's impact never reaches this.
 MAX_IMPACT = 1_000_000
-TASKS_PER_CORE = 4
+# An item's candidates are first ranked in this many parts.
+PARTS = 64
 
 # Letters A-Z become small, and every other ASCII sign than letters and digits parts two terms.
 _AS_TERMS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in bytes(range(256)).lower())
@@ -195,12 +196,14 @@ def search(items: DataFrame, docs: DataFrame, top: int = TOP, item_col: str = "i
     text has no terms. Other columns are ignored.
 
     Items are taken in blocks, each against all documents. A task keeps the best
-    of its own documents, so ``top`` rows for each task and item are ranked in the end.
+    of its own documents, so the final ranking sees ``top`` rows for each task and item.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    texts = texts.coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     ranked = docs.sparkSession.createDataFrame([], "item_id long, doc_id long, score long")
     for block in item_blocks(items, item_col, text_col):
         ranked = ranked.union(_best_of_block(texts, block, top))
-    order = Window.partitionBy("item_id").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("item_id", "rank", "doc_id", "score")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    for keys in (["item_id", part], ["item_id"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("item_id", "rank", "doc_id", "score")
