@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txscore.session import stored
+
 BITS = 6
 ORDER = 4
 START, OTHER, FIRST = 0, 1, 2
@@ -255,7 +257,9 @@ def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text"
     names = ["n_symbols", *models]
     kept = [c for c in docs.columns if c not in (*names, text_col)]
     # Rows are numbered, as ids may be equal or NULL, and saved, as another run may number them anew.
-    scored = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), score(F.col(text_col).cast("binary")).alias("scores"), F.monotonically_increasing_id().alias("row_no")).checkpoint()
+    scored = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), score(F.col(text_col).cast("binary")).alias("scores"), F.monotonically_increasing_id().alias("row_no"))
+    scored = stored(scored, "losses")
+    shared.destroy()
     others = scored.select("row_no", F.inline("scores.others"))
     values = others.select("context", "char").distinct()
     for m, model in models.items():

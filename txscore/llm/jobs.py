@@ -19,7 +19,7 @@ from txscore.llm.packing import pack, token_pieces
 from txscore.llm.quality import fit_quality, judge_quality
 from txscore.llm.simhash import near_duplicate_groups
 from txscore.llm.token_counts import token_counts
-from txscore.session import table_path
+from txscore.session import stored, table_path
 
 SEQUENCE_TOKENS = 4096
 
@@ -78,13 +78,18 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document goes in training sequences of 4,096 tokens."""
-    return pack_texts(_read(spark, tables_dir, "documents"))
+    pieces = document_pieces(_read(spark, tables_dir, "documents"))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint(), SEQUENCE_TOKENS)
 
 
-def pack_texts(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack documents; a checksum stands for each piece's token ids."""
-    pieces = token_pieces(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).checkpoint(), SEQUENCE_TOKENS)
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The token ids of documents, in pieces that fit a sequence."""
+    return token_pieces(docs, _tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The token ids of documents and their places in training sequences."""
+    return pack(stored(document_pieces(docs), "pieces"), SEQUENCE_TOKENS)
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,11 +19,10 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     same score, and other columns are ignored.
     """
     alphabet = Alphabet.of(docs)
-    models = {
-        "target_loss": kneser_ney(gram_counts(target, alphabet), alphabet),
-        "corpus_loss": kneser_ney(gram_counts(docs, alphabet), alphabet),
-    }
-    scored = losses(docs.select("doc_id", "text"), models)
+    scored = docs.select("doc_id", "text", F.col("text").alias("again"))
+    # One model after the other, as each takes much memory.
+    scored = losses(scored, {"target_loss": kneser_ney(gram_counts(target, alphabet), alphabet)})
+    scored = losses(scored, {"corpus_loss": kneser_ney(gram_counts(docs, alphabet), alphabet)}, text_col="again")
     return scored.select(
         "doc_id", F.col("n_symbols").alias("n_chars"), "target_loss", "corpus_loss",
         (F.col("target_loss") - F.col("corpus_loss")).alias("score"),
