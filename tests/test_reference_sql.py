@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from txscore.plans import feed, history, live, scoring, streams, tables, training
+from txscore.plans import feed, flow, history, live, scoring, streams, tables, training
 
 TABLES = ("feed_messages", "topic_records", "history_tx", "scoring_models", "model_centers")
 
@@ -54,6 +54,7 @@ CASES = {
     "live_top_anomalies": (tables.live_top_anomalies, tables.LIVE_TOP_ANOMALIES_SQL),
     "history_backfill": (tables.history_backfill, tables.HISTORY_BACKFILL_SQL),
     "rescore_new_model": (tables.rescore_new_model, tables.RESCORE_NEW_MODEL_SQL),
+    "anomaly_fund_flow": (flow.anomaly_fund_flow, flow.ANOMALY_FUND_FLOW_SQL),
     "model_roundtrip": (training.model_roundtrip, training.MODEL_ROUNDTRIP_SQL),
     "stream_scoring": (streams.stream_scoring, streams.STREAM_SCORING_SQL),
     "stream_alerts": (streams.stream_alerts, streams.STREAM_ALERTS_SQL),

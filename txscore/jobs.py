@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from txscore.plans import feed, history, live, scoring, streams, tables, training
+from txscore.plans import feed, flow, history, live, scoring, streams, tables, training
 
 JOBS = {
     "feed_relay": feed.feed_relay,
@@ -25,6 +25,7 @@ JOBS = {
     "csv_features": history.csv_features,
     "history_duplicate_hashes": history.history_duplicate_hashes,
     "feature_stats": history.feature_stats,
+    "anomaly_fund_flow": flow.anomaly_fund_flow,
     "anomaly_scores": scoring.anomaly_scores,
     "standardized_features": scoring.standardized_features,
     "center_distances": scoring.center_distances,
