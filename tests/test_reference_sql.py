@@ -7,9 +7,9 @@ import math
 import duckdb
 import pytest
 
-from txscore.plans import feed, flow, history, live, scoring, streams, tables, training
+from txscore.plans import batches, feed, flow, history, live, scoring, streams, tables, training
 
-TABLES = ("feed_messages", "topic_records", "history_tx", "scoring_models", "model_centers")
+TABLES = ("feed_messages", "topic_records", "history_tx", "scoring_models", "model_centers", "stream_batches")
 
 CASES = {
     "feed_relay": (feed.feed_relay, feed.FEED_RELAY_SQL),
@@ -56,6 +56,11 @@ CASES = {
     "rescore_new_model": (tables.rescore_new_model, tables.RESCORE_NEW_MODEL_SQL),
     "anomaly_fund_flow": (flow.anomaly_fund_flow, flow.ANOMALY_FUND_FLOW_SQL),
     "model_roundtrip": (training.model_roundtrip, training.MODEL_ROUNDTRIP_SQL),
+    "table_changes": (batches.table_changes, batches.TABLE_CHANGES_SQL),
+    "alert_latency": (batches.alert_latency, batches.ALERT_LATENCY_SQL),
+    "hourly_traffic": (streams.hourly_traffic, streams.HOURLY_TRAFFIC_SQL),
+    "live_application": (streams.live_application, streams.LIVE_APPLICATION_SQL),
+    "broker_relay": (streams.broker_relay, streams.BROKER_RELAY_SQL),
     "stream_scoring": (streams.stream_scoring, streams.STREAM_SCORING_SQL),
     "stream_alerts": (streams.stream_alerts, streams.STREAM_ALERTS_SQL),
     "stream_rejects": (streams.stream_rejects, streams.STREAM_REJECTS_SQL),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from txscore.plans import feed, flow, history, live, scoring, streams, tables, training
+from txscore.plans import batches, feed, flow, history, live, scoring, streams, tables, training
 
 JOBS = {
     "feed_relay": feed.feed_relay,
@@ -54,6 +54,11 @@ JOBS = {
     "model_roundtrip": training.model_roundtrip,
     "model_training": training.model_training,
     "csv_model_training": training.csv_model_training,
+    "alert_latency": batches.alert_latency,
+    "table_changes": batches.table_changes,
+    "hourly_traffic": streams.hourly_traffic,
+    "broker_relay": streams.broker_relay,
+    "live_application": streams.live_application,
     "stream_relay": streams.stream_relay,
     "stream_relay_rejects": streams.stream_relay_rejects,
     "stream_scoring": streams.stream_scoring,

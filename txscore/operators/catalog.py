@@ -1,8 +1,9 @@
 """Publish result tables in the Spark catalog and query them with SQL.
 
 Tables are registered by name over their storage paths (external tables), with
-their partition column, and their partitions are discovered from storage, so
-partitions written later appear once discovery runs again.
+their partition column. Their partitions are what the folder holds, so pointing
+a table to another folder is one change: a query sees all of the old folder or
+all of the new one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txscore.operators.keyed import read_keyed
+from txscore.session import exists, make_folder
+
+# Off while a table is created: its partitions are then looked up in its folder, not listed in the catalog.
+_LISTED_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
 def _quote(name: str) -> str:
@@ -21,14 +25,15 @@ def _quote(name: str) -> str:
 
 def register_table(spark: SparkSession, name: str, path: str, partition_by: str = "cluster",
                    database: str = "default", columns_ddl: str | None = None) -> None:
-    """Register the Parquet table at ``path`` as ``database.name`` and discover its partitions.
+    """Register the Parquet table at ``path`` as ``database.name``.
 
     ``columns_ddl`` declares the published columns (the partition column
     included); stored columns not declared, such as a keyed table's version,
     stay out of the catalog's view, and a table not yet written is registered
     empty. Without it the columns are read from the files. An existing
-    external table of that name is re-pointed; a managed table of that name is
-    never replaced, since dropping it would delete its data.
+    external table of that name is re-pointed, without a moment in which it is
+    missing, unless its columns differ; a managed table of that name is never
+    replaced, since dropping it would delete its data.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(name)}"
@@ -42,18 +47,36 @@ def register_table(spark: SparkSession, name: str, path: str, partition_by: str
         table = spark.catalog.getTable(f"{database}.{name}")
         if (table.tableType or "").upper() != "EXTERNAL":
             raise ValueError(f"{database}.{name} exists and is not an external table; not replacing it")
-        spark.sql(f"DROP TABLE {full}")
+    if not exists(spark, path):
+        make_folder(spark, path)
     location = path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE {full} ({columns}) USING parquet PARTITIONED BY ({_quote(partition_by)}) LOCATION '{location}'"
-    )
-    if read_keyed(spark, path) is not None:
-        discover_partitions(spark, name, database)
+    create = f"{full} ({columns}) USING parquet PARTITIONED BY ({_quote(partition_by)}) LOCATION '{location}'"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        if _has_columns(spark, full, columns, partition_by):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(f"{database}.{name}")
+            return
+        spark.sql(f"DROP TABLE {full}")
+    before = spark.conf.get(_LISTED_PARTITIONS)
+    spark.conf.set(_LISTED_PARTITIONS, "false")
+    try:
+        spark.sql(f"CREATE TABLE {create}")
+    finally:
+        spark.conf.set(_LISTED_PARTITIONS, before)
+
+
+def _has_columns(spark: SparkSession, table: str, columns: str, partition_by: str) -> bool:
+    """Whether a table has these columns and looks its partitions up in its folder."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    if any(r["col_name"] == "Partition Provider" and r["data_type"] == "Catalog" for r in described):
+        return False
+    found = {(f.name, f.dataType.simpleString()) for f in spark.table(table).schema}
+    wanted = {(f.name, f.dataType.simpleString()) for f in spark.createDataFrame([], columns).schema}
+    return found == wanted and spark.table(table).columns[-1] == partition_by
 
 
 def discover_partitions(spark: SparkSession, name: str, database: str = "default") -> None:
-    """Add partitions found on storage and drop cached file listings."""
-    spark.catalog.recoverPartitions(f"{database}.{name}")
+    """Take up partitions written since the table was last read."""
     spark.catalog.refreshTable(f"{database}.{name}")
 
 

@@ -57,17 +57,19 @@ def write_partitioned(rows: DataFrame, folder: str, partition_by: str = "cluster
 
 
 def merge(spark: SparkSession, log_path: str, folder: str, *, columns: Sequence[str], key: Sequence[str] = KEY,
-          merged: str | None = None, through: int | None = None) -> None:
+          merged: str | None = None, after: int | None = None, through: int | None = None) -> None:
     """Write the newest row of each key to ``folder``, a new one.
 
     With ``merged``, the folder of an earlier merge that took the batches up to
-    ``through``, only later batches are read from the log. Nothing is written
+    ``after``, only later batches are read from the log. Batches beyond
+    ``through``, which may still be written, are left out. Nothing is written
     while the log is empty.
     """
     log = read_keyed(spark, log_path)
     if log is None:
         return
-    rows = log if through is None else log.where(F.col(BATCH) > F.lit(int(through)))
+    rows = log if after is None else log.where(F.col(BATCH) > F.lit(int(after)))
+    rows = rows if through is None else rows.where(F.col(BATCH) <= F.lit(int(through)))
     rows = rows.select(*columns, VERSION)
     before = None if merged is None else read_keyed(spark, merged)
     if before is not None:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txscore.operators import feed as ops
 from txscore.plans.inputs import feed_lines
 from txscore.session import run_dir
 from txscore.plans.reference_sql import FEED, with_ctes
+from txscore.sources.topic import FileTopic
 from txscore.streaming.relay import read_relayed, relay_batch
 
 # Reference SQL: forwarded payloads, rejects with reasons, messages per op.
@@ -22,10 +24,18 @@ def feed_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     Returns (msg_seq, payload) as read back from the topic folder.
     """
     out = out_dir or run_dir(spark, "feed_relay")
-    relay_batch(feed_lines(spark, tables_dir), 0, f"{out}/topic", f"{out}/rejects")
+    topic = FileTopic(f"{out}/topic")
+    if topic.is_used(spark):
+        raise ValueError(f"{out} already holds a relayed feed")
+    relay_batch(feed_lines(spark, tables_dir), 0, topic, f"{out}/rejects")
     return read_relayed(spark, f"{out}/topic")
 
 
+def feed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(msg_seq, payload) of every message that the relay forwards."""
+    return ops.classify_feed(feed_lines(spark, tables_dir)).where(F.col("status") == ops.FORWARD).select("msg_seq", "payload")
+
+
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed messages that cannot be relayed: (msg_seq, reason, line)."""
     return ops.feed_rejects(feed_lines(spark, tables_dir)).select("msg_seq", "reason", "line")

@@ -12,6 +12,7 @@ FEED_TABLE = "feed_messages"
 HISTORY_TABLE = "history_tx"
 MODELS_TABLE = "scoring_models"
 CENTERS_TABLE = "model_centers"
+BATCHES_TABLE = "stream_batches"
 
 DEFAULT_MODEL = 101
 RETRAINED_MODEL = 102

@@ -16,10 +16,12 @@ from txscore.plans.inputs import DEFAULT_MODEL, FEED_TABLE, TOPIC_TABLE, load_mo
 from txscore.schemas import SCORED_COLUMNS, SCORED_DDL
 from txscore.session import run_dir
 from txscore.sources.tables import stream_table
-from txscore.sources.topic import read_file_topic
+from txscore.sources.topic import BrokerTopic, FileTopic, broker_records, read_file_topic
+from txscore.streaming.app import LiveApplication, LiveFolders, output_rows
 from txscore.streaming.relay import read_relay_rejects, read_relayed, start_relay
 from txscore.streaming.scorer import ScoringTargets, merge_tables, read_quarantine, start_scoring
-from txscore.plans.feed import FEED_REJECTS_SQL, FEED_RELAY_SQL
+from txscore.streaming.traffic import read_traffic, start_traffic
+from txscore.plans.feed import FEED_REJECTS_SQL, FEED_RELAY_SQL, feed_payloads
 from txscore.plans.reference_sql import FEED, live, latest_per_key, nearest, with_ctes
 from txscore.plans.reference_sql import LIVE, SCORED_COLUMNS as _Q_SCORED, VALID
 from txscore.plans.tables import ALERTS_KEYED_WRITE_SQL, KEYED_WRITE_SQL
@@ -32,13 +34,31 @@ STREAM_ALERTS_SQL = ALERTS_KEYED_WRITE_SQL
 STREAM_REJECTS_SQL = with_ctes(LIVE) + 'SELECT "partition", "offset", reason, value FROM live WHERE reason IS NOT NULL'
 STREAM_RELAY_SQL = FEED_RELAY_SQL
 STREAM_RELAY_REJECTS_SQL = FEED_REJECTS_SQL
-FEED_TO_TABLES_SQL = with_ctes(
+_LIVE_TABLES = with_ctes(
     FEED,
     """relayed AS (SELECT 0 AS "partition", msg_seq AS "offset", CAST(NULL AS TIMESTAMP) AS "timestamp",
                          encode(payload) AS value FROM feed WHERE payload IS NOT NULL)""",
     live("relayed"), VALID, nearest("valid", '"partition", "offset"', DEFAULT_MODEL),
     latest_per_key("scored", '"offset" DESC'),
-) + f"SELECT {_Q_SCORED} FROM latest"
+)
+FEED_TO_TABLES_SQL = _LIVE_TABLES + f"SELECT {_Q_SCORED} FROM latest"
+LIVE_APPLICATION_SQL = _LIVE_TABLES + """
+SELECT 'topic' AS output, count(*) AS rows FROM relayed
+UNION ALL SELECT 'relay_rejects', count(*) FROM feed WHERE reason IS NOT NULL
+UNION ALL SELECT 'scoring_rejects', count(*) FROM live WHERE reason IS NOT NULL
+UNION ALL SELECT 'block_tx_stream', count(*) FROM latest
+UNION ALL SELECT 'tx_anomalies', count(*) FROM latest WHERE anomaly_score > threshold
+"""
+BROKER_RELAY_SQL = with_ctes(FEED) + (
+    "SELECT msg_seq, CAST(NULL AS BLOB) AS key, encode(payload) AS value FROM feed WHERE payload IS NOT NULL"
+)
+HOURLY_TRAFFIC_SQL = with_ctes(LIVE, VALID, nearest("valid", '"partition", "offset"', DEFAULT_MODEL)) + """
+SELECT time_bucket(INTERVAL 1 HOUR, l."timestamp") AS hour, count(*) AS records,
+       count(*) FILTER (WHERE l.reason IS NOT NULL) AS rejected, count(s.hash) AS scored,
+       count(*) FILTER (WHERE s.anomaly_score > s.threshold) AS alerts
+FROM live l LEFT JOIN scored s ON s."partition" = l."partition" AND s."offset" = l."offset"
+GROUP BY 1
+"""
 
 
 def run_scorer(spark: SparkSession, tables_dir: str, out: str, model_id: int = DEFAULT_MODEL,
@@ -101,3 +121,40 @@ def feed_to_tables(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT
     start_scoring(records, model, targets, f"{out}/score_checkpoint", trigger=RUN_ALL,
                   version_cols=("offset",)).awaitTermination()
     return final_rows(spark, merge_tables(spark, targets, model.threshold).scored, SCORED_COLUMNS, SCORED_DDL)
+
+
+def live_application(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL, out_dir: str | None = None,
+                     database: str = "default") -> DataFrame:
+    """Relay and scorer running together over the landed feed: the rows that each output holds in the end.
+
+    With the ``out_dir`` of an earlier run, stopped wherever it may be, the
+    application goes on from there.
+    """
+    folders = LiveFolders(out_dir or run_dir(spark, "live_application"))
+    lines = stream_table(spark, tables_dir, FEED_TABLE).select("msg_seq", "received_at", "line")
+    app = LiveApplication(lines, load_model(spark, tables_dir, model_id), folders, database=database)
+    app.finish()
+    return output_rows(spark, folders, app.results)
+
+
+def broker_relay(spark: SparkSession, tables_dir: str, servers: str | None = None, topic: str = "transactions",
+                 out_dir: str | None = None) -> DataFrame:
+    """Relay the feed to a topic as unkeyed records: (msg_seq, key, value) as the topic was handed them.
+
+    The topic is ``topic`` of the broker at ``servers``, or kept as files
+    without one. Rejected messages go to a folder beside the checkpoint.
+    """
+    out = out_dir or run_dir(spark, "broker_relay")
+    lines = stream_table(spark, tables_dir, FEED_TABLE).select("msg_seq", "received_at", "line")
+    to = BrokerTopic(servers, topic) if servers else FileTopic(f"{out}/topic")
+    start_relay(lines, to, f"{out}/rejects", f"{out}/checkpoint", trigger=RUN_ALL).awaitTermination()
+    sent = feed_payloads(spark, tables_dir) if servers else read_relayed(spark, f"{out}/topic")
+    return broker_records(sent.withColumnRenamed("payload", "value"), "msg_seq")
+
+
+def hourly_traffic(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT_MODEL, out_dir: str | None = None) -> DataFrame:
+    """Per hour of record time: records, rejected and scored ones, and alerts, kept by a stream."""
+    out = out_dir or run_dir(spark, "hourly_traffic")
+    records = stream_table(spark, tables_dir, TOPIC_TABLE)
+    start_traffic(records, load_model(spark, tables_dir, model_id), f"{out}/hours", f"{out}/checkpoint", trigger=RUN_ALL).awaitTermination()
+    return read_traffic(spark, f"{out}/hours")

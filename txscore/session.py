@@ -53,6 +53,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(located).isDirectory()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    located, files = _located(spark, path)
+    return files.exists(located)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    located, files = _located(spark, folder)
+    files.mkdirs(located)
+
+
+def move_folder(spark: SparkSession, folder: str, to: str) -> None:
+    """Give a folder its final name, which no other may have: readers see all of it at once."""
+    source, files = _located(spark, folder)
+    if not files.rename(source, _located(spark, to)[0]):
+        raise FileExistsError(f"could not move {folder} to {to}")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling job has written itself."""
     located, files = _located(spark, folder)

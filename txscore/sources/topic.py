@@ -7,9 +7,13 @@ line per message; it is what the feed relay writes and what the scorer reads.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txscore.session import exists, make_folder, move_folder
 from txscore.sources.tables import stream_folder
 
 # Layout of one record in a file-backed topic: one JSON object per line.
@@ -63,12 +67,59 @@ def topic_lines(records: DataFrame, partition: Column, offset: Column, timestamp
     )
 
 
-def publish_kafka(payloads: DataFrame, servers: str, topic: str) -> None:
-    """Send each ``value`` (JSON text) to a Kafka topic, unkeyed, as UTF-8."""
-    (
-        payloads.select(F.encode(F.col("value"), "UTF-8").alias("value"))
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("topic", topic)
-        .save()
-    )
+def broker_records(payloads: DataFrame, *keep: str) -> DataFrame:
+    """Topic records as a broker takes them: a NULL ``key``, and each JSON text's UTF-8 bytes as ``value``; ``keep`` columns first."""
+    return payloads.select(*keep, F.lit(None).cast("binary").alias("key"), F.encode(F.col("value"), "UTF-8").alias("value"))
+
+
+@dataclass(frozen=True)
+class FileTopic:
+    """A topic kept as files in ``folder``, one sub-folder per batch.
+
+    A batch appears whole and once: it is written aside and then moved, and a
+    batch that is there already is left as it is, since readers may have taken it.
+    """
+
+    folder: str
+
+    def create(self, spark: SparkSession) -> None:
+        make_folder(spark, self.folder)
+
+    def is_used(self, spark: SparkSession) -> bool:
+        return exists(spark, f"{self.folder}/batch_id=0")
+
+    def send(self, records: DataFrame, batch_id: int) -> None:
+        """Add ``records``, in the layout of ``FILE_TOPIC_DDL``."""
+        spark, final = records.sparkSession, f"{self.folder}/batch_id={int(batch_id)}"
+        if exists(spark, final):
+            return
+        aside = f"{self.folder}/_aside-{uuid.uuid4().hex[:12]}"
+        records.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(aside)
+        move_folder(spark, aside, final)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream of records."""
+        return read_file_topic(spark, self.folder, streaming=True)
+
+
+@dataclass(frozen=True)
+class BrokerTopic:
+    """A topic of a Kafka broker. A batch that is redone after a stop is sent again, as brokers do not know batches."""
+
+    servers: str
+    topic: str
+
+    def create(self, spark: SparkSession) -> None:
+        """Topics are the broker's own to create."""
+
+    def is_used(self, spark: SparkSession) -> bool:
+        """A broker's topic may have any number of writers."""
+        return False
+
+    def send(self, records: DataFrame, batch_id: int) -> None:
+        out = broker_records(records).write.format("kafka")
+        out.option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The topic as a stream of records, from its beginning when the reader has no checkpoint yet."""
+        return read_kafka(spark, self.servers, self.topic, options={"startingOffsets": "earliest"})

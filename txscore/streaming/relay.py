@@ -1,12 +1,10 @@
 """The feed relay as a stream: landed feed lines in, topic records out.
 
-Each micro-batch of lines is classified once. Forwarded payloads are written
-to the topic folder as one JSON line per message (the file-backed topic that
-the scorer reads), in the layout of Kafka records with ``offset`` = the
-message's landing number; rejects go to their own folder with their reason.
-Both outputs are written per batch with dynamic partition overwrite on the
-batch number, so a batch redone after a stop replaces its own earlier output
-and every message lands once.
+Each micro-batch of lines is classified once. Forwarded payloads go to the
+topic, which is a broker's or is kept as files; as files, ``offset`` is the
+message's landing number, and every message lands once whatever stops the relay.
+Rejects go to their own folder with their reason, where a batch that is redone
+replaces its own earlier output.
 """
 
 from __future__ import annotations
@@ -18,23 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txscore.operators.feed import FORWARD, REJECT, classify_feed
-from txscore.sources.topic import FILE_TOPIC_DDL, topic_lines
+from txscore.session import exists
+from txscore.sources.topic import FILE_TOPIC_DDL, BrokerTopic, FileTopic, topic_lines
 
 
-def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str,
+def relay_batch(batch: DataFrame, epoch: int, topic: FileTopic | BrokerTopic, rejects_path: str,
                 listener: Callable[[str, int], None] | None = None) -> None:
-    """Classify one batch of feed lines; write its forwards and its rejects."""
+    """Classify one batch of feed lines; send its forwards and write its rejects."""
     classified = classify_feed(batch).persist()
     try:
-        forwards = topic_lines(
+        topic.send(topic_lines(
             classified.where(F.col("status") == FORWARD),
             F.lit(0), F.col("msg_seq"), F.col("received_at"), F.col("payload"),
-        ).withColumn("batch_id", F.lit(int(epoch)))
-        (
-            forwards.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .partitionBy("batch_id").json(topic_path)
-        )
+        ), epoch)
         if listener:
             listener("topic", epoch)
         rejects = classified.where(F.col("status") == REJECT).select(
@@ -50,16 +44,23 @@ def relay_batch(batch: DataFrame, epoch: int, topic_path: str, rejects_path: str
         classified.unpersist()
 
 
-def start_relay(lines: DataFrame, topic_path: str, rejects_path: str, checkpoint: str, *,
+def start_relay(lines: DataFrame, topic: str | FileTopic | BrokerTopic, rejects_path: str, checkpoint: str, *,
                 trigger: dict | None = None, query_name: str | None = None,
                 listener: Callable[[str, int], None] | None = None) -> StreamingQuery:
     """Start relaying a stream of feed lines (msg_seq, received_at, line).
 
+    ``topic`` is a topic or the folder of one kept as files. Such a folder
+    belongs to one checkpoint: batch numbers begin anew with a new one, so this is refused.
     ``listener(stage, epoch)`` is called after each write of a batch.
     """
+    to = FileTopic(topic) if isinstance(topic, str) else topic
+    spark = lines.sparkSession
+    if to.is_used(spark) and not exists(spark, f"{checkpoint}/offsets"):
+        raise ValueError(f"{to} was written under another checkpoint than {checkpoint}")
+    to.create(spark)
 
     def run(batch: DataFrame, epoch: int) -> None:
-        relay_batch(batch, epoch, topic_path, rejects_path, listener)
+        relay_batch(batch, epoch, to, rejects_path, listener)
 
     writer = lines.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:
@@ -78,4 +79,4 @@ def read_relayed(spark, topic_path: str) -> DataFrame:
 
 def read_relay_rejects(spark, rejects_path: str) -> DataFrame:
     """(msg_seq, reason, line) of every message the relay rejected."""
-    return spark.read.parquet(rejects_path).select("msg_seq", "reason", "line")
+    return spark.read.schema("msg_seq BIGINT, reason STRING, line STRING").parquet(rejects_path)
