@@ -61,6 +61,7 @@ CASES = {
     "hourly_traffic": (streams.hourly_traffic, streams.HOURLY_TRAFFIC_SQL),
     "live_application": (streams.live_application, streams.LIVE_APPLICATION_SQL),
     "broker_relay": (streams.broker_relay, streams.BROKER_RELAY_SQL),
+    "wire_schema_profile": (live.wire_schema_profile, live.WIRE_SCHEMA_PROFILE_SQL),
     "stream_scoring": (streams.stream_scoring, streams.STREAM_SCORING_SQL),
     "stream_alerts": (streams.stream_alerts, streams.STREAM_ALERTS_SQL),
     "stream_rejects": (streams.stream_rejects, streams.STREAM_REJECTS_SQL),

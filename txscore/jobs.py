@@ -16,6 +16,7 @@ JOBS = {
     "negative_fee_transactions": live.negative_fee_transactions,
     "live_history_agreement": live.live_history_agreement,
     "topic_duplicate_hashes": live.topic_duplicate_hashes,
+    "wire_schema_profile": live.wire_schema_profile,
     "approx_distinct_hashes": live.approx_distinct_hashes,
     "history_features": history.history_features,
     "history_sample": history.history_sample,
@@ -50,6 +51,7 @@ JOBS = {
     "live_top_anomalies": tables.live_top_anomalies,
     "history_backfill": tables.history_backfill,
     "rescore_new_model": tables.rescore_new_model,
+    "cluster_count_choice": training.cluster_count_choice,
     "kmeans_fit": training.kmeans_fit,
     "model_roundtrip": training.model_roundtrip,
     "model_training": training.model_training,

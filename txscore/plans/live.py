@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txscore.operators import duplicates, features, parse
+from txscore.operators.json_profile import field_profile
 from txscore.plans.inputs import topic_records
 from txscore.plans.reference_sql import LIVE, history_total, live_total, with_ctes
 
@@ -46,6 +47,24 @@ SELECT hash, count(*) AS records, count(DISTINCT value) AS distinct_values,
 FROM live WHERE error IS NULL AND hash IS NOT NULL
 GROUP BY hash HAVING count(*) >= 2
 """
+# Every value of a document in turn, from the whole one down.
+WIRE_SCHEMA_PROFILE_SQL = with_ctes(LIVE, """
+nodes(rid, path, v) AS (
+  SELECT row_number() OVER (), '$', CAST(t AS JSON) FROM checked WHERE error IS NULL OR error = 'not_object'
+  UNION ALL
+  SELECT rid, path || c.suffix, c.child FROM nodes n, LATERAL (
+    SELECT '.' || k AS suffix, json_extract(n.v, '$."' || k || '"') AS child
+    FROM (SELECT unnest(CASE WHEN json_type(n.v) = 'OBJECT' THEN json_keys(n.v) ELSE [] END) AS k)
+    UNION ALL
+    SELECT '[]', e FROM (SELECT unnest(CASE WHEN json_type(n.v) = 'ARRAY' THEN CAST(n.v AS JSON[]) ELSE [] END) AS e)) c)
+""", """
+typed AS (
+  SELECT rid, path, CASE json_type(v) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+  FROM nodes)
+""").replace("WITH", "WITH RECURSIVE", 1) + """
+SELECT path, json_type, count(DISTINCT rid) AS records, count(*) AS occurrences FROM typed GROUP BY path, json_type
+"""
 
 
 def parsed(spark: SparkSession, tables_dir: str, keep=("partition", "offset")) -> DataFrame:
@@ -104,3 +123,6 @@ def scorable(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
     return features.valid_features(feats).select(*keep, *[c for c in FEATURE_COLUMNS if c not in keep])
 
 
+def wire_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that topic records really carry, with their JSON types and how often they occur."""
+    return field_profile(topic_records(spark, tables_dir))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from txscore.operators import reports, scoring
 from txscore.operators.model import ScoringModel, fit_pipeline, load_pipeline, save_pipeline
+from txscore.operators.model_choice import CHOICE_DDL, fit_choices
 from txscore.plans.history import TRAINING_ROWS, extract_rows
 from txscore.plans.inputs import DEFAULT_MODEL, load_model
 from txscore.plans.live import valid_features
 from txscore.schemas import FEATURES
-from txscore.session import run_dir
+from txscore.session import run_dir, stored
 from txscore.sources.csv import read_csv, write_csv
 from txscore.plans.reference_sql import LIVE, VALID, nearest, with_ctes
 
@@ -123,3 +124,21 @@ def pipeline_scores(spark: SparkSession, model_path: str, rows: DataFrame) -> Da
     return load_pipeline(f"{model_path}/pipeline").transform(rows)
 
 
+CLUSTER_COUNTS = range(2, 11)
+
+
+def cluster_count_choice(spark: SparkSession, tables_dir: str, counts: range = CLUSTER_COUNTS, limit: int = TRAINING_ROWS) -> DataFrame:
+    """The model fitted with 2 to 10 clusters: each cluster's rows, cost and centre.
+
+    ``total_costs`` of the result compares the fits: the number of clusters is
+    well chosen where more of them stop lowering the cost much.
+    """
+    training = stored(_complete(extract_rows(spark, tables_dir, limit)).select(*FEATURES), "cluster_count_choice")
+    if training.isEmpty():
+        return spark.createDataFrame([], CHOICE_DDL)
+    return fit_choices(training, counts, seed=SEED, max_iter=MAX_ITER, tol=TOL)
+
+
+def total_costs(choice: DataFrame) -> DataFrame:
+    """``(k, cost)``: the whole cost of the fit with k clusters."""
+    return choice.groupBy("k").agg(F.sum("cost").alias("cost")).orderBy("k")

@@ -15,12 +15,11 @@ import argparse
 from pyspark.sql import SparkSession
 
 from txscore.operators.model import ScoringModel
+from txscore.schemas import FEED_DDL
 from txscore.sources.tables import stream_folder
 from txscore.sources.topic import BrokerTopic
 from txscore.streaming.app import LiveApplication, LiveFolders
 
-FEED_DDL = "msg_seq BIGINT, received_at TIMESTAMP, line STRING"
-
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="txscore.streaming", description="Relay a transaction feed and score it, until stopped.")
