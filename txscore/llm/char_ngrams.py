@@ -194,9 +194,9 @@ def kneser_ney(counts: DataFrame, alphabet: Alphabet) -> CharModel:
     ones the number of different characters seen before; three discounts per order
     come from how many n-grams were seen once to four times.
     """
-    levels = [counts.checkpoint()]
+    levels = [stored(counts, "ngrams")]
     for order in range(ORDER - 1, 0, -1):
-        levels.append(levels[-1].groupBy(_context(order).alias("context"), "char").agg(F.count("*").alias("n")).checkpoint())
+        levels.append(stored(levels[-1].groupBy(_context(order).alias("context"), "char").agg(F.count("*").alias("n")), "ngrams"))
     lower = np.full(1, 1.0 / CHARACTERS, dtype=np.float32)
     all_shares, all_rests = [], []
     for order, level in enumerate(reversed(levels), start=1):
@@ -205,7 +205,7 @@ def kneser_ney(counts: DataFrame, alphabet: Alphabet) -> CharModel:
         ratio = seen[0] / (seen[0] + 2 * seen[1]) if seen[0] else 0.5
         cuts = [max(LEAST_CUT, k - (k + 1) * ratio * seen[k] / seen[k - 1]) if seen[k - 1] else 0.5 * k for k in (1, 2, 3)]
         cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-        totals = level.groupBy("context").agg(F.sum("n").alias("total"), F.sum(cut).alias("freed")).checkpoint()
+        totals = stored(level.groupBy("context").agg(F.sum("n").alias("total"), F.sum(cut).alias("freed")), "ngrams")
         shares = level.join(F.broadcast(totals) if order <= 2 else totals, "context").select("context", "char", ((F.col("n") - cut) / F.col("total")).alias("own"))
         rests = totals.select("context", (F.col("freed") / F.col("total")).alias("rest"))
         lower = _interpolated(shares, rests, lower, order, alphabet)
@@ -234,14 +234,16 @@ def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text"
     Columns of these names in ``docs`` are replaced.
     """
     alphabet = next(iter(models.values())).alphabet
-    shared = docs.sparkSession.sparkContext.broadcast((alphabet, {m: model.frequent for m, model in models.items()}))
+    context = docs.sparkSession.sparkContext
+    # One by one, so that no more than one table is being sent at a time.
+    shared = {m: context.broadcast(model.frequent) for m, model in models.items()}
     sums_of = ",".join(f"`{m}`:double" for m in models)
 
     @F.arrow_udf(f"struct<n_symbols:bigint,{sums_of},others:array<struct<context:bigint,char:bigint,n:bigint>>>")
     def score(texts: pa.Array) -> pa.Array:
-        own, tables = shared.value
+        tables = {m: table.value for m, table in shared.items()}
         counts, sums, others = [], {m: [] for m in tables}, []
-        for codes, lengths, rare in own.grams(texts):
+        for codes, lengths, rare in alphabet.grams(texts):
             counts.append(lengths)
             ends = np.cumsum(lengths)
             for m, table in tables.items():
@@ -259,11 +261,12 @@ def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text"
     # Rows are numbered, as ids may be equal or NULL, and saved, as another run may number them anew.
     scored = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), score(F.col(text_col).cast("binary")).alias("scores"), F.monotonically_increasing_id().alias("row_no"))
     scored = stored(scored, "losses")
-    shared.destroy()
+    for table in shared.values():
+        table.destroy()
     others = scored.select("row_no", F.inline("scores.others"))
     values = others.select("context", "char").distinct()
     for m, model in models.items():
-        values = model.log_probabilities(values, m).checkpoint()
+        values = stored(model.log_probabilities(values, m), "ngrams")
     more = others.join(values, ["context", "char"]).groupBy("row_no").agg(*[F.sum(F.col("n") * F.col(m)).alias(m) for m in models])
     n = F.col("scores.n_symbols")
     means = [F.when(n > 0, -(F.col("scores")[m] + F.coalesce(F.col(f"more.{m}"), F.lit(0.0))) / n).alias(m) for m in models]

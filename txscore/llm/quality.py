@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.llm.char_ngrams import Alphabet, CharModel, gram_counts, kneser_ney, losses
+from txscore.session import stored
 
 MAX_TRUSTED = 20_000
 STEADY_CHARS = 50
@@ -44,7 +45,8 @@ def fit_quality(
     share = min(1.0, max_trusted / max(1, trusted.count()))
     chosen = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < round(share * 1_000_000))
     # The ids are few: their number is bounded by max_trusted.
-    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang").checkpoint()
+    sample = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
+    sample = stored(sample, "trusted")
     alphabet = Alphabet.of(sample)
     model = kneser_ney(gram_counts(sample, alphabet), alphabet)
     scored = losses(sample, {"loss": model}).select("lang", "n_symbols", "loss").where("loss is not null").checkpoint()
