@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from txscore.plans import batches, feed, flow, history, live, scoring, streams, tables, training
+from txscore.plans import batches, feed, flow, history, live, rollout, scoring, streams, tables, training
 
 JOBS = {
     "feed_relay": feed.feed_relay,
@@ -52,6 +52,8 @@ JOBS = {
     "history_backfill": tables.history_backfill,
     "rescore_new_model": tables.rescore_new_model,
     "cluster_count_choice": training.cluster_count_choice,
+    "score_drift": rollout.score_drift,
+    "retrain_rollout": rollout.retrain_rollout,
     "kmeans_fit": training.kmeans_fit,
     "model_roundtrip": training.model_roundtrip,
     "model_training": training.model_training,
