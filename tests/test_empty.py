@@ -2,7 +2,7 @@
 
 import pytest
 
-from txscore.plans import feed, history, live, scoring, streams, tables, training
+from txscore.plans import alerts, feed, flow, history, live, scoring, streams, tables, training
 from txscore.session import run_dir
 
 EMPTY = ("feed_messages", "topic_records", "history_tx")
@@ -26,7 +26,7 @@ def empty_dir(spark, data_root):
     scoring.anomaly_scores, scoring.center_distances, scoring.threshold_alerts, scoring.cluster_profile,
     scoring.top_anomalies_per_cluster, scoring.top_anomalies, scoring.history_cluster_profile,
     tables.keyed_write, tables.history_backfill, training.kmeans_fit, training.model_training,
-    streams.stream_scoring,
+    streams.stream_scoring, streams.topic_archive, flow.wallet_profiles, alerts.alert_explanations, alerts.alert_confirmations,
 ])
 def test_empty_inputs_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0

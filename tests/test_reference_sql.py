@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from txscore.plans import batches, feed, flow, history, live, scoring, streams, tables, training
+from txscore.plans import alerts, batches, feed, flow, history, live, scoring, streams, tables, training
 
 TABLES = ("feed_messages", "topic_records", "history_tx", "scoring_models", "model_centers", "stream_batches")
 
@@ -55,6 +55,10 @@ CASES = {
     "history_backfill": (tables.history_backfill, tables.HISTORY_BACKFILL_SQL),
     "rescore_new_model": (tables.rescore_new_model, tables.RESCORE_NEW_MODEL_SQL),
     "anomaly_fund_flow": (flow.anomaly_fund_flow, flow.ANOMALY_FUND_FLOW_SQL),
+    "wallet_profiles": (flow.wallet_profiles, flow.WALLET_PROFILES_SQL),
+    "alert_explanations": (alerts.alert_explanations, alerts.ALERT_EXPLANATIONS_SQL),
+    "alert_confirmations": (alerts.alert_confirmations, alerts.ALERT_CONFIRMATIONS_SQL),
+    "topic_archive": (streams.topic_archive, streams.TOPIC_ARCHIVE_SQL),
     "model_roundtrip": (training.model_roundtrip, training.MODEL_ROUNDTRIP_SQL),
     "table_changes": (batches.table_changes, batches.TABLE_CHANGES_SQL),
     "alert_latency": (batches.alert_latency, batches.ALERT_LATENCY_SQL),

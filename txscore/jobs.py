@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from txscore.plans import batches, feed, flow, history, live, rollout, scoring, streams, tables, training
+from txscore.plans import alerts, batches, feed, flow, history, live, rollout, scoring, streams, tables, training
 
 JOBS = {
     "feed_relay": feed.feed_relay,
@@ -27,6 +27,9 @@ JOBS = {
     "history_duplicate_hashes": history.history_duplicate_hashes,
     "feature_stats": history.feature_stats,
     "anomaly_fund_flow": flow.anomaly_fund_flow,
+    "wallet_profiles": flow.wallet_profiles,
+    "alert_explanations": alerts.alert_explanations,
+    "alert_confirmations": alerts.alert_confirmations,
     "anomaly_scores": scoring.anomaly_scores,
     "standardized_features": scoring.standardized_features,
     "center_distances": scoring.center_distances,
@@ -61,6 +64,7 @@ JOBS = {
     "alert_latency": batches.alert_latency,
     "table_changes": batches.table_changes,
     "hourly_traffic": streams.hourly_traffic,
+    "topic_archive": streams.topic_archive,
     "broker_relay": streams.broker_relay,
     "live_application": streams.live_application,
     "stream_relay": streams.stream_relay,

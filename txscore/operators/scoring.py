@@ -61,3 +61,27 @@ def center_distances(df: DataFrame, model: ScoringModel, keep: Sequence[str]) ->
         F.sqrt("d2").alias("distance"),
         (F.col("cluster") == F.col("_best")).alias("is_nearest"),
     )
+
+
+def explanations(scored: DataFrame, model: ScoringModel) -> DataFrame:
+    """Each row's score taken apart: one row per feature of ``model``, with ``cluster`` and ``hash``.
+
+    ``deviation`` is how far the feature lies from the centre of the row's
+    cluster, in standard deviations, and above it if positive. ``share`` is the
+    part of the squared score that it causes; the shares of a row add up to 1.
+    A score of 0 has no shares (NULL).
+    """
+    centers = F.create_map(*[
+        part for n, c in zip(model.clusters, model.centers, strict=True)
+        for part in (F.lit(int(n)), F.array(*[F.lit(float(x)) for x in c]))
+    ])
+    parts = [
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("bigint").alias("value"),
+                 (z - centers[F.col("cluster")][j]).alias("deviation"))
+        for j, (name, z) in enumerate(zip(model.feature_names, z_columns(model), strict=True))
+    ]
+    square = F.col("anomaly_score") * F.col("anomaly_score")
+    return scored.select("cluster", "hash", square.alias("square"), F.inline(F.array(*parts))).select(
+        "cluster", "hash", "feature", "value", "deviation",
+        F.try_divide(F.col("deviation") * F.col("deviation"), F.col("square")).alias("share"),
+    )

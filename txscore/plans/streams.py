@@ -18,6 +18,7 @@ from txscore.session import run_dir
 from txscore.sources.tables import stream_table
 from txscore.sources.topic import BrokerTopic, FileTopic, broker_records, read_file_topic
 from txscore.streaming.app import LiveApplication, LiveFolders, output_rows
+from txscore.streaming.archive import read_archive, start_archive
 from txscore.streaming.relay import read_relay_rejects, read_relayed, start_relay
 from txscore.streaming.scorer import ScoringTargets, merge_tables, read_quarantine, start_scoring
 from txscore.streaming.traffic import read_traffic, start_traffic
@@ -52,6 +53,10 @@ UNION ALL SELECT 'tx_anomalies', count(*) FROM latest WHERE anomaly_score > thre
 BROKER_RELAY_SQL = with_ctes(FEED) + (
     "SELECT msg_seq, CAST(NULL AS BLOB) AS key, encode(payload) AS value FROM feed WHERE payload IS NOT NULL"
 )
+TOPIC_ARCHIVE_SQL = """
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, "partition", "offset", "timestamp", timestamp_type, topic, key, value
+FROM topic_records
+"""
 HOURLY_TRAFFIC_SQL = with_ctes(LIVE, VALID, nearest("valid", '"partition", "offset"', DEFAULT_MODEL)) + """
 SELECT time_bucket(INTERVAL 1 HOUR, l."timestamp") AS hour, count(*) AS records,
        count(*) FILTER (WHERE l.reason IS NOT NULL) AS rejected, count(s.hash) AS scored,
@@ -158,3 +163,10 @@ def hourly_traffic(spark: SparkSession, tables_dir: str, model_id: int = DEFAULT
     records = stream_table(spark, tables_dir, TOPIC_TABLE)
     start_traffic(records, load_model(spark, tables_dir, model_id), f"{out}/hours", f"{out}/checkpoint", trigger=RUN_ALL).awaitTermination()
     return read_traffic(spark, f"{out}/hours")
+
+
+def topic_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole topic, copied by a stream into files by day. With the ``out_dir`` of an earlier run, only what is new."""
+    out = out_dir or run_dir(spark, "topic_archive")
+    start_archive(stream_table(spark, tables_dir, TOPIC_TABLE), f"{out}/archive", f"{out}/checkpoint", trigger=RUN_ALL).awaitTermination()
+    return read_archive(spark, f"{out}/archive")
