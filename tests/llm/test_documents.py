@@ -217,12 +217,23 @@ def test_mix_meets_targets_in_whole_copies(spark):
     for source in own:
         of = [r for r in mixed[0] if r.source == source]
         assert all(r.target == pytest.approx(targets[source]) and r.source_size == own[source] and 0 <= r.copies <= 2 for r in of)
-        assert sum(r.copies * r.size for r in of) == pytest.approx(targets[source], abs=10)
+        lacking = targets[source] - sum(r.copies * r.size for r in of)
+        # No document that could have had one more copy fits in what is left.
+        once = [r.size for r in of if r.size and r.copies == int(targets[source] / own[source] + 1e-6)]
+        assert -1e-6 < lacking < min(once, default=1) or lacking == pytest.approx(0, abs=1e-6)
     assert mix(sizes.limit(0), source_targets(sizes.limit(0))).count() == 0
     rated = mix(sizes.withColumn("rate", F.when(F.col("doc_id") % 2 == 0, 0.5).otherwise(1.5)), source_targets(sizes)).collect()
     assert sum(r.copies * r.size for r in rated) == pytest.approx(sum(targets.values()), abs=40)
 
 
+def test_mix_keeps_columns_with_names_like_its_own(spark):
+    docs = [(i, "a", 3 * i, "x", i, -1.0) for i in range(40)]
+    sizes = spark.createDataFrame(docs, "doc_id long, source string, size long, priority string, row long, target double")
+    mixed = mix(sizes, source_targets(sizes.drop("target"))).collect()
+    assert {(r.doc_id, r.priority, r.row) for r in mixed} == {(i, "x", i) for i in range(40)}
+    assert {r.target for r in mixed} == {1.5 * sum(d[2] for d in docs)}
+
+
 def test_repeated_lines_match_all_pairs(spark, rows):
     def sets(line):
         return {line[i : i + 5] for i in range(max(1, len(line) - 4))}

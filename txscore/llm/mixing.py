@@ -74,48 +74,81 @@ def mix(sizes: DataFrame, targets: DataFrame, max_rate: float = MAX_RATE) -> Dat
     """``sizes`` with ``source_size``, ``target`` and ``copies``, the number of times that each document is taken.
 
     ``sizes`` has ``doc_id``, ``source``, ``size`` and, if wanted, a positive
-    base ``rate`` (1 without it). Rates are rounded down, and the rest of each
-    source's target is made up by one more copy of documents in a fixed random
-    order that favours larger remainders. Documents that would exceed it are
-    passed over for smaller ones, so a source misses its target by less than its
-    smaller documents' size. Equal rows may be taken differently; runs agree.
-    Documents of size 0 are taken as often as their rate says, rounded down.
+    base ``rate`` (1 without it). Its other columns stay, but for those with the
+    name of a new one. Rates are rounded down, and the rest of each source's
+    target is made up by one more copy of documents: first in a fixed random
+    order that favours larger remainders, then whatever still fits, the largest
+    first. So a source lacks less than any document that could have had one more
+    copy. Equal rows may be taken differently; runs agree. Documents of size 0
+    are taken as often as their rate says, rounded down.
     """
-    rated = sizes if "rate" in sizes.columns else sizes.withColumn("rate", F.lit(1.0))
+    base = F.col("rate") if "rate" in sizes.columns else F.lit(1.0)
+    rated = sizes.select(F.struct("*").alias("row"), "source", "size", base.alias("rate"))
     tilts = tilted_rates(rated.groupBy("source", "rate").agg(F.sum("size").alias("size")), targets, max_rate)
     plan = targets.alias("t").join(tilts.alias("x"), F.expr("t.source <=> x.source"), "left").select("t.*", "tilt")
-    rate = F.least(F.lit(max_rate), F.col("rate") * F.exp("tilt"))
+    rate = F.coalesce(F.least(F.lit(max_rate), F.col("rate") * F.exp("tilt")), F.lit(0.0))
+    whole = F.floor(F.col("tilted") + 1e-6)  # a rate that misses a whole number by a rounding error is that number
     docs = (
         rated.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source"))
-        .select("d.*", "source_size", "target", F.coalesce(rate, F.lit(0.0)).alias("tilted"))
-        # A rate that misses a whole number by a rounding error is that number.
-        .withColumn("copies", F.floor(F.col("tilted") + 1e-6))
-        .withColumn("rest", F.greatest(F.col("tilted") - F.col("copies"), F.lit(0.0)))
-        .withColumn("priority", F.try_divide(_uniform("doc_id", "size"), F.col("rest")))
+        .select("row", "d.source", "size", "source_size", "target", rate.alias("tilted"))
+        .select("row", "source", "size", "source_size", "target", whole.alias("copies"), (F.col("tilted") - whole).alias("rest"))
+        .withColumn("priority", F.when(F.col("rest") > 1e-6, _uniform("row.doc_id", "size") / F.col("rest")))
         .checkpoint()
     )
-    for _ in range(3):
-        docs = _one_more(docs)
-    return docs.drop("tilted", "rest", "priority", "rate" if "rate" not in sizes.columns else "")
+    docs = _one_more(docs, _lacking(docs), ["source"]).checkpoint()
+    docs = _one_more(docs, _largest_fitting(docs), ["source", "size"])
+    new = ("source_size", "target", "copies")
+    return docs.select(*[F.col("row")[c].alias(c) for c in sizes.columns if c.lower() not in new], *new)
 
 
-def _one_more(docs: DataFrame) -> DataFrame:
-    """One more copy of the first documents in order that fit in what their source still lacks."""
-    taken = docs.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
-    lacking = docs.alias("d").join(taken.alias("t"), F.expr("d.source <=> t.source")).select("d.*", (F.col("target") - F.col("taken")).alias("lack"))
-    open_size = F.when((F.col("rest") > 1e-6) & (F.col("size") > 0) & (F.col("size") <= F.col("lack")), F.col("size")).otherwise(0)
+def _open() -> Column:
+    """True for documents that may have one more copy; those that had it have no priority any more."""
+    return F.col("priority").isNotNull() & (F.col("size") > 0) & F.coalesce(F.col("size") <= F.col("room"), F.lit(False))
+
+
+def _lacking(docs: DataFrame) -> DataFrame:
+    """``room``, the size that each source still lacks, and the mean remainder (``rest``) of its documents' rates."""
+    taken = F.sum(F.col("size") * F.col("copies"))
+    mean = F.coalesce(F.avg(F.when(F.col("priority").isNotNull(), F.col("rest"))), F.lit(1.0))
+    return docs.groupBy("source").agg((F.max("target") - taken).alias("room"), mean.alias("mean_rest"))
+
+
+def _largest_fitting(docs: DataFrame) -> DataFrame:
+    """How much ``room`` each ``size`` of document gets of what its source lacks, the largest size first.
+
+    One task sees a source's different sizes with their counts, not its documents.
+    """
+    lacking = _lacking(docs)
+    fitting = docs.alias("d").join(lacking.alias("r"), F.expr("d.source <=> r.source")).where(_open())
+    counts = fitting.groupBy("d.source", "size", "room", "mean_rest").agg(F.count("*").alias("n"))
+    by_size = counts.groupBy("source", "room", "mean_rest").agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+
+    def fill(state: Column, group: Column) -> Column:
+        size = group["size"]
+        room = F.least(group["n"], F.floor(state["left"] / size)) * size
+        more = F.array_append(state["rooms"], F.struct(size.alias("size"), room.alias("room")))
+        return F.struct((state["left"] - room).alias("left"), F.when(room > 0, more).otherwise(state["rooms"]).alias("rooms"))
+
+    start = F.struct(F.col("room").alias("left"), F.array().cast("array<struct<size: bigint, room: bigint>>").alias("rooms"))
+    return by_size.select("source", "mean_rest", F.inline(F.aggregate("sizes", start, fill)["rooms"]))
+
+
+def _one_more(docs: DataFrame, rooms: DataFrame, keys: list[str]) -> DataFrame:
+    """One more copy of the first documents in order whose sizes add up to no more than the ``room`` of their ``keys``."""
+    same = " and ".join(f"d.{k} <=> r.{k}" for k in keys)
+    marked = docs.alias("d").join(rooms.alias("r"), F.expr(same), "left").select("d.*", "room", "mean_rest")
     # Sums in two steps, as one source may hold much of the corpus: within shards of the order, then over the shards' sums.
-    shard = F.when(open_size > 0, F.least(F.floor(F.least("priority", F.lit(2.0)) * (SHARDS // 2)), F.lit(SHARDS))).otherwise(-1 - F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)))
-    ordered = lacking.select("*", open_size.alias("open"), shard.alias("shard"))
-    sums = ordered.groupBy("source", "shard").agg(F.sum("open").alias("sum"))
-    before = sums.select("source", "shard", (F.sum("sum").over(Window.partitionBy("source").orderBy("shard")) - F.col("sum")).alias("before"))
-    within = F.sum("open").over(Window.partitionBy("source", "shard").orderBy("priority", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
-    placed = ordered.select("*", within.alias("within")).alias("d").join(before.alias("b"), F.expr("d.source <=> b.source and d.shard = b.shard"))
-    more = (F.col("open") > 0) & (F.col("before") + F.col("within") <= F.col("lack"))
-    columns = [F.col(f"d.{c}") for c in docs.columns if c not in ("copies", "rest")]
-    return placed.select(
-        *columns, (F.col("copies") + more.cast("long")).alias("copies"), F.when(more, 0.0).otherwise(F.col("rest")).alias("rest")
-    ).checkpoint()
+    # Multiplied by the mean remainder, priorities are spread much alike in every source, mostly between 0 and 1.
+    place = F.col("priority") * F.col("mean_rest")
+    ordered = marked.where(_open()).withColumn("shard", F.floor(place / (place + 1) * SHARDS))
+    sums = ordered.groupBy(*keys, "shard").agg(F.sum("size").alias("sum"))
+    before = sums.select(*keys, "shard", (F.sum("sum").over(Window.partitionBy(*keys).orderBy("shard")) - F.col("sum")).alias("before"))
+    within = F.sum("size").over(Window.partitionBy(*keys, "shard").orderBy("priority", "row.doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
+    placed = ordered.select("*", within.alias("within")).alias("d").join(before.alias("r"), F.expr(f"{same} and d.shard = r.shard"))
+    more = F.col("before") + F.col("within") <= F.col("room")
+    changed = {"copies": F.col("copies") + more.cast("long"), "priority": F.when(~more, F.col("priority"))}
+    others = marked.where(~_open()).select(*docs.columns)
+    return placed.select(*[changed.get(c, F.col(f"d.{c}")).alias(c) for c in docs.columns]).union(others)
 
 
 def _uniform(*columns: str) -> Column:
