@@ -4,8 +4,8 @@ A fingerprint has a bit set where over half of the hashes of a text's word
 shingles have it set. Texts with fingerprints that differ in a few bits are
 linked, and linked texts form a group.
 
-Pairs meet in buckets: 64 bits are cut into one block more than the bits that
-may differ, so two fingerprints to be linked agree in a whole block. A table of
+Pairs meet in buckets: 64 bits are cut into two blocks more than the bits that
+may differ, so two fingerprints to be linked agree in two whole blocks. A table of
 distances to fixed reference fingerprints (pivots) then discards pairs: by the
 triangle inequality, linked fingerprints differ by no more than the allowed
 bits in any coordinate. Pairs that survive are verified bit by bit.
@@ -14,11 +14,13 @@ bits in any coordinate. Pairs that survive are verified bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.llm.components import linked_components, meeting
@@ -90,22 +92,35 @@ def near_duplicate_groups(
 
 
 def _in_buckets(texts: DataFrame, max_bits: int) -> DataFrame:
-    """Each fingerprint once per block of its bits, with its row of the pivot table."""
-    edges = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    blocks = [
-        F.xxhash64(F.lit(i), F.shiftrightunsigned("bits", low).bitwiseAND(F.lit((1 << (high - low)) - 1)))
-        for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
-    ]
+    """Each fingerprint once per pair of blocks of its bits, with its row of the pivot table.
+
+    The distances to the pivots take a byte each, eight to a number.
+    """
+    edges = [64 * i // (max_bits + 2) for i in range(max_bits + 3)]
+    masks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    buckets = [F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(_signed(a | b)))) for i, (a, b) in enumerate(combinations(masks, 2))]
     pivots = np.random.default_rng(SEED).integers(-(2**63), 2**63 - 1, PIVOTS).tolist()
-    distances = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(p))).cast("tinyint").alias(f"pivot_{i}") for i, p in enumerate(pivots)]
-    return texts.select("*", *distances).select("*", F.explode(F.array(*blocks)).alias("bucket"))
+    distances = [F.bit_count(F.col("bits").bitwiseXOR(F.lit(p))).cast("long") for p in pivots]
+    packed = [
+        reduce(Column.bitwiseOR, [F.shiftleft(d, 8 * i) for i, d in enumerate(distances[at : at + 8])]).alias(f"pivots_{at // 8}")
+        for at in range(0, PIVOTS, 8)
+    ]
+    return texts.select("*", *packed).select("*", F.explode(F.array(*buckets)).alias("bucket"))
+
+
+def _signed(bits: int) -> int:
+    """64 bits as the signed number that Spark holds them in."""
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
 def _within(max_bits: int):
-    def near(a: str, b: str):
+    def distance(side: str, i: int) -> Column:
+        return F.shiftrightunsigned(f"{side}.pivots_{i // 8}", 8 * (i % 8)).bitwiseAND(F.lit(255))
+
+    def near(a: str, b: str) -> Column:
         differs = F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= max_bits
         for i in reversed(range(PIVOTS)):
-            differs = (F.abs(F.col(f"{a}.pivot_{i}") - F.col(f"{b}.pivot_{i}")) <= max_bits) & differs
+            differs = (F.abs(distance(a, i) - distance(b, i)) <= max_bits) & differs
         return differs
 
     return near
