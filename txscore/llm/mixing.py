@@ -140,7 +140,8 @@ def _one_more(docs: DataFrame, rooms: DataFrame, keys: list[str]) -> DataFrame:
     # Sums in two steps, as one source may hold much of the corpus: within shards of the order, then over the shards' sums.
     # Multiplied by the mean remainder, priorities are spread much alike in every source, mostly between 0 and 1.
     place = F.col("priority") * F.col("mean_rest")
-    ordered = marked.where(_open()).withColumn("shard", F.floor(place / (place + 1) * SHARDS))
+    # Dealt by shard too, as the join before may have dealt them by their keys alone.
+    ordered = marked.where(_open()).withColumn("shard", F.floor(place / (place + 1) * SHARDS)).repartition(*keys, "shard")
     sums = ordered.groupBy(*keys, "shard").agg(F.sum("size").alias("sum"))
     before = sums.select(*keys, "shard", (F.sum("sum").over(Window.partitionBy(*keys).orderBy("shard")) - F.col("sum")).alias("before"))
     within = F.sum("size").over(Window.partitionBy(*keys, "shard").orderBy("priority", "row.doc_id", "size").rowsBetween(Window.unboundedPreceding, 0))
