@@ -152,6 +152,21 @@ def test_hourly_traffic_in_any_order(spark, data_root):
     assert_same_rows(as_dicts(read_traffic(spark, f"{out}/hours")), want, list(want[0]), ["hour"])
 
 
+def test_hourly_counts_are_not_held_by_one_task(spark, data_root):
+    folder, out = f"{data_root}/odd", run_dir(spark, "test_traffic_tasks")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        records = landed(spark, folder, "topic_records", out, 1)
+        query = start_traffic(records, load_model(spark, folder), f"{out}/hours", f"{out}/checkpoint", trigger=RUN_ALL)
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 7 in {stage.numTasks for stage in stages if stage}
+
+
 def test_changes_lead_from_one_state_to_the_next(spark, data_root):
     """Upserting the changes into the table at the first moment gives the table at the second."""
     folder = f"{data_root}/odd"

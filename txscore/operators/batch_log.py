@@ -29,7 +29,7 @@ def log_scored(records: DataFrame, batch_id: int, path: str) -> None:
     ranges = records.groupBy("partition").agg(F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
     rows = ranges.select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"), "partition", "from_offset", "until_offset",
                          F.lit(None).cast("timestamp").alias("written_at"))
-    rows.coalesce(1).write.mode("append").parquet(path)
+    rows.repartition(1).write.mode("append").parquet(path)
 
 
 def log_written(spark: SparkSession, path: str, through: int) -> None:
@@ -37,7 +37,7 @@ def log_written(spark: SparkSession, path: str, through: int) -> None:
     now = F.lit(dt.datetime.now(dt.timezone.utc))
     log = read_batch_log(spark, path).where(F.col("batch_id") <= F.lit(int(through)))
     waiting = log.groupBy(*_RANGE).agg(F.max("written_at").alias("written_at")).where("written_at IS NULL")
-    waiting.withColumn("written_at", now).coalesce(1).write.mode("append").parquet(path)
+    waiting.withColumn("written_at", now).repartition(1).write.mode("append").parquet(path)
 
 
 def records_in_batches(records: DataFrame, log: DataFrame) -> DataFrame:

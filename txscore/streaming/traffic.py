@@ -35,7 +35,8 @@ def start_traffic(records: DataFrame, model: ScoringModel, folder: str, checkpoi
     """Start counting a stream of topic records; ``folder`` receives the counts."""
 
     def run(changed: DataFrame, epoch: int) -> None:
-        changed.withColumn("batch_id", F.lit(int(epoch)).cast("bigint")).coalesce(1).write.mode("overwrite").option(
+        # Not coalesced, as one task would then hold the memory of all partitions of the counts.
+        changed.withColumn("batch_id", F.lit(int(epoch)).cast("bigint")).repartition(1).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(folder)
 
     writer = traffic(records, model).writeStream.outputMode("update").foreachBatch(run).option("checkpointLocation", checkpoint)
