@@ -305,3 +305,18 @@ def test_rules_match_their_statement(spark, rows):
 def test_word_count(spark):
     got = spark.createDataFrame([(None,), ("",), (" a b \x0b c\n",)], "text string").select(word_count()).collect()
     assert [r[0] for r in got] == [0, 0, 2]
+
+
+def test_long_near_copies_are_kept_as_texts(spark, tmp_path):
+    """Hashes of all shingles would take several times the room of the made-up lines themselves."""
+    rng = random.Random(7)
+    lines = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(6000)).strip() for _ in range(100)]
+    docs = spark.createDataFrame([*enumerate(lines), *enumerate([f"{line}!" for line in lines], 1000)], "doc_id long, text string")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+
+    def kept():
+        return sum(p.stat().st_size for p in folder.rglob("*part-*") if p.is_file())
+
+    before = kept()
+    assert repeated_lines(docs).where("not first").count() == 100
+    assert kept() - before < 2 * 2 * sum(map(len, lines))

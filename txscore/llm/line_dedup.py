@@ -10,10 +10,13 @@ of each component the first line of the first document stays.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.llm.components import linked_components, meeting
+from txscore.session import stored
 
 SIMILARITY = 0.8
 FILTER_BITS = 1 << 24
@@ -22,6 +25,9 @@ SHINGLE_CHARS = 5
 POINTS = [round((i + 0.5) * 2**32 / 12) - 2**31 for i in range(12)]
 # Hashes in a bucket. Short lines have too few for long runs without a difference.
 RUN, SHORT_RUN, SHORT_LINE = 5, 3, 32
+# Bits kept of the first hash after each point, and how many of these near copies share at least. At a similarity of
+# 0.8 each is shared with that probability, so one pair in 17,000 shares fewer; unlike lines seldom share so many.
+FIRST_BITS, SHARED_FIRSTS = 5, 4
 
 
 def normalised_lines(text: Column) -> Column:
@@ -31,35 +37,42 @@ def normalised_lines(text: Column) -> Column:
 
 def shingle_hashes(line: Column) -> Column:
     """The different hashes of the shingles of ``line``, in order; a shorter line is one shingle."""
+    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
+    whole = F.when(F.char_length(line) < SHINGLE_CHARS, F.array(line)).otherwise(shingles)
+    return F.sort_array(F.array_distinct(F.transform(whole, lambda s: F.hash(s))))
 
-    def shingles(chars: Column) -> Column:
-        hashes = F.transform(chars, lambda c, i: F.hash(c, *[F.get(chars, i + n) for n in range(1, SHINGLE_CHARS)]))
-        return F.slice(hashes, 1, F.greatest(F.size(chars) - (SHINGLE_CHARS - 1), F.lit(1)))
-
-    return F.sort_array(F.array_distinct(F.transform(F.array(F.split(line, "")), shingles)[0]))
 
+def _with_buckets(lines: DataFrame, similarity: float) -> DataFrame:
+    """``lines`` with figures of ``line``'s shingles in its place: their number (``size``), ``firsts`` and ``buckets``.
 
-def _buckets(hashes: Column, similarity: float) -> Column:
-    """A number for the run of hashes from each point on, the first hash following the last.
-
-    Lines that are alike differ in size by the factor ``similarity`` at most, so
-    two of them always have runs of the same length.
+    ``buckets`` has a number for the run of hashes from each point on, the first
+    hash following the last; ``firsts`` has bits of the first hash of each run. Lines that are alike differ in size by the
+    factor ``similarity`` at most, so two of them always have runs of the same length.
     """
+    keep = [c for c in lines.columns if c != "line"]
+    hashed = lines.select(*keep, shingle_hashes(F.col("line")).alias("own"))
+    merged = F.sort_array(F.concat("own", F.array(*[F.lit(p) for p in POINTS])))
+    ring = F.concat("own", F.slice("own", 1, RUN))
+    rings = hashed.select(*keep, F.size("own").alias("size"), merged.alias("merged"), ring.alias("ring"))
+    # A point's place among the hashes, less the points before it, is the number of smaller hashes.
+    starts = [(F.array_position("merged", F.lit(p)) - i).cast("int") for i, p in enumerate(POINTS)]
+    runs = rings.select(*keep, "size", F.array(*[F.slice("ring", start, RUN) for start in starts]).alias("runs"))
 
-    def runs(own: Column) -> Column:
-        # A point's place among the hashes, less the points before it, is the number of smaller hashes.
-        merged = F.sort_array(F.concat(own, F.array(*[F.lit(p) for p in POINTS])))
-        starts = F.transform(F.array(merged), lambda m: F.array(*[F.array_position(m, F.lit(p)) - i for i, p in enumerate(POINTS)]))[0]
-        ring = F.concat(own, F.slice(own, 1, RUN))
+    def of_length(n: int) -> Column:
+        return F.transform("runs", lambda run, i: F.xxhash64(F.lit(n), i, F.slice(run, 1, n)))
 
-        def of_length(n: int) -> Column:
-            return F.transform(starts, lambda start, i: F.xxhash64(F.lit(n), i, F.slice(ring, start.cast("int"), n)))
+    none = F.array().cast("array<bigint>")
+    long_runs = F.when(F.col("size") > SHORT_LINE, of_length(RUN)).otherwise(none)
+    short_runs = F.when(F.col("size") * similarity <= SHORT_LINE, of_length(SHORT_RUN)).otherwise(none)
+    bits = [F.shiftleft(F.col("runs")[i][0].bitwiseAND(2**FIRST_BITS - 1).cast("long"), FIRST_BITS * i) for i in range(len(POINTS))]
+    firsts = functools.reduce(Column.bitwiseOR, bits)
+    return runs.select(*keep, "size", firsts.alias("firsts"), F.array_distinct(F.concat(long_runs, short_runs)).alias("buckets"))
 
-        none = F.array().cast("array<bigint>")
-        long_runs = F.when(F.size(own) > SHORT_LINE, of_length(RUN)).otherwise(none)
-        return F.concat(long_runs, F.when(F.size(own) * similarity <= SHORT_LINE, of_length(SHORT_RUN)).otherwise(none))
 
-    return F.transform(F.array(hashes), runs)[0]
+def _shared_firsts(x: Column, y: Column) -> Column:
+    """How many points have the same bits in ``x`` and ``y``, the ``firsts`` of two lines."""
+    differing = x.bitwiseXOR(y)
+    return sum((F.shiftright(differing, FIRST_BITS * i).bitwiseAND(2**FIRST_BITS - 1) == 0).cast("int") for i in range(len(POINTS)))
 
 
 def _among(nodes: DataFrame) -> Column:
@@ -87,31 +100,32 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         docs.where("doc_id is not null").select("doc_id", F.posexplode(normalised_lines(F.col("text"))).alias("line_no", "line"))
         .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
     )
-    signed = F.transform(F.array(shingle_hashes(F.col("line"))), lambda own: F.struct(F.size(own).alias("size"), _buckets(own, similarity).alias("buckets")))[0]
-    places = lines.select("doc_id", "line_no", "node", signed.alias("s")).select("doc_id", "line_no", "node", "s.*").checkpoint()
-    texts = places.groupBy("node").agg(F.count("*").alias("weight"), *[F.first(c).alias(c) for c in places.columns[3:]])
-    candidates = meeting(texts.select("node", "weight", "size", F.explode(F.array_distinct("buckets")).alias("bucket")))
-    wanted = candidates.select("node").distinct()
-    hashes = (
-        lines.select("node", "line").where(_among(wanted)).join(wanted, "node", "left_semi")
-        .groupBy("node").agg(F.first("line").alias("line"))
-        .select("node", shingle_hashes(F.col("line")).alias("hashes")).checkpoint()
-    )
+    places = stored(lines.select("doc_id", "line_no", "node"), "lines")
+    signed = _with_buckets(lines.select("node", "line"), similarity)
+    texts = signed.groupBy("node").agg(F.count("*").alias("weight"), *[F.first(c).alias(c) for c in ("size", "firsts", "buckets")])
+    candidates = meeting(texts.select("node", "weight", "size", "firsts", F.explode("buckets").alias("bucket")))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        x, y = (hashes.select(F.col("node").alias(side), F.col("hashes").alias(f"of_{side}")) for side in "ab")
+        pairs = pairs.distinct().checkpoint()
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        found = lines.select("node", "line").where(_among(wanted)).join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
+        found = stored(found, "lines")
+        # Texts take less room than their hashes, so pairs travel with texts. The generator keeps the filter from hashing them again.
+        x, y = (found.select(F.col("node").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
+        hashes = F.struct(*[shingle_hashes(F.col(f"line_{side}")).alias(f"of_{side}") for side in "ab"])
         both = F.size(F.array_intersect("of_a", "of_b"))
         # |a and b| / |a or b| >= similarity, with |a or b| = |a| + |b| - |a and b|
         alike = (1 + similarity) * both >= similarity * (F.size("of_a") + F.size("of_b"))
-        return pairs.distinct().join(x, "a").join(y, "b").where(alike).select("a", "b")
+        return pairs.join(x, "a").join(y, "b").select("a", "b", F.inline(F.array(hashes))).where(alike).select("a", "b")
 
     def near(a: str, b: str) -> Column:
-        # Sets of more different sizes can't be alike.
+        # Sets of more different sizes can't be alike, and sets that are have most first hashes in common.
         x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
-        return (x >= similarity * y) & (y >= similarity * x)
+        return (x >= similarity * y) & (y >= similarity * x) & (_shared_firsts(F.col(f"{a}.firsts"), F.col(f"{b}.firsts")) >= SHARED_FIRSTS)
 
     linked = linked_components(candidates, near, confirmed)
-    repeated = texts.select("node", "weight").join(linked, "node", "left").where("weight > 1 or component is not null")
+    weights = places.groupBy("node").agg(F.count("*").alias("weight"))
+    repeated = weights.join(linked, "node", "left").where("weight > 1 or component is not null")
     grouped = (
         places.select("doc_id", "line_no", "node").join(repeated.select("node", F.coalesce("component", "node").alias("component")), "node")
         .drop("node").checkpoint()
