@@ -2,8 +2,10 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from txscore.llm.line_dedup import normalised_lines, remove_repeated_lines, repe
 from txscore.llm.line_rules import apply_rules
 from txscore.llm.mixing import mix, source_targets, word_count
 from txscore.llm.packing import pack, packing_plan, token_pieces
+from txscore.llm.shingles import alike, line_figures
 from txscore.llm.simhash import near_duplicate_groups
 from txscore.llm.token_counts import WORD_START, UnigramCounter, token_counts
+from txscore.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -307,7 +311,7 @@ def test_word_count(spark):
     assert [r[0] for r in got] == [0, 0, 2]
 
 
-def test_long_near_copies_are_kept_as_texts(spark, tmp_path):
+def test_long_near_copies_are_kept_as_texts(spark):
     """Hashes of all shingles would take several times the room of the made-up lines themselves."""
     rng = random.Random(7)
     lines = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(6000)).strip() for _ in range(100)]
@@ -320,3 +324,20 @@ def test_long_near_copies_are_kept_as_texts(spark, tmp_path):
     before = kept()
     assert repeated_lines(docs).where("not first").count() == 100
     assert kept() - before < 2 * 2 * sum(map(len, lines))
+
+
+def test_shingles_of_pairs_are_compared_exactly():
+    """Made-up lines of all lengths, over the edge of what is hashed at once, one of them not valid UTF-8."""
+    rng = random.Random(3)
+    a = ["", "a", "abcd", "abcde", "日本", "x" * 50, *(" ".join(words_of(rng, n)) for n in range(1, 60)), "long " * 300_000]
+    b = [line[:-1] if i % 3 else line.replace("a", "e", 2) for i, line in enumerate(a)]
+
+    def sets(line):
+        return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
+
+    want = [len(sets(x) & sets(y)) >= 0.8 * len(sets(x) | sets(y)) for x, y in zip(a, b, strict=True)]
+    x, y = (pa.array([*(line.encode() for line in lines), b"\xff\xfe broken"]) for lines in (a, b))
+    assert alike(x, y, 0.8).to_pylist() == [*want, True]
+    figures = line_figures(x, 0.8).to_pylist()
+    assert [f["size"] for f in figures[:-1]] == [len(sets(line)) for line in a]
+    assert all(len(f["buckets"]) == (24 if 32 < f["size"] <= 40 else 12) for f in figures)

@@ -1,0 +1,100 @@
+"""Sets of overlapping character shingles, hashed for many lines at once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+SHINGLE_CHARS = 5
+# Where buckets start, evenly spread over the hashes.
+POINTS = np.array([round((i + 0.5) * 2**32 / 12) for i in range(12)], dtype=np.uint64)
+# Hashes in a bucket. Short lines have too few for long runs without a difference.
+RUN, SHORT_RUN, SHORT_LINE = 5, 3, 32
+# Bits kept of the first hash after each point.
+FIRST_BITS = 5
+FIGURES_DDL = "struct<size:int,firsts:bigint,buckets:array<bigint>>"
+_AT_ONCE = 1 << 20  # bytes of text hashed together; longer lines are hashed alone
+_NO_CHAR = 0x110000
+_LOW = np.uint64(2**32 - 1)
+_WORD = np.uint64(32)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def _parts(sizes: np.ndarray) -> Iterator[slice]:
+    """Slices of rows that have about ``_AT_ONCE`` bytes together."""
+    part = np.cumsum(sizes) // _AT_ONCE
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+    return (slice(a, b) for a, b in zip(edges, edges[1:], strict=False))
+
+
+def shingle_keys(lines: pa.Array) -> np.ndarray:
+    """Each line's different shingles in order, as its row number (upper half) and a hash (lower half).
+
+    A line shorter than a shingle is one shingle. ``lines`` are UTF-8 bytes.
+    """
+    texts = [line.decode("utf-8", "replace") for line in lines.to_pylist()]
+    gap = "\0" * SHINGLE_CHARS
+    chars = np.frombuffer("".join(text + gap for text in texts).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(lengths + SHINGLE_CHARS)
+    chars[(ends[:, None] - np.arange(1, SHINGLE_CHARS + 1)).ravel()] = _NO_CHAR
+    counts = np.maximum(lengths - SHINGLE_CHARS + 1, 1)
+    rows = np.repeat(np.arange(len(texts)), counts)
+    starts = np.arange(len(rows)) + np.repeat(ends - lengths - SHINGLE_CHARS - (np.cumsum(counts) - counts), counts)
+    hashes = np.zeros(len(rows), np.uint64)
+    for n in range(SHINGLE_CHARS):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + chars[starts + n]
+    keys = np.sort((rows.astype(np.uint64) << _WORD) | (_mixed(hashes) >> _WORD))
+    return keys[np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1]))]
+
+
+def line_figures(lines: pa.Array, similarity: float) -> pa.Array:
+    """The number of each line's different shingles (``size``), its ``firsts`` and its ``buckets``.
+
+    ``buckets`` has a number for the run of hashes from each point on, the first
+    hash following the last; ``firsts`` has bits of the first hash of each run.
+    Lines that are alike differ in size by the factor ``similarity`` at most, so
+    two of them always have runs of the same length.
+    """
+    found = []
+    for part in _parts(pc.binary_length(lines).to_numpy(zero_copy_only=False)):
+        keys = shingle_keys(lines[part])
+        n = part.stop - part.start
+        size = np.bincount((keys >> _WORD).astype(np.int64), minlength=n)
+        begin = (np.cumsum(size) - size)[:, None]
+        after = np.searchsorted(keys, (np.arange(n, dtype=np.uint64) << _WORD)[:, None] | POINTS) - begin
+        runs = np.stack([keys[begin + (after + i) % size[:, None]] & _LOW for i in range(RUN)])
+        firsts = ((runs[0] & np.uint64(2**FIRST_BITS - 1)) << (np.arange(len(POINTS), dtype=np.uint64) * np.uint64(FIRST_BITS))).sum(axis=1)
+        buckets = []
+        for length in (RUN, SHORT_RUN):
+            bucket = np.broadcast_to(np.arange(len(POINTS), dtype=np.uint64) + np.uint64(length * len(POINTS)), runs[0].shape)
+            for i in range(length):
+                bucket = _mixed((bucket << np.uint64(1)) + runs[i])
+            buckets.append(bucket)
+        used = np.repeat(np.stack([size > SHORT_LINE, size * similarity <= SHORT_LINE], axis=1), len(POINTS), axis=1)
+        offsets = np.concatenate(([0], np.cumsum(used.sum(axis=1)))).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(buckets, axis=1)[used].view(np.int64)))
+        found.append(pa.StructArray.from_arrays([pa.array(size.astype(np.int32)), pa.array(firsts.view(np.int64)), lists], names=["size", "firsts", "buckets"]))
+    return pa.concat_arrays(found)
+
+
+def alike(a: pa.Array, b: pa.Array, similarity: float) -> pa.Array:
+    """Whether the shingles of each line of ``a`` and of its partner in ``b`` have a Jaccard similarity of at least ``similarity``."""
+    found = []
+    for part in _parts(sum(pc.binary_length(lines).to_numpy(zero_copy_only=False) for lines in (a, b))):
+        x, y = shingle_keys(a[part]), shingle_keys(b[part])
+        both, of_x, of_y = (
+            np.bincount((keys >> _WORD).astype(np.int64), minlength=part.stop - part.start)
+            for keys in (np.intersect1d(x, y, assume_unique=True), x, y)
+        )
+        # |a and b| / |a or b| >= similarity, with |a or b| = |a| + |b| - |a and b|
+        found.append((1 + similarity) * both >= similarity * (of_x + of_y))
+    return pa.array(np.concatenate(found))
