@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txscore.operators.components import components
@@ -19,9 +19,10 @@ Near = Callable[[str, str], Column]
 
 def meeting(members: DataFrame) -> DataFrame:
     """The rows of ``members`` that share their ``bucket`` with another ``node``."""
-    members = members.repartition("bucket")  # one shuffle serves both uses
-    shared = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
-    return members.join(shared, "bucket", "left_semi").checkpoint()
+    # A window needs one shuffle; a join with the buckets' figures would shuffle all members twice.
+    bucket = Window.partitionBy("bucket")
+    ends = members.select("*", F.min("node").over(bucket).alias("low"), F.max("node").over(bucket).alias("high"))
+    return ends.where("low < high").drop("low", "high").checkpoint()
 
 
 def linked_components(members: DataFrame, near: Near, confirmed: Callable[[DataFrame], DataFrame] = DataFrame.distinct) -> DataFrame:
