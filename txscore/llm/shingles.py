@@ -90,11 +90,16 @@ def alike(a: pa.Array, b: pa.Array, similarity: float) -> pa.Array:
     """Whether the shingles of each line of ``a`` and of its partner in ``b`` have a Jaccard similarity of at least ``similarity``."""
     found = []
     for part in _parts(sum(pc.binary_length(lines).to_numpy(zero_copy_only=False) for lines in (a, b))):
-        x, y = shingle_keys(a[part]), shingle_keys(b[part])
-        both, of_x, of_y = (
-            np.bincount((keys >> _WORD).astype(np.int64), minlength=part.stop - part.start)
-            for keys in (np.intersect1d(x, y, assume_unique=True), x, y)
-        )
+        # A line is often in many pairs, so each is hashed once.
+        lines = pa.concat_arrays([a[part], b[part]]).dictionary_encode()
+        keys = shingle_keys(lines.dictionary)
+        size = np.bincount((keys >> _WORD).astype(np.int64))
+        x, y = np.split(lines.indices.to_numpy().astype(np.int64), 2)
+        ends = np.cumsum(size[x])
+        places = np.arange(ends[-1]) + np.repeat((np.cumsum(size) - size)[x] - ends + size[x], size[x])
+        sought = np.repeat(y.astype(np.uint64) << _WORD, size[x]) | (keys[places] & _LOW)
+        shared = keys[np.minimum(np.searchsorted(keys, sought), len(keys) - 1)] == sought
+        both = np.add.reduceat(shared, ends - size[x], dtype=np.int64)
         # |a and b| / |a or b| >= similarity, with |a or b| = |a| + |b| - |a and b|
-        found.append((1 + similarity) * both >= similarity * (of_x + of_y))
+        found.append((1 + similarity) * both >= similarity * (size[x] + size[y]))
     return pa.array(np.concatenate(found))
