@@ -5,17 +5,15 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from txscore.llm.components import components
-from txscore.llm.line_dedup import normalised_lines, remove_repeated_lines, repeated_lines
+from txscore.llm.line_dedup import _with_buckets, alike, normalised_lines, remove_repeated_lines, repeated_lines, shingle_hashes
 from txscore.llm.line_rules import apply_rules
 from txscore.llm.mixing import mix, source_targets, word_count
 from txscore.llm.packing import pack, packing_plan, token_pieces
-from txscore.llm.shingles import alike, line_figures
 from txscore.llm.simhash import near_duplicate_groups
 from txscore.llm.token_counts import WORD_START, UnigramCounter, token_counts
 from txscore.session import shared_dir
@@ -326,18 +324,20 @@ def test_long_near_copies_are_kept_as_texts(spark):
     assert kept() - before < 2 * 2 * sum(map(len, lines))
 
 
-def test_shingles_of_pairs_are_compared_exactly():
-    """Made-up lines of all lengths, over the edge of what is hashed at once, one of them not valid UTF-8."""
+def test_shingles_of_pairs_are_compared_exactly(spark):
+    """Made-up lines of all lengths, one of them very long and one not valid UTF-8."""
     rng = random.Random(3)
-    a = ["", "a", "abcd", "abcde", "日本", "x" * 50, *(" ".join(words_of(rng, n)) for n in range(1, 60)), "long " * 300_000]
+    a = ["", "a", "abcd", "abcde", "日本", "x" * 50, *(" ".join(words_of(rng, n)) for n in range(1, 60)), "long " * 3_000]
     b = [line[:-1] if i % 3 else line.replace("a", "e", 2) for i, line in enumerate(a)]
 
     def sets(line):
         return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
 
     want = [len(sets(x) & sets(y)) >= 0.8 * len(sets(x) | sets(y)) for x, y in zip(a, b, strict=True)]
-    x, y = (pa.array([*(line.encode() for line in lines), b"\xff\xfe broken"]) for lines in (a, b))
-    assert alike(x, y, 0.8).to_pylist() == [*want, True]
-    figures = line_figures(x, 0.8).to_pylist()
+    pairs = [*((x.encode(), y.encode()) for x, y in zip(a, b, strict=True)), (b"\xff\xfe broken",) * 2]
+    lines = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a binary, b binary")
+    x, y = (shingle_hashes(F.col(side).cast("string")) for side in "ab")
+    assert [r[0] for r in lines.orderBy("i").select(alike(x, y, 0.8)).collect()] == [*want, True]
+    figures = _with_buckets(lines.select("i", F.col("a").cast("string").alias("line")), 0.8).orderBy("i").collect()
     assert [f["size"] for f in figures[:-1]] == [len(sets(line)) for line in a]
     assert all(len(f["buckets"]) == (24 if 32 < f["size"] <= 40 else 12) for f in figures)

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, across a corpus.
 
-A line is the set of its overlapping shingles of five characters.
+A line is the set of its overlapping shingles of ``SHINGLE_CHARS`` characters.
 Lines are near copies if these sets have a Jaccard similarity of at least 0.8.
 MinHash finds candidates: from each of several points on, the next few shingle
 hashes in order form a bucket, and near copies share a bucket with a probability
@@ -10,19 +10,24 @@ of each component the first line of the first document stays.
 
 from __future__ import annotations
 
-import pyarrow as pa
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txscore.llm.components import linked_components, meeting
-from txscore.llm.shingles import FIGURES_DDL, FIRST_BITS, POINTS, alike, line_figures
 from txscore.session import stored
 
 SIMILARITY = 0.8
 FILTER_BITS = 1 << 24
-# How many of the first hashes after each point near copies share at least. At a similarity of 0.8 each is shared with
-# that probability, so one pair in 17,000 shares fewer; unlike lines seldom share so many.
-SHARED_FIRSTS = 4
+SHINGLE_CHARS = 5
+# Where buckets start, evenly spread over the hashes.
+POINTS = [round((i + 0.5) * 2**32 / 12) - 2**31 for i in range(12)]
+# Hashes in a bucket. Short lines have too few for long runs without a difference.
+RUN, SHORT_RUN, SHORT_LINE = 5, 3, 32
+# Bits kept of the first hash after each point, and how many of these near copies share at least. At a similarity of
+# 0.8 each is shared with that probability, so one pair in 17,000 shares fewer; unlike lines seldom share so many.
+FIRST_BITS, SHARED_FIRSTS = 5, 4
 
 
 def normalised_lines(text: Column) -> Column:
@@ -30,6 +35,47 @@ def normalised_lines(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), "\n"), lambda line: F.trim(line))
 
 
+def shingle_hashes(line: Column) -> Column:
+    """The different hashes of the shingles of ``line``, in order; a shorter line is one shingle."""
+    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
+    whole = F.when(F.char_length(line) < SHINGLE_CHARS, F.array(line)).otherwise(shingles)
+    return F.sort_array(F.array_distinct(F.transform(whole, lambda s: F.hash(s))))
+
+
+def alike(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two sets of hashes have a Jaccard similarity of at least ``similarity``."""
+    both = F.size(F.array_intersect(x, y))
+    # |x and y| / |x or y| >= similarity, with |x or y| = |x| + |y| - |x and y|
+    return (1 + similarity) * both >= similarity * (F.size(x) + F.size(y))
+
+
+def _with_buckets(lines: DataFrame, similarity: float) -> DataFrame:
+    """``lines`` with figures of ``line``'s shingles in its place: their number (``size``), ``firsts`` and ``buckets``.
+
+    ``buckets`` has a number for the run of hashes from each point on, the first
+    hash following the last; ``firsts`` has bits of the first hash of each run. Lines that are alike differ in size by the
+    factor ``similarity`` at most, so two of them always have runs of the same length.
+    """
+    keep = [c for c in lines.columns if c != "line"]
+    hashed = lines.select(*keep, shingle_hashes(F.col("line")).alias("own"))
+    merged = F.sort_array(F.concat("own", F.array(*[F.lit(p) for p in POINTS])))
+    ring = F.concat("own", F.slice("own", 1, RUN))
+    rings = hashed.select(*keep, F.size("own").alias("size"), merged.alias("merged"), ring.alias("ring"))
+    # A point's place among the hashes, less the points before it, is the number of smaller hashes.
+    starts = [(F.array_position("merged", F.lit(p)) - i).cast("int") for i, p in enumerate(POINTS)]
+    runs = rings.select(*keep, "size", F.array(*[F.slice("ring", start, RUN) for start in starts]).alias("runs"))
+
+    def of_length(n: int) -> Column:
+        return F.transform("runs", lambda run, i: F.xxhash64(F.lit(n), i, F.slice(run, 1, n)))
+
+    none = F.array().cast("array<bigint>")
+    long_runs = F.when(F.col("size") > SHORT_LINE, of_length(RUN)).otherwise(none)
+    short_runs = F.when(F.col("size") * similarity <= SHORT_LINE, of_length(SHORT_RUN)).otherwise(none)
+    bits = [F.shiftleft(F.col("runs")[i][0].bitwiseAND(2**FIRST_BITS - 1).cast("long"), FIRST_BITS * i) for i in range(len(POINTS))]
+    firsts = functools.reduce(Column.bitwiseOR, bits)
+    return runs.select(*keep, "size", firsts.alias("firsts"), F.array_distinct(F.concat(long_runs, short_runs)).alias("buckets"))
+
+
 def _shared_firsts(x: Column, y: Column) -> Column:
     """How many points have the same bits in ``x`` and ``y``, the ``firsts`` of two lines."""
     differing = x.bitwiseXOR(y)
@@ -62,16 +108,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
     )
     places = stored(lines.select("doc_id", "line_no", "node"), "lines")
-
-    @F.arrow_udf(FIGURES_DDL)
-    def figures(line: pa.Array) -> pa.Array:
-        return line_figures(line, similarity)
-
-    @F.arrow_udf("boolean")
-    def similar(x: pa.Array, y: pa.Array) -> pa.Array:
-        return alike(x, y, similarity)
-
-    signed = lines.select("node", figures(F.col("line").cast("binary")).alias("f")).select("node", "f.*")
+    signed = _with_buckets(lines.select("node", "line"), similarity)
     texts = stored(signed.groupBy("node").agg(F.count("*").alias("weight"), *[F.first(c).alias(c) for c in ("size", "firsts", "buckets")]), "lines")
     # Most lines meet no other, so only those that do get their figures again.
     met = meeting(texts.select("node", F.explode("buckets").alias("bucket")))
@@ -83,8 +120,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         found = lines.select("node", "line").where(_among(wanted)).join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
         found = stored(found, "lines")
         # Texts take less room than their hashes, so pairs travel with texts.
-        x, y = (found.select(F.col("node").alias(side), F.col("line").cast("binary").alias(f"line_{side}")) for side in "ab")
-        return pairs.join(x, "a").join(y, "b").where(similar("line_a", "line_b")).select("a", "b")
+        x, y = (found.select(F.col("node").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
+        # The generator keeps the filter from hashing them again.
+        hashes = F.struct(*[shingle_hashes(F.col(f"line_{side}")).alias(f"of_{side}") for side in "ab"])
+        both = pairs.join(x, "a").join(y, "b").select("a", "b", F.inline(F.array(hashes)))
+        return both.where(alike(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
     def near(a: str, b: str) -> Column:
         # Sets of more different sizes can't be alike, and sets that are have most first hashes in common.
