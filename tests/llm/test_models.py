@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -181,6 +182,17 @@ def test_nearest_match_exact_search(spark):
     assert nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_forest_takes_little_more_memory_than_its_sample():
+    sample = np.random.default_rng(5).normal(size=(30_000, 33))
+    forest = neighbours.Forest.fit(sample, trees=8)
+    tracemalloc.start()
+    forest.leaves(sample)
+    forest.enough(sample, k=5, recall=0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * sample.nbytes
+
+
 def test_tasks_compare_bounded_blocks(spark, monkeypatch):
     """However large a leaf is, a task gets a part of its vectors and queries, and the result stays the same."""
     rng = np.random.default_rng(9)

@@ -29,6 +29,9 @@ TESTS = 200
 MAX_BLOCK = 4096
 MAX_QUERIES = 32_768
 QUERIES_AT_ONCE = 1024
+# What the forest looks at together: each takes some numbers per tree and dimension, or one per vector of the sample.
+VECTORS_AT_ONCE = 4096
+TESTS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -83,13 +86,15 @@ class Forest:
 
     def leaves(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of every vector in every tree."""
-        at = np.tile(self.roots, (len(vectors), 1))
-        while (inner := self.children[at, 0] >= 0).any():
-            row, tree = np.nonzero(inner)
-            nodes = at[row, tree]
-            right = np.einsum("ij,ij->i", vectors[row], self.normals[nodes]) > self.offsets[nodes]
-            at[row, tree] = self.children[nodes, right.astype(int)]
-        return at
+        leaves = np.tile(self.roots, (len(vectors), 1))
+        for first in range(0, len(vectors), VECTORS_AT_ONCE):
+            some, at = vectors[first : first + VECTORS_AT_ONCE], leaves[first : first + VECTORS_AT_ONCE]
+            while (inner := self.children[at, 0] >= 0).any():
+                row, tree = np.nonzero(inner)
+                nodes = at[row, tree]
+                right = np.einsum("ij,ij->i", some[row], self.normals[nodes]) > self.offsets[nodes]
+                at[row, tree] = self.children[nodes, right.astype(int)]
+        return leaves
 
     def search(self, vector: np.ndarray, wanted: float) -> list[int]:
         """The leaves nearest to ``vector``, over all trees, that hold ``wanted`` of the sample together."""
@@ -110,7 +115,10 @@ class Forest:
         """How much of ``sample`` a search must look at to find this share of the ``k`` nearest, measured on some of its rows."""
         leaves, hits = self.leaves(sample), 0.0
         tests = sample[:: max(1, len(sample) // TESTS)]
-        best = np.argpartition(-(tests[:, :-1] @ sample[:, :-1].T), min(k, len(sample) - 1), axis=1)[:, : k + 1]
+        best = np.concatenate([
+            np.argpartition(-(tests[at : at + TESTS_AT_ONCE, :-1] @ sample[:, :-1].T), min(k, len(sample) - 1), axis=1)[:, : k + 1].copy()
+            for at in range(0, len(tests), TESTS_AT_ONCE)
+        ])
         wanted = len(sample) / 64
         while hits < recall and wanted < len(self.roots) * len(sample):
             wanted *= 1.3
@@ -149,7 +157,9 @@ def nearest(
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     entries = entries.where(F.size("vector") == width["width"])
     part = F.pmod(F.xxhash64("entry"), F.lit(1_000_000)) < round(1_000_000 * min(1.0, max_sample / total))
-    sample = _matrix(entries.where(part).select("vector", "norm").toPandas(), longest)
+    drawn = entries.where(part).select("vector", "norm").toArrow()
+    sample = _equally_long(drawn["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width["width"]), drawn["norm"].to_numpy(), longest)
+    del drawn
     fitted = Forest.fit(sample)
     wanted = fitted.enough(sample, k, recall)
     forest = vectors.sparkSession.sparkContext.broadcast(fitted)
@@ -230,6 +240,9 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _matrix(frame: pd.DataFrame, longest: float) -> np.ndarray:
+    return _equally_long(np.stack(frame["vector"]), frame["norm"].to_numpy(), longest)
+
+
+def _equally_long(vectors: np.ndarray, norms: np.ndarray, longest: float) -> np.ndarray:
     """Vectors with one more coordinate that makes all equally long."""
-    added = np.sqrt(np.maximum(longest**2 - frame["norm"].to_numpy() ** 2, 0.0))
-    return np.column_stack([np.stack(frame["vector"]), added])
+    return np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - norms**2, 0.0))])
