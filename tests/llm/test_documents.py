@@ -8,12 +8,13 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from txscore.llm.components import components
 from txscore.llm.line_dedup import _with_buckets, alike, normalised_lines, remove_repeated_lines, repeated_lines, shingle_hashes
 from txscore.llm.line_rules import apply_rules
 from txscore.llm.mixing import mix, source_targets, word_count
-from txscore.llm.packing import pack, packing_plan, token_pieces
+from txscore.llm.packing import _WordIds, pack, packing_plan, token_pieces
 from txscore.llm.simhash import near_duplicate_groups
 from txscore.llm.token_counts import WORD_START, UnigramCounter, token_counts
 from txscore.session import shared_dir
@@ -171,6 +172,15 @@ def test_capitals_keep_the_tokenizers_ids(spark, tokenizer_dir):
     assert {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in pieces} == want
 
 
+def test_words_with_signs_are_made_of_known_words(tokenizer_dir):
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer, words = Tokenizer.from_file(path), _WordIds(path)
+    made_up = ["abc$$$", "Abc!?", "it's", "it's,", "don'", "a<|endoftext|>", "<|endoftext|>", "abc|>", "\u00e9t\u00e9**", "e\u0301=", "\u039f\u03a3:", "x1%%", "$$"]
+    for word in made_up:
+        assert np.frombuffer(words[word.encode()], "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+    assert {b"abc", b"$$$"} <= set(words)
+
+
 def test_token_counts_are_the_best_segmentations(spark, rows, tokenizer_dir):
     scores = {WORD_START: -3.0, "a": -2.0, "b": -2.5, "ab": -3.1, "aba": -4.0, f"{WORD_START}a": -3.3, "ba": -3.9}
 

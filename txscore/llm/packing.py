@@ -10,6 +10,9 @@ size depends on the sequence length and not on the corpus, places every piece.
 
 from __future__ import annotations
 
+import functools
+import string
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 _MEMO_WORDS = 500_000
+_SIGNS = string.punctuation.encode()
 # Byte-level vocabularies write a printable Latin-1 byte as itself and the others, in order, as U+0100 onwards.
 _HIDDEN_BYTES = [*range(33), *range(127, 161), 173]
 _BYTE_SYMBOLS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
@@ -28,11 +32,11 @@ ROWS_PER_SHARD = 1_000_000
 
 
 class _WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) by word, for the length of a task.
+    """Token ids (little-endian unsigned 32-bit) by word.
 
     The tokenizer's rules never reach across ASCII white space, so a text's ids
     are those of its words in order. They also ignore case and split letters
-    from marks, so most new words are made of known ones. Only words of composed
+    from signs, so most new words are made of known ones. Only words of composed
     letters are lower-cased first: in others, small letters may form a control
     token or compose with a mark where capitals don't.
     """
@@ -49,18 +53,32 @@ class _WordIds(dict):
         letters = text.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)
         if letters and text.lower() != text:
             ids = self[text.lower().encode()]
+        elif letters:
+            symbols = text if text.isascii() else word.decode("latin-1").translate(_BYTE_SYMBOLS)
+            ids = _packed([t.id for t in self.model.tokenize(symbols)])
         elif word[-1:] in (b",", b".") and text[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
-        elif letters:
-            ids = np.array([t.id for t in self.model.tokenize(word.decode("latin-1").translate(_BYTE_SYMBOLS))], dtype="<u4").tobytes()
+        elif (start := word.rstrip(_SIGNS)) != word and text[: len(start) - len(word)].isalpha():
+            # Nothing but letters before the signs, so no control token is cut.
+            ids = self[start] + self[word[len(start) :]]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         if len(self) >= _MEMO_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+@functools.lru_cache(maxsize=1)
+def _word_ids(tokenizer_path: str) -> _WordIds:
+    """One for all tasks that a Python worker runs in turn, which share the words that they have met."""
+    return _WordIds(tokenizer_path)
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_path: str, sequence_length: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -75,7 +93,7 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordIds(tokenizer_path)
+        words = _word_ids(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
