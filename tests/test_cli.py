@@ -12,4 +12,4 @@ def test_cli_writes_a_job_result(spark, data_root):
 
 
 def test_every_job_is_named():
-    assert len(JOBS) == 64 and all(callable(j) for j in JOBS.values())
+    assert len(JOBS) == 68 and all(callable(j) for j in JOBS.values())

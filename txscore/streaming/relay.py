@@ -79,4 +79,4 @@ def read_relayed(spark, topic_path: str) -> DataFrame:
 
 def read_relay_rejects(spark, rejects_path: str) -> DataFrame:
     """(msg_seq, reason, line) of every message the relay rejected."""
-    return spark.read.schema("msg_seq BIGINT, reason STRING, line STRING").parquet(rejects_path)
+    return spark.read.schema("msg_seq BIGINT, reason STRING, line STRING").parquet(rejects_path).select("msg_seq", "reason", "line")
