@@ -33,7 +33,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder as Parquet and read back: computed once, compressed, and safe from lost executors."""
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.parquet(path)
 
 
