@@ -71,6 +71,17 @@ def test_model_is_kneser_ney(spark):
     assert known.sum(axis=1) + (CHARACTERS - (1 << BITS)) * known[:, 0] == pytest.approx(1.0, abs=1e-4)
 
 
+def test_spark_driver_holds_no_table_of_all_ngrams(spark):
+    """That table takes 64 MB, however little text there is."""
+    df = spark.createDataFrame([("a bar",), ("a cab",)], "text string")
+    tracemalloc.start()
+    alphabet = Alphabet.of(df)
+    assert losses(df, {"loss": kneser_ney(gram_counts(df, alphabet), alphabet)}).count() == 2
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16e6
+
+
 def test_model_knows_characters_beyond_the_most_frequent(spark):
     """Made-up sentences in Latin and Chinese letters, and the latter garbled."""
     latin = "".join(map(chr, range(33, 127)))

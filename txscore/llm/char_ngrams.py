@@ -6,15 +6,16 @@ n-gram, and each order's counts are joined with their contexts' totals.
 
 Most of a text consists of a few characters. The values of n-grams of the most
 frequent ones fill a table of fixed size (64 MB at order 4), which every task
-holds to score them without a shuffle. All other n-grams are counted per text and
-joined with the model's tables.
+holds to score them without a shuffle. Tasks are sent the n-grams seen and fill
+the table themselves. All other n-grams are counted per text and joined with the
+model's tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -116,19 +117,46 @@ def _moved(symbols: np.ndarray, at: np.ndarray, back: int) -> np.ndarray:
     return earlier
 
 
+@dataclass(frozen=True)
+class FrequentGrams:
+    """A model's figures for the seen n-grams of its alphabet.
+
+    ``levels`` has, from order 1 on, the contexts' codes, what each leaves to the
+    order below, the n-grams' codes and each one's own share of its context.
+    """
+
+    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """The logarithm of the probability of every n-gram of the alphabet, seen or not, by code."""
+        lower = np.full(1, 1.0 / CHARACTERS, dtype=np.float32)
+        for contexts, left, grams, own in self.levels:
+            rest = np.ones(len(lower), dtype=np.float32)
+            rest[contexts] = left
+            lower = np.tile(lower, 1 << BITS)
+            lower.reshape(-1, 1 << BITS)[:] *= rest[:, None]
+            lower[grams] += own
+        return np.log(lower, out=lower)
+
+
 @dataclass(frozen=True)
 class CharModel:
-    """Smoothed probabilities: ``frequent`` has the logarithms for n-grams of the alphabet, by code.
+    """Smoothed probabilities: ``seen`` has the figures for n-grams of the alphabet.
 
     ``shares`` has, from order 1 on, each seen n-gram's own share of its context
     and ``rests`` what each context leaves to the order below.
     """
 
     alphabet: Alphabet
-    frequent: np.ndarray
+    seen: FrequentGrams
     shares: list[DataFrame]
     rests: list[DataFrame]
 
+    @property
+    def frequent(self) -> np.ndarray:
+        return self.seen.table
+
     def log_probabilities(self, grams: DataFrame, name: str) -> DataFrame:
         """``grams`` (``context``, ``char`` and others) with the logarithm of each one's probability as ``name``."""
         found = grams.withColumn("p", F.lit(1.0 / CHARACTERS))
@@ -197,8 +225,7 @@ def kneser_ney(counts: DataFrame, alphabet: Alphabet) -> CharModel:
     levels = [stored(counts, "ngrams")]
     for order in range(ORDER - 1, 0, -1):
         levels.append(stored(levels[-1].groupBy(_context(order).alias("context"), "char").agg(F.count("*").alias("n")), "ngrams"))
-    lower = np.full(1, 1.0 / CHARACTERS, dtype=np.float32)
-    all_shares, all_rests = [], []
+    frequent, all_shares, all_rests = [], [], []
     for order, level in enumerate(reversed(levels), start=1):
         few = {r["n"]: r["count"] for r in level.where("n <= 4").groupBy("n").count().collect()}
         seen = [few.get(times, 0) for times in (1, 2, 3, 4)]
@@ -208,23 +235,20 @@ def kneser_ney(counts: DataFrame, alphabet: Alphabet) -> CharModel:
         totals = stored(level.groupBy("context").agg(F.sum("n").alias("total"), F.sum(cut).alias("freed")), "ngrams")
         shares = level.join(F.broadcast(totals) if order <= 2 else totals, "context").select("context", "char", ((F.col("n") - cut) / F.col("total")).alias("own"))
         rests = totals.select("context", (F.col("freed") / F.col("total")).alias("rest"))
-        lower = _interpolated(shares, rests, lower, order, alphabet)
+        frequent.append(_of_alphabet(shares, rests, order, alphabet))
         all_shares.append(shares)
         all_rests.append(rests)
-    return CharModel(alphabet, np.log(lower, out=lower), all_shares, all_rests)
+    return CharModel(alphabet, FrequentGrams(frequent), all_shares, all_rests)
 
 
-def _interpolated(shares: DataFrame, rests: DataFrame, lower: np.ndarray, order: int, alphabet: Alphabet) -> np.ndarray:
-    """An order's probabilities of the alphabet's n-grams (at most one row per code) from their own shares and the order below."""
-    left = rests.where(alphabet.has(F.col("context"), order - 1)).toArrow()
-    got = shares.where(alphabet.has(F.col("context"), order - 1) & alphabet.has(F.col("char"), 1)).toArrow()
-    rest = np.ones(1 << (BITS * (order - 1)), dtype=np.float32)
-    rest[alphabet.codes(left["context"].to_numpy(), order - 1)] = left["rest"].to_numpy()
-    mixed = np.tile(lower, 1 << BITS)
-    mixed.reshape(-1, 1 << BITS)[:] *= rest[:, None]
+def _of_alphabet(shares: DataFrame, rests: DataFrame, order: int, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """An order's level of ``FrequentGrams``."""
+    known = alphabet.has(F.col("context"), order - 1)
+    left = rests.where(known).select("context", F.col("rest").cast("float")).toArrow()
+    got = shares.where(known & alphabet.has(F.col("char"), 1)).select("context", F.col("char").cast("int"), "own").toArrow()
     codes = (alphabet.codes(got["context"].to_numpy(), order - 1) << BITS) | alphabet.codes(got["char"].to_numpy(), 1)
-    mixed[codes] += got["own"].to_numpy()
-    return mixed
+    contexts = alphabet.codes(left["context"].to_numpy(), order - 1)
+    return contexts.astype(np.int32), left["rest"].to_numpy(), codes.astype(np.int32), got["own"].to_numpy()
 
 
 def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text") -> DataFrame:
@@ -235,13 +259,12 @@ def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text"
     """
     alphabet = next(iter(models.values())).alphabet
     context = docs.sparkSession.sparkContext
-    # One by one, so that no more than one table is being sent at a time.
-    shared = {m: context.broadcast(model.frequent) for m, model in models.items()}
+    shared = {m: context.broadcast(model.seen) for m, model in models.items()}
     sums_of = ",".join(f"`{m}`:double" for m in models)
 
     @F.arrow_udf(f"struct<n_symbols:bigint,{sums_of},others:array<struct<context:bigint,char:bigint,n:bigint>>>")
     def score(texts: pa.Array) -> pa.Array:
-        tables = {m: table.value for m, table in shared.items()}
+        tables = {m: grams.value.table for m, grams in shared.items()}
         counts, sums, others = [], {m: [] for m in tables}, []
         for codes, lengths, rare in alphabet.grams(texts):
             counts.append(lengths)
@@ -261,8 +284,8 @@ def losses(docs: DataFrame, models: dict[str, CharModel], text_col: str = "text"
     # Rows are numbered, as ids may be equal or NULL, and saved, as another run may number them anew.
     scored = docs.select(F.struct(F.lit(0).alias("_"), *kept).alias("row"), score(F.col(text_col).cast("binary")).alias("scores"), F.monotonically_increasing_id().alias("row_no"))
     scored = stored(scored, "losses")
-    for table in shared.values():
-        table.destroy()
+    for grams in shared.values():
+        grams.destroy()
     others = scored.select("row_no", F.inline("scores.others"))
     values = others.select("context", "char").distinct()
     for m, model in models.items():
