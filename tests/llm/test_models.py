@@ -130,6 +130,15 @@ def test_all_trusted_documents_are_the_target(spark, tmp_path, monkeypatch):
     assert jobs.documents_like_trusted_text(spark, str(tmp_path)).count() == 25_000
 
 
+def test_trusted_ids_are_dealt_to_tasks(spark, tmp_path, monkeypatch):
+    """Also when there are few: sent whole to every task, they would outgrow it as the tables grow."""
+    spark.range(30).selectExpr("id as doc_id", "'a' as text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(20).selectExpr("id as doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(jobs, "cross_entropy_difference", lambda docs, target: target)
+    plan = jobs.documents_like_trusted_text(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 def test_conversations_read_back(spark):
     # Made-up turns whose texts hold the template's own marks.
     control = "\\### Assistant: </turn> ok"

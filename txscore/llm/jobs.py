@@ -130,7 +130,8 @@ def documents_like_trusted_text(spark: SparkSession, tables_dir: str) -> DataFra
     """How much more each document resembles trusted text than the corpus at large."""
     docs = _read(spark, tables_dir, "documents")
     trusted = _read(spark, tables_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return cross_entropy_difference(docs, docs.join(trusted, "doc_id", "left_semi"))
+    # Any number of ids may be trusted, so they are dealt to tasks; texts needn't be sorted to find them.
+    return cross_entropy_difference(docs, docs.join(trusted.hint("shuffle_hash"), "doc_id", "left_semi"))
 
 
 def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
