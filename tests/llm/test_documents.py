@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txscore.llm.components import components
-from txscore.llm.line_dedup import _with_buckets, alike, normalised_lines, remove_repeated_lines, repeated_lines, shingle_hashes
+from txscore.llm.line_dedup import _maybe_alike, _sketches, _with_buckets, alike, normalised_lines, remove_repeated_lines, repeated_lines, shingle_hashes
 from txscore.llm.line_rules import apply_rules
 from txscore.llm.mixing import mix, source_targets, word_count
 from txscore.llm.packing import _WordIds, pack, packing_plan, token_pieces
@@ -350,4 +350,27 @@ def test_shingles_of_pairs_are_compared_exactly(spark):
     assert [r[0] for r in lines.orderBy("i").select(alike(x, y, 0.8)).collect()] == [*want, True]
     figures = _with_buckets(lines.select("i", F.col("a").cast("string").alias("line")), 0.8).orderBy("i").collect()
     assert [f["size"] for f in figures[:-1]] == [len(sets(line)) for line in a]
-    assert all(len(f["buckets"]) == (24 if 32 < f["size"] <= 40 else 12) for f in figures)
+    assert all(len(f["buckets"]) == (32 if 48 < f["size"] <= 60 else 16) for f in figures)
+
+
+def test_sketches_tell_lines_apart_before_their_texts_are_compared(spark):
+    """Made-up lines that share two thirds of their words, and near copies of them."""
+    rng = random.Random(11)
+    shared = words_of(rng, 40)
+    lines = [" ".join(shared + words_of(rng, 20)) for _ in range(40)]
+    copies = [f"{line}!" for line in lines]
+
+    def sets(line):
+        return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
+
+    nodes = spark.createDataFrame(list(enumerate(lines + copies)), "node long, line string")
+    sketches = _sketches(nodes).checkpoint()
+    pairs = sketches.alias("x").join(sketches.alias("y"), F.col("x.node") < F.col("y.node"))
+    passed = {tuple(r) for r in pairs.where(_maybe_alike(F.col("x.sketch"), F.col("y.sketch"), 0.8)).select("x.node", "y.node").collect()}
+    alike_pairs = {
+        (a, b)
+        for (a, x), (b, y) in itertools.combinations(enumerate(lines + copies), 2)
+        if len(sets(x) & sets(y)) >= 0.8 * len(sets(x) | sets(y))
+    }
+    assert {(i, i + 40) for i in range(40)} <= alike_pairs <= passed
+    assert len(passed) <= 2 * len(alike_pairs)

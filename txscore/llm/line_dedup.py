@@ -4,14 +4,13 @@ A line is the set of its overlapping shingles of ``SHINGLE_CHARS`` characters.
 Lines are near copies if these sets have a Jaccard similarity of at least 0.8.
 MinHash finds candidates: from each of several points on, the next few shingle
 hashes in order form a bucket, and near copies share a bucket with a probability
-of about 99%. Candidates are compared exactly, linked lines form components, and
-of each component the first line of the first document stays.
+of about 99%. Sketches of the sets rule out most candidates that are less alike,
+and the others are compared exactly. Linked lines form components, and of each
+component the first line of the first document stays.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +21,11 @@ SIMILARITY = 0.8
 FILTER_BITS = 1 << 24
 SHINGLE_CHARS = 5
 # Where buckets start, evenly spread over the hashes.
-POINTS = [round((i + 0.5) * 2**32 / 12) - 2**31 for i in range(12)]
-# Hashes in a bucket. Short lines have too few for long runs without a difference.
-RUN, SHORT_RUN, SHORT_LINE = 5, 3, 32
-# Bits kept of the first hash after each point, and how many of these near copies share at least. At a similarity of
-# 0.8 each is shared with that probability, so one pair in 17,000 shares fewer; unlike lines seldom share so many.
-FIRST_BITS, SHARED_FIRSTS = 5, 4
+POINTS = [round((i + 0.5) * 2**32 / 16) - 2**31 for i in range(16)]
+# Hashes in a bucket: the more, the fewer unlike lines meet. Short lines have too few for long runs without a difference.
+RUN, SHORT_RUN, SHORT_LINE = 6, 3, 48
+# Of 64 bits each.
+SKETCH_WORDS = 8
 
 
 def normalised_lines(text: Column) -> Column:
@@ -37,9 +35,15 @@ def normalised_lines(text: Column) -> Column:
 
 def shingle_hashes(line: Column) -> Column:
     """The different hashes of the shingles of ``line``, in order; a shorter line is one shingle."""
-    shingles = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
-    whole = F.when(F.char_length(line) < SHINGLE_CHARS, F.array(line)).otherwise(shingles)
-    return F.sort_array(F.array_distinct(F.transform(whole, lambda s: F.hash(s))))
+    code_points = F.encode(line, "UTF-32")
+    width = 4 * SHINGLE_CHARS
+
+    def hashes(raw: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(raw) - (width - 1), F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda at: F.hash(F.substring(raw, at, F.lit(width))))
+
+    # As an array's element, the encoded line is computed once and not for each shingle.
+    return F.sort_array(F.array_distinct(F.transform(F.array(code_points), hashes)[0]))
 
 
 def alike(x: Column, y: Column, similarity: float) -> Column:
@@ -50,11 +54,11 @@ def alike(x: Column, y: Column, similarity: float) -> Column:
 
 
 def _with_buckets(lines: DataFrame, similarity: float) -> DataFrame:
-    """``lines`` with figures of ``line``'s shingles in its place: their number (``size``), ``firsts`` and ``buckets``.
+    """``lines`` with figures of ``line``'s shingles in its place: their number (``size``) and ``buckets``.
 
     ``buckets`` has a number for the run of hashes from each point on, the first
-    hash following the last; ``firsts`` has bits of the first hash of each run. Lines that are alike differ in size by the
-    factor ``similarity`` at most, so two of them always have runs of the same length.
+    hash following the last. Lines that are alike differ in size by the factor
+    ``similarity`` at most, so two of them always have runs of the same length.
     """
     keep = [c for c in lines.columns if c != "line"]
     hashed = lines.select(*keep, shingle_hashes(F.col("line")).alias("own"))
@@ -71,15 +75,27 @@ def _with_buckets(lines: DataFrame, similarity: float) -> DataFrame:
     none = F.array().cast("array<bigint>")
     long_runs = F.when(F.col("size") > SHORT_LINE, of_length(RUN)).otherwise(none)
     short_runs = F.when(F.col("size") * similarity <= SHORT_LINE, of_length(SHORT_RUN)).otherwise(none)
-    bits = [F.shiftleft(F.col("runs")[i][0].bitwiseAND(2**FIRST_BITS - 1).cast("long"), FIRST_BITS * i) for i in range(len(POINTS))]
-    firsts = functools.reduce(Column.bitwiseOR, bits)
-    return runs.select(*keep, "size", firsts.alias("firsts"), F.array_distinct(F.concat(long_runs, short_runs)).alias("buckets"))
+    return runs.select(*keep, "size", F.array_distinct(F.concat(long_runs, short_runs)).alias("buckets"))
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """The ``sketch`` of each ``node``'s ``line``: how many shingles it has (``size``) and bits of which each hash flips one."""
+    hashes = lines.select("node", F.explode(shingle_hashes(F.col("line"))).alias("hash"))
+    bit = F.expr("shiftleft(1L, hash & 63)")
+    words = [F.bit_xor(F.when(F.pmod(F.shiftright("hash", 6), F.lit(SKETCH_WORDS)) == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"w{i}") for i in range(SKETCH_WORDS)]
+    figures = hashes.groupBy("node").agg(F.count("*").alias("size"), *words)
+    return figures.select("node", F.struct("size", *[f"w{i}" for i in range(SKETCH_WORDS)]).alias("sketch"))
 
 
-def _shared_firsts(x: Column, y: Column) -> Column:
-    """How many points have the same bits in ``x`` and ``y``, the ``firsts`` of two lines."""
-    differing = x.bitwiseXOR(y)
-    return sum((F.shiftright(differing, FIRST_BITS * i).bitwiseAND(2**FIRST_BITS - 1) == 0).cast("int") for i in range(len(POINTS)))
+def _maybe_alike(x: Column, y: Column, similarity: float) -> Column:
+    """False for the sketches of most lines that are less alike, and for hardly any others."""
+    n = 64 * SKETCH_WORDS
+    # The most hashes that only one of two lines has if they are alike: sketches never differ in more bits than that.
+    # Many hashes flip bits back, so that fewer differ: as many as expected and four standard deviations at most.
+    apart = (x["size"] + y["size"]) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    expected = n / 2 * (1 - F.exp(-2 * apart / n)) + 4 * (n / 4) ** 0.5
+    differing = sum(F.bit_count(x[f"w{i}"].bitwiseXOR(y[f"w{i}"])) for i in range(SKETCH_WORDS))
+    return (x["size"] >= similarity * y["size"]) & (y["size"] >= similarity * x["size"]) & (differing <= F.least(apart, expected))
 
 
 def _among(nodes: DataFrame) -> Column:
@@ -108,31 +124,28 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         .where(F.col("line").rlike(r"\S")).withColumn("node", F.xxhash64("line"))
     )
     places = stored(lines.select("doc_id", "line_no", "node"), "lines")
-    signed = _with_buckets(lines.select("node", "line"), similarity)
-    texts = stored(signed.groupBy("node").agg(F.count("*").alias("weight"), *[F.first(c).alias(c) for c in ("size", "firsts", "buckets")]), "lines")
-    # Most lines meet no other, so only those that do get their figures again.
-    met = meeting(texts.select("node", F.explode("buckets").alias("bucket")))
-    candidates = stored(met.join(texts.drop("buckets"), "node"), "lines")
+    signed = _with_buckets(lines.select("node", "line"), similarity).groupBy("node").agg(F.first("buckets").alias("buckets"))
+    met = meeting(signed.select("node", F.explode("buckets").alias("bucket")))
+    # Most lines meet no other, so only the texts of those that do are gathered.
+    wanted = met.select("node").distinct().checkpoint()
+    texts = lines.where(_among(wanted)).groupBy("node").agg(F.count("*").alias("weight"), F.first("line").alias("line"))
+    found = stored(texts.join(wanted, "node", "left_semi"), "lines")
+    candidates = stored(met.join(found.select("node", "weight").join(_sketches(found), "node"), "node"), "lines")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct().checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        found = lines.select("node", "line").where(_among(wanted)).join(wanted, "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
-        found = stored(found, "lines")
         # Texts take less room than their hashes, so pairs travel with texts.
         x, y = (found.select(F.col("node").alias(side), F.col("line").alias(f"line_{side}")) for side in "ab")
         # The generator keeps the filter from hashing them again.
         hashes = F.struct(*[shingle_hashes(F.col(f"line_{side}")).alias(f"of_{side}") for side in "ab"])
-        both = pairs.join(x, "a").join(y, "b").select("a", "b", F.inline(F.array(hashes)))
+        both = pairs.distinct().join(x, "a").join(y, "b").select("a", "b", F.inline(F.array(hashes)))
         return both.where(alike(F.col("of_a"), F.col("of_b"), similarity)).select("a", "b")
 
     def near(a: str, b: str) -> Column:
-        # Sets of more different sizes can't be alike, and sets that are have most first hashes in common.
-        x, y = F.col(f"{a}.size"), F.col(f"{b}.size")
-        return (x >= similarity * y) & (y >= similarity * x) & (_shared_firsts(F.col(f"{a}.firsts"), F.col(f"{b}.firsts")) >= SHARED_FIRSTS)
+        return _maybe_alike(F.col(f"{a}.sketch"), F.col(f"{b}.sketch"), similarity)
 
     linked = linked_components(candidates, near, confirmed)
-    repeated = texts.select("node", "weight").join(linked, "node", "left").where("weight > 1 or component is not null")
+    copies = places.groupBy("node").agg(F.count("*").alias("weight"))
+    repeated = copies.join(linked, "node", "left").where("weight > 1 or component is not null")
     grouped = (
         places.select("doc_id", "line_no", "node").join(repeated.select("node", F.coalesce("component", "node").alias("component")), "node")
         .drop("node").checkpoint()
